@@ -91,3 +91,48 @@ def optional_filters(spark: SparkSession, root: str, company: str | None = "UAE"
         raw = raw.filter(company_of("companyid") == company.strip().upper())
     return one_per_recid(raw).select("recid", company_of("companyid").alias("company"),
                                      fiscal.finyear("date").alias("finyear"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FY_SQL = "(CASE WHEN month({d}) >= 2 THEN year({d}) ELSE year({d}) - 1 END)"
+
+
+def label_sql(d: str) -> str:
+    fy = FY_SQL.format(d=d)
+    return f"(CAST({fy} AS VARCHAR) || '-' || lpad(CAST(({fy} + 1) % 100 AS VARCHAR), 2, '0'))"
+
+
+FISCAL_MONTH_CALENDAR_SQL = f"""
+WITH m AS (SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS monthstart FROM factsales)
+SELECT monthstart, {label_sql('monthstart')} AS finyear,
+       CAST((month(monthstart) + 10) % 12 + 1 AS INTEGER) AS fiscalmonthno,
+       upper(strftime(monthstart, '%b')) AS monthshortname,
+       CAST(replace({label_sql('monthstart')}, '-', '') ||
+            lpad(CAST((month(monthstart) + 10) % 12 + 1 AS VARCHAR), 2, '0') AS INTEGER) AS fiscalyearmonthkey,
+       CAST(year(monthstart) * 12 + month(monthstart) - (2026 * 12 + 10) AS INTEGER) AS fiscalmonthposition
+FROM m"""
+
+REPORTING_WINDOWS_SQL = """
+WITH l AS (SELECT DISTINCT recid, date FROM factsales)
+SELECT recid, date, date >= DATE '2026-10-01' AS is_mtd,
+       date BETWEEN DATE '2026-08-02' AND DATE '2026-10-31' AS is_l3m,
+       date BETWEEN DATE '2026-02-01' AND DATE '2026-10-31' AS is_ytd,
+       date > DATE '2025-10-31' AND date <= DATE '2026-10-31' AS is_ltm,
+       DATE '2026-09-30' AS prev_month_end
+FROM l"""
+
+WEEKEND_FLAG_SQL = """
+SELECT DISTINCT date, strftime(date, '%A') AS dayname,
+       CAST(CASE WHEN strftime(date, '%A') IN ('Friday', 'Saturday', 'Sunday') THEN 1 ELSE 0 END AS INTEGER) AS isweekend2
+FROM factsales"""
+
+COMPANY_YEAR_GRID_SQL = f"""
+WITH c AS (SELECT DISTINCT upper(trim(companyid)) AS company FROM dimexchangeratedwh),
+     y AS (SELECT DISTINCT {label_sql('date')} AS finyear FROM factsales)
+SELECT company, finyear FROM c LEFT JOIN y ON TRUE"""
+
+OPTIONAL_FILTERS_SQL = f"""
+SELECT DISTINCT recid, upper(trim(companyid)) AS company, {label_sql('date')} AS finyear
+FROM factsales
+WHERE upper(trim(companyid)) = 'UAE' AND {label_sql('date')} = '2026-27'"""

@@ -170,3 +170,103 @@ def stock_level(spark: SparkSession, root: str) -> DataFrame:
                         "stockbracket",
                         codes.stock_level("storetype", codes.item_group_name("itemgroupname"))
                         .alias("level"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INTERCOMPANY_FLAG_SQL = """
+SELECT locationkey, warehouseid,
+       coalesce(warehouseid LIKE '%90' OR warehouseid LIKE '%99' OR warehouseid LIKE '491%', FALSE) AS is_intercompany
+FROM dimstore"""
+
+STORE_NAME_FALLBACK_SQL = """
+SELECT locationkey, CASE WHEN trim(storename) <> '' THEN storename ELSE warehousename END AS displayname
+FROM dimstore"""
+
+DIVISION_COUNTRY_LABELS_SQL = """
+SELECT productkey, upper(trim(companyid)) AS company,
+       CASE WHEN upper(hir1) IN ('MUSIC', 'ELECTRONICS', 'GAMING') THEN 'TECH' ELSE 'LIFESTYLE' END AS division,
+       CASE WHEN upper(trim(companyid)) = 'KAT' THEN 'OMN' ELSE upper(trim(companyid)) END AS country
+FROM dimproduct"""
+
+ITEM_GROUP_CASE_SQL = """CASE upper({c}) WHEN 'N' THEN 'NORMAL PURCHASE' WHEN 'I' THEN 'PURCHASE FOREIGN'
+  WHEN 'C' THEN 'CONSIGNMENT' WHEN 'D' THEN 'CONCESSION' WHEN 'H' THEN 'DROP-SHIPPING'
+  WHEN 'S' THEN 'SERVICE' WHEN 'SERVICE' THEN 'SERVICE' ELSE upper({c}) END"""
+
+ITEM_GROUP_DECODE_SQL = f"""
+SELECT itemgroupname, {ITEM_GROUP_CASE_SQL.format(c='itemgroupname')} AS itemgroup
+FROM (SELECT DISTINCT itemgroupname FROM fact_inventory_with_provision_aging)"""
+
+LATEST_PRODUCT_SQL = """
+SELECT upper(trim(companyid)) AS company, productid, productkey, productname, hir1, creationdate
+FROM dimproduct
+QUALIFY row_number() OVER (PARTITION BY upper(trim(companyid)), productid
+                           ORDER BY creationdate DESC, productkey DESC) = 1"""
+
+PROVISION_CATEGORY_SQL = """
+SELECT DISTINCT upper(trim(companyid)) AS company, productid, hir1 AS department, hir2 AS subdepartment,
+  hir3 AS class, hir4 AS subclass, ltbrand AS brand, productlifecyclestateid AS popgradeid,
+  CASE
+    WHEN upper(hir1) NOT IN ('SERVICES', 'ELECTRONICS', 'GAMING', 'MUSIC', 'BOOKS') THEN '1 - LIFESTYLE Categories'
+    WHEN upper(hir1) = 'MUSIC' AND hir2 IN ('VINYL', 'CDS', 'CASSETTES', 'DVD/BLU-RAY') THEN '2 A- MUSIC (Main Categories)'
+    WHEN upper(hir1) IN ('MUSIC', 'BOOKS') AND hir2 IS NOT NULL
+         AND hir2 NOT IN ('VINYL', 'CDS', 'CASSETTES', 'DVD/BLU-RAY') THEN '2 B- MUSIC (Other Music+Books)'
+    WHEN upper(hir1) IN ('ELECTRONICS', 'GAMING') AND hir4 IN ('SMARTPHONES', 'LAPTOPS', 'TABLETS',
+         'TELEVISIONS', 'HOME CONSOLES', 'HEADPHONES') THEN '3 - TECH (HARDWARE Categories)'
+    WHEN upper(hir1) IN ('ELECTRONICS', 'GAMING') THEN '4 - TECH (Other Categories)'
+    ELSE hir1 END AS category
+FROM dimproduct
+WHERE vendorgroup IN ('I', 'N') AND upper(hir1) <> 'SERVICES'
+  AND upper(trim(companyid)) NOT IN ('JOR', 'EGP', 'KWT')"""
+
+_LINES = "(SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1)"
+_RATES = "(SELECT upper(trim(companyid)) AS r_company, exchangeratenew AS rate FROM dimexchangeratedwh)"
+
+STAR_ENRICH_SQL = f"""
+SELECT s.recid, upper(trim(s.companyid)) AS company, s.productkey, p.productid, trim(p.productname) AS productname,
+       p.hir1, p.hir4, p.vendorgroup, s.locationkey, st.warehouseid, st.storetype, r.rate AS exchangeratenew
+FROM {_LINES} s
+LEFT JOIN dimproduct p ON s.productkey = p.productkey AND upper(trim(s.companyid)) = upper(trim(p.companyid))
+LEFT JOIN dimstore st ON s.locationkey = st.locationkey
+LEFT JOIN {_RATES} r ON upper(trim(s.companyid)) = r.r_company"""
+
+CONVERT_TO_USD_SQL = f"""
+SELECT s.recid, upper(trim(s.companyid)) AS company,
+       CAST(netsales * rate AS DECIMAL(32,10)) AS sales_usd, CAST(cost * rate AS DECIMAL(32,10)) AS cost_usd,
+       CAST(tax * rate AS DECIMAL(32,10)) AS tax_usd, CAST(discount * rate AS DECIMAL(32,10)) AS discount_usd,
+       CAST(ltclaimamount * rate AS DECIMAL(32,10)) AS claim_usd
+FROM {_LINES} s LEFT JOIN {_RATES} r ON upper(trim(s.companyid)) = r.r_company"""
+
+LINE_MARGIN_SQL = f"""
+SELECT s.recid, CAST(netsales - cost + ltclaimamount AS DECIMAL(21,4)) AS margin,
+       CAST((netsales - cost + ltclaimamount) * rate AS DECIMAL(34,10)) AS margin_usd
+FROM {_LINES} s LEFT JOIN {_RATES} r ON upper(trim(s.companyid)) = r.r_company"""
+
+BASE_SALES_EX_VAT_SQL = f"""
+WITH u AS (
+  SELECT s.recid, rate, netsales, tax,
+         CAST(ltbasesalesprice * 10000 AS HUGEINT) * CAST(qty * 10000 AS HUGEINT)
+           * CAST(netsales * 10000 AS HUGEINT) AS num,
+         CAST((netsales + tax) * 10000 AS HUGEINT) * 10000 AS den
+  FROM {_LINES} s LEFT JOIN {_RATES} r ON upper(trim(s.companyid)) = r.r_company),
+b AS (
+  SELECT recid, rate,
+         CASE WHEN netsales <> 0 AND netsales + tax <> 0 THEN
+           CAST(sign(num) * sign(den) * ((2 * abs(num) + abs(den)) // (2 * abs(den))) AS DECIMAL(24,0))
+             * CAST(0.0001 AS DECIMAL(5,4)) END AS basesales
+  FROM u)
+SELECT recid, CAST(basesales AS DECIMAL(19,4)) AS basesales,
+       CAST(round(CAST(basesales AS DECIMAL(19,4)) * rate, 4) AS DECIMAL(19,4)) AS basesales_usd
+FROM b"""
+
+SALES_LEVEL_SQL = "WITH " + salesfact.fact_cte_sql(None, None) + "\nSELECT recid, level FROM fact"
+
+LFL_FLAG_SQL = "WITH " + salesfact.fact_cte_sql(None, None) + "\nSELECT recid, islfl FROM fact"
+
+STOCK_LEVEL_SQL = f"""
+SELECT upper(trim(company)) AS company, warehouseid, productkey, stockbracket,
+  CASE WHEN storetype = 'InterCompany' THEN 'L-3'
+       WHEN {ITEM_GROUP_CASE_SQL.format(c='itemgroupname')} IN ('NORMAL PURCHASE', 'PURCHASE FOREIGN',
+            'CONSIGNMENT', 'DROP-SHIPPING') THEN 'L-1'
+       ELSE 'L-2' END AS level
+FROM fact_inventory_with_provision_aging"""
