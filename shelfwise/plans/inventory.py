@@ -343,3 +343,172 @@ def seasonal_purchases(spark: SparkSession, root: str, subclass="SMARTPHONES",
                         F.col("apntprimaryvendorid_it").alias("vendorid")).agg(
         F.sum("qtypurchased").alias("qty"),
         F.sum(money.usd("costpurchased")).cast("decimal(38,6)").alias("cost_usd"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _quoted(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+SELLABLE_SQL = ("(SELECT locationkey FROM dimstore WHERE storetype IS NOT NULL AND storetype NOT IN ({types}))")
+
+
+def component_ctes_sql(as_of: str = cfg.DEFAULT_AS_OF, excluded=cfg.NON_SELLABLE_STORE_TYPES) -> str:
+    """CTEs soh, l3m, ytd, rcp, frd, opo and lrd of the per-product components."""
+    a = fiscal.as_date(as_of)
+    l3m_start = a - dt.timedelta(days=cfg.TRAILING_DAYS)
+    fs = fiscal.fiscal_year_start(a)
+    po_start = a - dt.timedelta(days=cfg.OPEN_PO_MAX_AGE_DAYS)
+    sell = SELLABLE_SQL.format(types=_quoted(excluded))
+    sales = "(SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1)"
+    purch = "(SELECT * FROM factpurchase QUALIFY row_number() OVER (PARTITION BY recid) = 1)"
+    return f"""
+soh AS (SELECT upper(month) AS month, upper(trim(company)) AS company, productkey,
+          CAST(sum(total_stk_qty) AS DECIMAL(29,4)) AS ohqty, CAST(sum(total_stk_usd) AS DECIMAL(29,4)) AS stock_usd,
+          CAST(sum(total_prov_usd) AS DECIMAL(29,4)) AS prov_usd
+        FROM fact_inventory_with_provision_aging
+        WHERE storetype IS NOT NULL AND storetype NOT IN ({_quoted(excluded)})
+        GROUP BY 1, 2, 3),
+l3m AS (SELECT upper(trim(companyid)) AS company, productkey, CAST(sum(qty) AS DECIMAL(29,4)) AS l3m_qty
+        FROM {sales} WHERE date BETWEEN DATE '{l3m_start}' AND DATE '{a}' AND locationkey IN {sell}
+        GROUP BY 1, 2),
+ytd AS (SELECT upper(trim(companyid)) AS company, productkey, CAST(sum(qty) AS DECIMAL(29,4)) AS ytd_qty
+        FROM {sales} WHERE date BETWEEN DATE '{fs}' AND DATE '{a}' AND locationkey IN {sell}
+        GROUP BY 1, 2),
+rcp AS (SELECT upper(trim(companyid)) AS company, productkey, CAST(sum(qtypurchased) AS DECIMAL(29,4)) AS l3m_receipts
+        FROM {purch} WHERE purchasetype = 'Purchase Order' AND date BETWEEN DATE '{l3m_start}' AND DATE '{a}'
+          AND locationkey IN {sell}
+        GROUP BY 1, 2),
+frd AS (SELECT upper(trim(companyid)) AS company, productkey, min(date) AS frd
+        FROM factpurchase WHERE purchasetype = 'Purchase Order' GROUP BY 1, 2),
+opo AS (SELECT upper(trim(companyid)) AS company, productkey,
+          CAST(sum(purchqty) AS DECIMAL(29,4)) AS purchqty, CAST(sum(orderedqty) AS DECIMAL(29,4)) AS orderedqty,
+          CAST(sum(lineamount) AS DECIMAL(29,4)) AS lineamount,
+          CAST(coalesce(sum(remainpurchphysical), 0) AS DECIMAL(29,4)) AS remainpurchphysical
+        FROM factpurchaseorder
+        WHERE purchstatus = 1 AND ltreceivedstatus <> 2 AND purchasetype = 3 AND approvalstatus <> 30
+          AND podate >= DATE '{po_start}' AND storekey IN {sell}
+        GROUP BY 1, 2),
+lrd AS (SELECT upper(trim(company)) AS company, productkey, max(lrdentity) AS lrd
+        FROM fact_inventory_with_provision_aging GROUP BY 1, 2)"""
+
+
+STOCK_ON_HAND_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM soh"
+FIRST_RECEIPT_DATE_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM frd"
+TRAILING_SALES_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM l3m"
+YTD_SALES_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM ytd"
+TRAILING_RECEIPTS_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM rcp"
+OPEN_PURCHASE_ORDERS_SQL = "WITH " + component_ctes_sql() + " SELECT * FROM opo"
+
+LAST_RECEIPT_DATE_SQL = """
+WITH m AS (
+  SELECT upper(trim(companyid)) AS company, productkey,
+         max(CASE WHEN sourcemovement = 'Purchase' THEN CAST(date AS DATE) END) AS lrd_p,
+         max(CAST(date AS DATE)) AS lrd_a
+  FROM factinventory
+  WHERE netqty > 0 AND NOT coalesce(warehouseid LIKE '%90' OR warehouseid LIKE '%99' OR warehouseid LIKE '491%', FALSE)
+  GROUP BY 1, 2)
+SELECT upper(trim(p.companyid)) AS company, p.productkey, coalesce(m.lrd_p, m.lrd_a) AS lrd,
+       CASE WHEN m.lrd_p IS NOT NULL THEN 'purchase' WHEN m.lrd_a IS NOT NULL THEN 'other' END AS source
+FROM dimproduct p LEFT JOIN m ON upper(trim(p.companyid)) = m.company AND p.productkey = m.productkey"""
+
+STOCK_AS_OF_CTE_SQL = """
+stk AS (
+  SELECT upper(trim(i.companyid)) AS company, st.warehouseid, i.apntprimaryvendorid_it AS vendorid,
+         i.ltitemgroupid_it AS itemgroupid, p.hir1 AS department, p.hir2 AS subdepartment, p.hir3 AS class,
+         p.hir4 AS subclass, p.ltbrand AS brand, p.productid,
+         CAST(sum(i.netqty) AS DECIMAL(29,4)) AS netqty, CAST(sum(i.netcost) AS DECIMAL(29,4)) AS netcost,
+         CAST(sum(i.netcost * r.exchangeratenew) AS DECIMAL(38,6)) AS netcost_usd
+  FROM (SELECT * FROM factinventory WHERE date < TIMESTAMP '2026-10-01 00:00:00'
+        QUALIFY row_number() OVER (PARTITION BY recid) = 1) i
+  JOIN dimproduct p ON i.productkey = p.productkey AND upper(trim(i.companyid)) = upper(trim(p.companyid))
+  LEFT JOIN dimstore st ON i.locationkey = st.locationkey
+  LEFT JOIN dimexchangeratedwh r ON upper(trim(i.companyid)) = upper(trim(r.companyid))
+  WHERE upper(trim(i.companyid)) NOT IN ('KWT', 'JOR', 'EGP') AND p.producttype = '0' AND p.itemmodelgroup <> 'FIFO'
+  GROUP BY ALL)"""
+
+STOCK_AS_OF_SQL = "WITH " + STOCK_AS_OF_CTE_SQL + " SELECT * FROM stk"
+
+FIFO_AGING_SUMMARY_SQL = """
+SELECT upper(trim(s.company)) AS company, s.stockbracket, s.stockbracketdescription,
+  CASE upper(s.itemgroupname) WHEN 'N' THEN 'NORMAL PURCHASE' WHEN 'I' THEN 'PURCHASE FOREIGN'
+    WHEN 'C' THEN 'CONSIGNMENT' WHEN 'D' THEN 'CONCESSION' WHEN 'H' THEN 'DROP-SHIPPING'
+    WHEN 'S' THEN 'SERVICE' WHEN 'SERVICE' THEN 'SERVICE' ELSE upper(s.itemgroupname) END AS itemgroup,
+  p.hir1 AS department,
+  CAST(sum(total_stk_qty) AS DECIMAL(29,4)) AS qty, CAST(sum(total_stk) AS DECIMAL(29,4)) AS cost,
+  CAST(sum(total_prov) AS DECIMAL(29,4)) AS provision, CAST(sum(total_stk_usd) AS DECIMAL(29,4)) AS cost_usd,
+  CAST(sum(total_prov_usd) AS DECIMAL(29,4)) AS provision_usd
+FROM fact_inventory_with_provision_aging s
+LEFT JOIN dimproduct p ON s.productkey = p.productkey AND upper(trim(s.company)) = upper(trim(p.companyid))
+GROUP BY 1, 2, 3, 4, 5"""
+
+FIFO_LAYER_AGING_SQL = """
+WITH oh AS (SELECT upper(trim(company)) AS company, productkey, sum(total_stk_qty) AS onhand
+            FROM fact_inventory_with_provision_aging GROUP BY 1, 2 HAVING sum(total_stk_qty) > 0),
+lay AS (SELECT upper(trim(companyid)) AS company, productkey, date, sum(qtypurchased) AS layer
+        FROM (SELECT * FROM factpurchase QUALIFY row_number() OVER (PARTITION BY recid) = 1)
+        WHERE purchasetype = 'Purchase Order' AND date <= DATE '2026-10-31'
+        GROUP BY 1, 2, 3 HAVING sum(qtypurchased) > 0),
+take AS (
+  SELECT l.company, l.productkey, date_diff('day', l.date, DATE '2026-10-31') AS age,
+         least(l.layer, greatest(oh.onhand - coalesce((SELECT sum(l2.layer) FROM lay l2
+              WHERE l2.company = l.company AND l2.productkey = l.productkey AND l2.date > l.date), 0), 0)) AS qty
+  FROM lay l JOIN oh ON l.company = oh.company AND l.productkey = oh.productkey),
+rest AS (
+  SELECT oh.company, oh.productkey, oh.onhand - coalesce((SELECT sum(layer) FROM lay
+         WHERE lay.company = oh.company AND lay.productkey = oh.productkey), 0) AS qty
+  FROM oh),
+allq AS (
+  SELECT company, productkey,
+         CASE WHEN age <= 90 THEN '1' WHEN age <= 180 THEN '2' WHEN age <= 365 THEN '3'
+              WHEN age <= 730 THEN '4' WHEN age <= 1095 THEN '5' ELSE '6' END AS bracket, qty FROM take
+  UNION ALL SELECT company, productkey, 'unknown', qty FROM rest)
+SELECT company, productkey, bracket, CAST(sum(qty) AS DECIMAL(29,4)) AS qty
+FROM allq GROUP BY 1, 2, 3 HAVING sum(qty) > 0"""
+
+STOCK_REPORT_SUMMARY_SQL = """
+SELECT upper(trim(dataareaid)) AS company, itemgroupid, vendid,
+       CAST(sum(qtystkend) AS DECIMAL(29,4)) AS qtystkend, CAST(sum(ancpstkstart_usd) AS DECIMAL(29,4)) AS stkstart_usd,
+       CAST(sum(ancpstkend_usd) AS DECIMAL(29,4)) AS stkend_usd, CAST(sum(ancpstkend) AS DECIMAL(29,4)) AS stkend,
+       count(DISTINCT refrecid) AS batches
+FROM factscrdwh WHERE upper(trim(finyear)) = '2026-27' AND upper(trim(month)) = 'SEP'
+GROUP BY 1, 2, 3"""
+
+REPURCHASE_AFTER_RETURN_SQL = """
+WITH p AS (SELECT *, upper(trim(companyid)) AS company FROM factpurchase
+           WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-10-31'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+pr AS (SELECT p.*, costpurchased * r.exchangeratenew AS cost_usd FROM p
+       LEFT JOIN dimexchangeratedwh r ON p.company = upper(trim(r.companyid))),
+ret AS (SELECT date, company, productkey, ltitemgroupid_it AS itemgroupid, apntprimaryvendorid_it AS vendorid,
+               sum(qtypurchased) AS qtyreturns, sum(cost_usd) AS costreturns_usd
+        FROM pr WHERE purchasetype = 'Return Order' GROUP BY 1, 2, 3, 4, 5),
+rec AS (SELECT date, company, productkey, sum(qtypurchased) AS q, sum(cost_usd) AS c, count(*) AS n
+        FROM pr WHERE purchasetype = 'Purchase Order' GROUP BY 1, 2, 3),
+m AS (SELECT ret.date, ret.company, ret.productkey, ret.itemgroupid, ret.vendorid,
+             any_value(ret.qtyreturns) AS qtyreturns, any_value(ret.costreturns_usd) AS costreturns_usd,
+             coalesce(sum(rec.q), 0) AS qtypurchased,
+             CASE WHEN coalesce(sum(rec.n), 0) = 0 THEN 0 ELSE sum(rec.c) END AS costpurchased_usd
+      FROM ret LEFT JOIN rec ON rec.company = ret.company AND rec.productkey = ret.productkey
+        AND rec.date BETWEEN ret.date AND ret.date + 15
+      WHERE ret.itemgroupid IN ('N', 'I', 'C')
+      GROUP BY 1, 2, 3, 4, 5)
+SELECT date, company, productkey, itemgroupid, vendorid, CAST(qtyreturns AS DECIMAL(29,4)) AS qtyreturns,
+       CAST(costreturns_usd AS DECIMAL(38,6)) AS costreturns_usd, CAST(qtypurchased AS DECIMAL(29,4)) AS qtypurchased,
+       CAST(costpurchased_usd AS DECIMAL(38,6)) AS costpurchased_usd,
+       CASE WHEN qtypurchased > 0 AND -qtyreturns > 2 THEN 'Y' ELSE 'N' END AS isrepurchase,
+       CASE WHEN -qtyreturns = qtypurchased THEN 'Y' ELSE 'N' END AS issameqty
+FROM m"""
+
+SEASONAL_PURCHASES_SQL = """
+SELECT f.date, upper(trim(f.companyid)) AS company, st.warehouseid, p.productid, f.apntprimaryvendorid_it AS vendorid,
+       CAST(sum(f.qtypurchased) AS DECIMAL(29,4)) AS qty,
+       CAST(sum(f.costpurchased * r.exchangeratenew) AS DECIMAL(38,6)) AS cost_usd
+FROM (SELECT * FROM factpurchase QUALIFY row_number() OVER (PARTITION BY recid) = 1) f
+JOIN dimproduct p ON f.productkey = p.productkey AND upper(trim(f.companyid)) = upper(trim(p.companyid))
+LEFT JOIN dimstore st ON f.locationkey = st.locationkey
+LEFT JOIN dimexchangeratedwh r ON upper(trim(f.companyid)) = upper(trim(r.companyid))
+WHERE f.purchasetype = 'Purchase Order' AND month(f.date) IN (9, 10, 11, 12) AND f.date >= DATE '2024-02-01'
+  AND p.hir4 = 'SMARTPHONES'
+GROUP BY 1, 2, 3, 4, 5"""

@@ -304,12 +304,17 @@ def missing_price_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("alllines"))
 
 
-EXCEPTION_RULES = {
-    "missing_price": F.col("ltbasesalesprice").isNull() | (F.col("ltbasesalesprice") == 0),
-    "null_cost": F.col("cost").isNull(),
-    "price_mismatch": F.col("ltsellingprice").isNotNull() & F.col("ltbasesalesprice").isNotNull()
-    & (F.col("ltsellingprice") != F.col("ltbasesalesprice")),
-}
+def exception_rule(rule: str) -> F.Column:
+    """The row test of a data-quality finding."""
+    base, sell = F.col("ltbasesalesprice"), F.col("ltsellingprice")
+    rules = {
+        "missing_price": lambda: base.isNull() | (base == 0),
+        "null_cost": lambda: F.col("cost").isNull(),
+        "price_mismatch": lambda: sell.isNotNull() & base.isNotNull() & (sell != base),
+    }
+    if rule not in rules:
+        raise ValueError(f"unknown rule {rule!r}; known: {sorted(rules)}")
+    return rules[rule]()
 
 
 def exception_rows(spark: SparkSession, root: str, rule="missing_price", company="UAE",
@@ -317,7 +322,7 @@ def exception_rows(spark: SparkSession, root: str, rule="missing_price", company
     """The raw sales lines behind a data-quality finding; filters apply to every rule."""
     raw = Tables(spark, root).raw("factsales").filter(
         F.col("date").between(F.lit(fiscal.as_date(from_date)), F.lit(fiscal.as_date(to_date)))
-        & (company_of("companyid") == company) & EXCEPTION_RULES[rule])
+        & (company_of("companyid") == company) & exception_rule(rule))
     return one_per_recid(raw).select("recid", "date", "locationkey", "productkey", "qty",
                                      "netsales", "ltsellingprice", "ltbasesalesprice")
 

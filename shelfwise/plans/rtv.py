@@ -187,3 +187,89 @@ def rtv_eligibility_v1_report(spark: SparkSession, root: str, as_of=cfg.DEFAULT_
     """First-version exposure: USD stock and provision of owned stock per company and label."""
     t = Tables(spark, root)
     return exposure(labelled_stock(t, eligibility_of(t, as_of), "eligible", V1_LABELS, as_of))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def kpis_sql(excluded=cfg.NON_SELLABLE_STORE_TYPES) -> str:
+    """CTEs up to ``kpi`` (the inventory KPI rows) for reference queries."""
+    return inv.component_ctes_sql(cfg.DEFAULT_AS_OF, excluded) + """,
+kj AS (
+  SELECT soh.*, l3m.l3m_qty, ytd.ytd_qty, rcp.l3m_receipts,
+         CAST(coalesce(opo.remainpurchphysical, 0) AS DECIMAL(29,4)) AS open_po_qty, frd.frd, lrd.lrd,
+         p.productlifecyclestateid AS lifecycle, p.returnstatus,
+         CASE WHEN frd.frd IS NOT NULL THEN
+           date_diff('day', CASE WHEN frd.frd >= DATE '2026-02-01' THEN frd.frd ELSE DATE '2026-02-01' END,
+                     DATE '2026-10-31') / 7.0 END AS weeks
+  FROM soh
+  LEFT JOIN l3m USING (company, productkey) LEFT JOIN ytd USING (company, productkey)
+  LEFT JOIN rcp USING (company, productkey) LEFT JOIN frd USING (company, productkey)
+  LEFT JOIN opo USING (company, productkey) LEFT JOIN lrd USING (company, productkey)
+  LEFT JOIN dimproduct p ON soh.company = upper(trim(p.companyid)) AND soh.productkey = p.productkey),
+kpi AS (
+  SELECT month, company, productkey, ohqty, stock_usd, prov_usd, l3m_qty, ytd_qty, l3m_receipts,
+         open_po_qty, frd, lrd, lifecycle, returnstatus,
+         CAST(l3m_qty AS DOUBLE) / nullif(CAST(ohqty + l3m_qty AS DOUBLE), 0) AS sell_through,
+         CAST(ytd_qty AS DOUBLE) / nullif(weeks, 0) AS avg_weekly_sales,
+         CAST(ohqty AS DOUBLE) / nullif(CAST(ytd_qty AS DOUBLE) / nullif(
+             CASE WHEN frd < DATE '2026-02-01' THEN round(weeks, 0) ELSE weeks END, 0), 0) AS woc
+  FROM kj)"""
+
+
+ELIGIBLE_SQL = """coalesce(lifecycle <> '3' AND date_diff('day', lrd, DATE '2026-10-31') >= 90
+  AND prov_usd <> 0 AND open_po_qty = 0 AND (ohqty >= 5 OR stock_usd >= 200){extra}, FALSE)"""
+
+INVENTORY_KPIS_SQL = "WITH " + kpis_sql() + " SELECT * FROM kpi"
+
+RECOMMENDATION_CTE_SQL = kpis_sql() + f""",
+rec AS (
+  SELECT *, CASE
+    WHEN {ELIGIBLE_SQL.format(extra=' AND returnstatus = 1')} AND coalesce(woc <= 12, FALSE) THEN 'Yes - no action'
+    WHEN {ELIGIBLE_SQL.format(extra=' AND returnstatus = 1')} AND coalesce(woc <= 25, FALSE) THEN 'Yes - for Promo'
+    WHEN {ELIGIBLE_SQL.format(extra=' AND returnstatus = 1')} AND coalesce(woc > 25, FALSE) THEN 'Yes - for Rtv'
+    ELSE 'NO' END AS recommendation
+  FROM kpi)"""
+
+RTV_RECOMMENDATION_SQL = "WITH " + RECOMMENDATION_CTE_SQL + \
+    " SELECT month, company, productkey, woc, recommendation FROM rec"
+
+RTV_ELIGIBILITY_SQL = "WITH " + kpis_sql(cfg.NON_SELLABLE_STORE_TYPES_V1) + f"""
+SELECT month, company, productkey,
+       CASE WHEN {ELIGIBLE_SQL.format(extra='')} THEN 'YES' ELSE 'NO' END AS eligible
+FROM kpi"""
+
+
+def labels_sql(decisions: str, decision_col: str, cases: str) -> str:
+    return f"""
+lab AS (
+  SELECT upper(trim(s.company)) AS company, s.warehouseid, s.productkey, s.stockbracket,
+    CASE WHEN s.popgradeno = '3' AND s.storetype = 'Demo' THEN '1-NR Demo'
+         WHEN s.storetype = 'Defective' THEN '2-NR Defective'
+         WHEN s.storetype = 'InterCompany' THEN '3-NR Intercompany'
+         WHEN date_diff('day', d.lrd, DATE '2026-10-31') <= 90 THEN '4-NR Newness'
+         {cases}
+         ELSE '6-NR Others' END AS label,
+    s.total_stk_usd, s.total_prov_usd
+  FROM fact_inventory_with_provision_aging s
+  JOIN dimproduct p ON s.productkey = p.productkey AND upper(trim(s.company)) = upper(trim(p.companyid))
+  LEFT JOIN {decisions} d ON d.month = upper(s.month) AND d.company = upper(trim(s.company))
+    AND d.productkey = s.productkey
+  WHERE p.vendorgroup IN ('I', 'N') AND upper(p.hir1) <> 'SERVICES')"""
+
+
+_V2_CASES = """WHEN d.recommendation = 'Yes - no action' THEN '5.1-Recommended, No action'
+         WHEN d.recommendation = 'Yes - for Promo' THEN '5.2-Recommended, Promotion'
+         WHEN d.recommendation = 'Yes - for Rtv' THEN '5.3-Recommended, RTV'"""
+
+RTV_STOCK_LABELS_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + labels_sql("rec", "recommendation", _V2_CASES) + \
+    " SELECT * FROM lab"
+
+_EXPOSURE = """ SELECT company, label, CAST(sum(total_stk_usd) AS DECIMAL(29,4)) AS total_stk,
+  CAST(sum(total_prov_usd) AS DECIMAL(29,4)) AS total_prov FROM lab GROUP BY 1, 2"""
+
+RTV_RECOMMENDATION_REPORT_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + \
+    labels_sql("rec", "recommendation", _V2_CASES) + _EXPOSURE
+
+RTV_ELIGIBILITY_V1_REPORT_SQL = "WITH " + kpis_sql(cfg.NON_SELLABLE_STORE_TYPES_V1) + f""",
+elig AS (SELECT *, CASE WHEN {ELIGIBLE_SQL.format(extra='')} THEN 'YES' ELSE 'NO' END AS eligible FROM kpi),
+""" + labels_sql("elig", "eligible", "WHEN d.eligible = 'YES' THEN '5-Recommended'").lstrip().lstrip(",") + _EXPOSURE
