@@ -157,3 +157,31 @@ def sales_stock_summary(spark: SparkSession, root: str, since="2024-02-01",
         F.sum("sales_usd").cast("decimal(38,6)").alias("sales_usd"),
         F.sum("margin_usd").cast("decimal(38,6)").alias("margin_usd"),
         F.sum("stock_usd").cast(QTY).alias("stock_usd"), F.sum("prov_usd").cast(QTY).alias("prov_usd"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _months_ago(prefix: str, months: int) -> str:
+    return ",\n".join(
+        f"  CAST(sum(CASE WHEN pos = {-k} THEN v ELSE 0 END) AS DECIMAL(29,4)) AS {prefix}_{k}m_ago"
+        for k in range(months, -1, -1))
+
+
+SOP_SALES_HISTORY_SQL = f"""
+WITH l AS (SELECT upper(trim(companyid)) AS company, productkey, qty AS v,
+                  (year(date) * 12 + month(date)) - (2026 * 12 + 10) AS pos
+           FROM factsales WHERE date BETWEEN DATE '2024-11-01' AND DATE '2026-10-31'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1)
+SELECT company, productkey,
+{_months_ago('qtysold', 24)}
+FROM l GROUP BY 1, 2"""
+
+SOP_STOCK_HISTORY_SQL = f"""
+WITH h AS (SELECT *, (CAST(fiscalyearmonthkey // 10000 AS INTEGER) * 12 + fiscalyearmonthkey % 100)
+                     - (2026 * 12 + 9) AS pos FROM fact_inventory_historical),
+f AS (SELECT DISTINCT fiscalyearmonthkey AS k FROM h WHERE source IS NULL),
+k AS (SELECT upper(trim(company)) AS company, productkey, total_stk_qty AS v, pos FROM h
+      WHERE pos BETWEEN -2 AND 0 AND (source IS NULL OR fiscalyearmonthkey NOT IN (SELECT k FROM f)))
+SELECT company, productkey,
+{_months_ago('qtyoh', 6)}
+FROM k GROUP BY 1, 2"""

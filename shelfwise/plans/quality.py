@@ -369,3 +369,116 @@ def transaction_count_approx(spark: SparkSession, root: str, rsd: float = 0.01)
                          fiscal.finyear("date").alias("finyear"),
                          fiscal.month_short_name("date").alias("month")).agg(
         F.approx_count_distinct("transactionid", rsd).cast("double").alias("baskets_est"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SALES_LINES = "(SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1)"
+_MONTH_NO = ("CASE upper(trim(month)) WHEN 'FEB' THEN 1 WHEN 'MAR' THEN 2 WHEN 'APR' THEN 3 WHEN 'MAY' THEN 4 "
+             "WHEN 'JUN' THEN 5 WHEN 'JUL' THEN 6 WHEN 'AUG' THEN 7 WHEN 'SEP' THEN 8 WHEN 'OCT' THEN 9 "
+             "WHEN 'NOV' THEN 10 WHEN 'DEC' THEN 11 WHEN 'JAN' THEN 12 END")
+
+RECONCILE_INVENTORY_SQL = "WITH " + inv.STOCK_AS_OF_CTE_SQL + """,
+u AS (
+  SELECT company, warehouseid, vendorid, itemgroupid, 'inv' AS src, netqty AS qty, netcost_usd AS cost FROM stk
+  UNION ALL
+  SELECT upper(trim(dataareaid)), warehouse, vendid, itemgroupid, 'scr', qtystkend, ancpstkend_usd
+  FROM factscrdwh WHERE finyear = '2026-27' AND upper(trim(month)) = 'SEP' AND producttype = 1),
+g AS (
+  SELECT company, warehouseid, vendorid, itemgroupid,
+         sum(CASE WHEN src = 'inv' THEN qty ELSE 0 END) AS inv_qty,
+         sum(CASE WHEN src = 'inv' THEN cost ELSE 0 END) AS inv_cost_usd,
+         sum(CASE WHEN src = 'scr' THEN qty ELSE 0 END) AS scr_qty,
+         sum(CASE WHEN src = 'scr' THEN cost ELSE 0 END) AS scr_cost_usd
+  FROM u GROUP BY 1, 2, 3, 4)
+SELECT company, warehouseid, vendorid, itemgroupid, CAST(inv_qty AS DECIMAL(29,4)) AS inv_qty,
+       CAST(inv_cost_usd AS DECIMAL(38,6)) AS inv_cost_usd, CAST(scr_qty AS DECIMAL(29,4)) AS scr_qty,
+       CAST(scr_cost_usd AS DECIMAL(29,4)) AS scr_cost_usd, CAST(inv_qty - scr_qty AS DECIMAL(29,4)) AS qty_var,
+       CAST(inv_cost_usd - scr_cost_usd AS DECIMAL(38,6)) AS cost_var
+FROM g"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT sourcemovement, CAST(max(date) AS DATE) AS latestupdate, DATE '2026-10-31' AS as_of,
+       CAST(date_diff('day', CAST(max(date) AS DATE), DATE '2026-10-31') AS INTEGER) AS days_behind
+FROM factinventory GROUP BY 1"""
+
+DATE_COVERAGE_SQL = """
+SELECT 'factsales' AS tablename, min(date) AS mindate, max(date) AS maxdate, count(*) AS rowcount FROM factsales
+UNION ALL SELECT 'factpurchase', min(date), max(date), count(*) FROM factpurchase
+UNION ALL SELECT 'factpurchaseorder', min(podate), max(podate), count(*) FROM factpurchaseorder
+UNION ALL SELECT 'factinventory', CAST(min(date) AS DATE), CAST(max(date) AS DATE), count(*) FROM factinventory"""
+
+DAILY_VOLUME_CHECK_SQL = "WITH " + salesfact.fact_cte_sql("2026-10-01", None) + """,
+d AS (SELECT date, CAST(coalesce(sum(CASE WHEN level = 'L-1' THEN sales_usd END), 0) AS DECIMAL(38,6)) AS sales_usd_l1,
+             count(*) AS count_records FROM fact GROUP BY 1)
+SELECT date, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday, sales_usd_l1, count_records,
+       CAST(floor(avg(count_records) OVER ()) AS BIGINT) AS count_totalavg
+FROM d"""
+
+STOCK_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (
+  SELECT finyear, CAST({_MONTH_NO} AS INTEGER) AS fiscalmonthno, upper(trim(month)) AS month,
+         CAST(sum(total_stk_usd) AS DECIMAL(28,4)) AS total_stk_usd, CAST(sum(total_prov_usd) AS DECIMAL(28,4)) AS total_prov_usd
+  FROM fact_inventory_historical
+  WHERE finyear = '2026-27' AND itemgroupname IN ('NORMAL PURCHASE', 'PURCHASE FOREIGN') AND department <> 'SERVICES'
+  GROUP BY 1, 2, 3)
+SELECT *, CAST(total_stk_usd - lag(total_stk_usd) OVER (ORDER BY fiscalmonthno) AS DECIMAL(29,4)) AS stk_incdec,
+       CAST(total_prov_usd - lag(total_prov_usd) OVER (ORDER BY fiscalmonthno) AS DECIMAL(29,4)) AS prov_gainorloss
+FROM m"""
+
+CLOSING_STOCK_BY_COMPANY_SQL = f"""
+SELECT finyear, CAST({_MONTH_NO} AS INTEGER) AS fiscalmonthno, upper(trim(month)) AS month,
+  CAST(sum(CASE WHEN upper(trim(dataareaid)) = 'UAE' THEN ancpstkend_usd ELSE 0 END) AS DECIMAL(29,4)) AS uae,
+  CAST(sum(CASE WHEN upper(trim(dataareaid)) = 'QAT' THEN ancpstkend_usd ELSE 0 END) AS DECIMAL(29,4)) AS qat,
+  CAST(sum(CASE WHEN upper(trim(dataareaid)) = 'BAH' THEN ancpstkend_usd ELSE 0 END) AS DECIMAL(29,4)) AS bah,
+  CAST(sum(CASE WHEN upper(trim(dataareaid)) = 'OMN' THEN ancpstkend_usd ELSE 0 END) AS DECIMAL(29,4)) AS omn,
+  CAST(sum(CASE WHEN upper(trim(dataareaid)) = 'KAT' THEN ancpstkend_usd ELSE 0 END) AS DECIMAL(29,4)) AS kat,
+  CAST(sum(ancpstkend_usd) AS DECIMAL(29,4)) AS totalregion, count(*) AS count_totalrecords
+FROM factscrdwh WHERE finyear = '2026-27' AND itemgroupid IN ('I', 'N') AND deptname <> 'SERVICES'
+GROUP BY 1, 2, 3"""
+
+CURRENT_PERIOD_BATCHES_SQL = f"""
+SELECT DISTINCT finyear, CAST({_MONTH_NO} AS INTEGER) AS fiscalmonthno, month,
+       upper(trim(dataareaid)) AS company, refrecid
+FROM factscrdwh WHERE finyear = '2026-27' AND {_MONTH_NO} = 9 AND itemgroupid IN ('I', 'N') AND deptname <> 'SERVICES'"""
+
+ITEM_GROUP_MISMATCH_SQL = """
+SELECT upper(trim(i.companyid)) AS company, i.productkey, i.ltitemgroupid_it AS movementgroup,
+       p.vendorgroup AS productgroup, count(*) AS movements, CAST(sum(i.netqty) AS DECIMAL(29,4)) AS netqty
+FROM (SELECT * FROM factinventory QUALIFY row_number() OVER (PARTITION BY recid) = 1) i
+JOIN dimproduct p ON i.productkey = p.productkey AND upper(trim(i.companyid)) = upper(trim(p.companyid))
+WHERE i.ltitemgroupid_it IS NULL OR (p.vendorgroup IS NOT NULL AND i.ltitemgroupid_it <> p.vendorgroup)
+GROUP BY 1, 2, 3, 4"""
+
+DUPLICATE_PRICE_KEYS_SQL = """
+SELECT upper(trim(dataareaid)) AS company, itemid, count(*) AS rows, count(DISTINCT price) AS distinctprices
+FROM inventtablemodule WHERE moduletype = 2 AND upper(trim(dataareaid)) = 'UAE'
+GROUP BY 1, 2 HAVING count(*) > 1"""
+
+MISSING_PRICE_COUNTS_SQL = f"""
+SELECT upper(trim(companyid)) AS company, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE ltbasesalesprice IS NULL) AS nullprice,
+       count(*) FILTER (WHERE ltbasesalesprice = 0) AS zeroprice, count(*) AS alllines
+FROM {_SALES_LINES} GROUP BY 1, 2, 3"""
+
+EXCEPTION_ROWS_SQL = f"""
+SELECT recid, date, locationkey, productkey, qty, netsales, ltsellingprice, ltbasesalesprice
+FROM {_SALES_LINES}
+WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-07-31' AND upper(trim(companyid)) = 'UAE'
+  AND (ltbasesalesprice IS NULL OR ltbasesalesprice = 0)"""
+
+DOMAIN_VALUES_SQL = "SELECT finyear, month, count(*) AS rows FROM factscrdwh GROUP BY 1, 2"
+
+LATE_SALES_BY_MONTH_SQL = f"""
+WITH l AS (SELECT *, CAST(modifieddatetime AS DATE) > last_day(date) + 2 AS late FROM {_SALES_LINES})
+SELECT upper(trim(companyid)) AS company, CAST(date_trunc('month', date) AS DATE) AS monthstart,
+       count(*) AS lines, count(*) FILTER (WHERE late) AS latelines,
+       CAST(coalesce(sum(netsales) FILTER (WHERE late), 0) AS DECIMAL(29,4)) AS late_netsales,
+       CAST(max(date_diff('day', date, CAST(modifieddatetime AS DATE))) AS INTEGER) AS maxdelaydays
+FROM l GROUP BY 1, 2"""
+
+TRANSACTION_COUNT_DAILY_SQL = f"""
+SELECT s.date, s.locationkey, st.warehouseid, count(*) AS lines, count(DISTINCT transactionid) AS baskets,
+       CAST(sum(qty) AS DECIMAL(29,4)) AS units
+FROM {_SALES_LINES} s LEFT JOIN dimstore st ON s.locationkey = st.locationkey
+GROUP BY 1, 2, 3"""

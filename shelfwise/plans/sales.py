@@ -230,3 +230,72 @@ def forecast_vs_actual(spark: SparkSession, root: str, from_date="2026-08-01",
                       F.col("usd_forecast").cast(USD_SUM).alias("forecast_usd"),
                       F.col("usd_actual").cast(USD_SUM).alias("actual_usd"),
                       (F.col("usd_forecast") - F.col("usd_actual")).cast(USD_SUM).alias("variance"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MARGIN_SUMMARY_SQL = "WITH " + salesfact.fact_cte_sql("2026-02-01", "2026-10-31") + """
+SELECT company, level, CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd,
+       CAST(sum(cost_usd) AS DECIMAL(38,6)) AS cost_usd, CAST(sum(claim_usd) AS DECIMAL(38,6)) AS claim_usd,
+       CAST(CAST(sum(sales_usd) AS DECIMAL(38,6)) - CAST(sum(cost_usd) AS DECIMAL(38,6))
+            + CAST(sum(claim_usd) AS DECIMAL(38,6)) AS DECIMAL(38,6)) AS margin_usd
+FROM fact GROUP BY 1, 2"""
+
+DIVISION_DAILY_SALES_SQL = "WITH " + salesfact.fact_cte_sql("2025-08-01", "2026-09-30") + """
+SELECT finyear, month, CAST(day(date) AS INTEGER) AS day, company, warehouseid, level, islfl,
+       CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd, CAST(sum(margin_usd) AS DECIMAL(38,6)) AS margin_usd,
+       CAST(sum(qty) AS DECIMAL(29,4)) AS qty
+FROM fact WHERE finyear IN ('2025-26', '2026-27') AND month IN ('AUG', 'SEP')
+GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+PROMO_SUMMARY_SQL = "WITH " + salesfact.fact_cte_sql("2026-09-01", "2026-09-30") + """,
+d AS (SELECT *, CASE WHEN netsales <> 0 AND netsales + tax <> 0 THEN
+             CAST(ltbasesalesprice AS DOUBLE) * CAST(netsales AS DOUBLE) / CAST(netsales + tax AS DOUBLE) END
+           - CAST(netsales AS DOUBLE) / nullif(CAST(qty AS DOUBLE), 0) AS disc
+      FROM fact WHERE company = 'UAE' AND level = 'L-1')
+SELECT CASE WHEN coalesce((disc > 2 AND ltpromotionid IS NOT NULL) OR ltofferid IS NOT NULL, FALSE) THEN 'Y' ELSE 'N' END
+         AS ispromotion,
+       CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd, CAST(sum(cost_usd) AS DECIMAL(38,6)) AS cost_usd,
+       CAST(sum(claim_usd) AS DECIMAL(38,6)) AS claim_usd, CAST(sum(margin_usd) AS DECIMAL(38,6)) AS margin_usd,
+       sum(disc) AS discvalue, CAST(sum(qty) AS DECIMAL(29,4)) AS qty
+FROM d GROUP BY 1"""
+
+COST_RECOVERY_SQL = "WITH " + salesfact.fact_cte_sql("2026-02-01", "2026-08-31") + """,
+c AS (SELECT f.*, r.cost_it, r.ltamountclaimed FROM fact f JOIN raw r USING (recid))
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, company, warehouseid, storetype,
+       department AS hir1, vendorgroup, producttype, itemmodelgroup, CAST(sum(qty) AS DECIMAL(29,4)) AS qtysold,
+       CAST(sum(netsales * rate) AS DECIMAL(38,6)) AS netsales, CAST(sum(cost * rate) AS DECIMAL(38,6)) AS cost,
+       CAST(sum(cost_it * rate) AS DECIMAL(38,6)) AS cost_it,
+       CAST(sum(CASE WHEN cost_it = 0 OR (cost_it IS NULL AND vendorgroup IN ('I', 'N')) THEN cost * rate
+                     WHEN cost_it IS NULL AND vendorgroup IN ('C', 'H') THEN -cost * rate
+                     ELSE cost_it * rate END) AS DECIMAL(38,6)) AS costreco,
+       CAST(sum(ltamountclaimed * rate) AS DECIMAL(38,6)) AS claim,
+       CAST(sum(ltclaimamount * rate) AS DECIMAL(38,6)) AS claim1
+FROM c GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9"""
+
+_MONTHLY = """
+WITH l AS (SELECT * FROM factsales WHERE date BETWEEN DATE '2026-02-01' AND DATE '2027-01-31'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+m AS (SELECT CAST((month(date) + 10) % 12 + 1 AS INTEGER) AS fiscalmonthno,
+             CAST(sum(netsales * r.exchangeratenew) AS DECIMAL(38,6)) AS sales_usd
+      FROM l LEFT JOIN dimexchangeratedwh r ON upper(trim(l.companyid)) = upper(trim(r.companyid))
+      GROUP BY 1)"""
+
+FIRST_MONTH_SALES_SQL = _MONTHLY + """
+SELECT fiscalmonthno, sales_usd, first_value(sales_usd) OVER (ORDER BY fiscalmonthno
+       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS firstmonthsales FROM m"""
+
+LAST_MONTH_SALES_SQL = _MONTHLY + """
+SELECT fiscalmonthno, sales_usd, last_value(sales_usd) OVER (ORDER BY fiscalmonthno
+       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS lastmonthsales FROM m"""
+
+TOP_K_ROWS_SQL = """
+WITH l AS (SELECT * FROM factsales WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-10-31'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+p AS (SELECT upper(trim(l.companyid)) AS company, productkey,
+             CAST(sum(netsales * r.exchangeratenew) AS DECIMAL(38,6)) AS sales_usd
+      FROM l JOIN dimexchangeratedwh r ON upper(trim(l.companyid)) = upper(trim(r.companyid))
+      GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY sales_usd DESC, company, productkey) AS INTEGER) AS rank, company,
+       productkey, sales_usd
+FROM p QUALIFY rank <= 10"""
