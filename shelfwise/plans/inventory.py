@@ -91,6 +91,25 @@ def ytd_sales_of(sales: DataFrame, store: DataFrame, as_of,
                               excluded)
 
 
+def sales_windows_of(sales: DataFrame, store: DataFrame, as_of, days=cfg.TRAILING_DAYS,
+                     excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
+    """Trailing-window and year-to-date units per company and product from one scan.
+
+    The two windows share a single date-filtered scan, one removal of reloaded copies and one
+    grouping; each sum only counts its own window, so a product without lines in a window
+    reads NULL for it, exactly as when the windows are summed apart.
+    """
+    a = fiscal.as_date(as_of)
+    l3m_start = a - dt.timedelta(days=days)
+    fs = fiscal.fiscal_year_start(a)
+    rows = sales.filter(F.col("date").between(F.lit(min(l3m_start, fs)), F.lit(a)))
+    rows = enrich.in_sellable_stores(one_per_recid(rows), store, excluded)
+    d, q = F.col("date"), F.col("qty")
+    return rows.groupBy(company_of("companyid").alias("company"), "productkey").agg(
+        F.sum(F.when(d >= F.lit(l3m_start), q)).alias("l3m_qty"),
+        F.sum(F.when(d >= F.lit(fs), q)).alias("ytd_qty"))
+
+
 def trailing_receipts_of(purchases: DataFrame, store: DataFrame, as_of, days=cfg.TRAILING_DAYS,
                          excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
     a = fiscal.as_date(as_of)

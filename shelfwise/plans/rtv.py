@@ -37,8 +37,7 @@ def kpis_of(t: Tables, as_of=cfg.DEFAULT_AS_OF, excluded=cfg.NON_SELLABLE_STORE_
     purchases = t.raw("factpurchase")
     base = inv.stock_on_hand_of(stock, excluded)
     parts = [
-        inv.trailing_sales_of(sales, store, a, excluded=excluded),
-        inv.ytd_sales_of(sales, store, a, excluded=excluded),
+        inv.sales_windows_of(sales, store, a, excluded=excluded),
         inv.trailing_receipts_of(purchases, store, a, excluded=excluded),
         inv.first_receipts(purchases),
         inv.open_orders_of(t.raw("factpurchaseorder"), store, a, excluded=excluded)
