@@ -185,3 +185,22 @@ k AS (SELECT upper(trim(company)) AS company, productkey, total_stk_qty AS v, po
 SELECT company, productkey,
 {_months_ago('qtyoh', 6)}
 FROM k GROUP BY 1, 2"""
+
+SOP_ITEM_MASTER_SQL = """
+WITH frd AS (SELECT upper(trim(companyid)) AS company, productkey, min(date) AS frd
+             FROM factpurchase WHERE purchasetype = 'Purchase Order' GROUP BY 1, 2),
+m AS (SELECT upper(trim(companyid)) AS company, productkey,
+             max(CASE WHEN sourcemovement = 'Purchase' THEN CAST(date AS DATE) END) AS lrd_p,
+             max(CAST(date AS DATE)) AS lrd_a
+      FROM factinventory
+      WHERE netqty > 0 AND NOT coalesce(warehouseid LIKE '%90' OR warehouseid LIKE '%99' OR warehouseid LIKE '491%', FALSE)
+      GROUP BY 1, 2)
+SELECT DISTINCT upper(trim(p.companyid)) AS company, p.productkey, p.productid, p.productname, p.itembarcode,
+       p.vendorgroup, p.hir1 AS department, p.hir2 AS subdepartment, p.hir3 AS class, p.hir4 AS subclass,
+       p.ltbrand AS brand, p.abcflag, p.pgdescription, frd.frd AS frdentity, coalesce(m.lrd_p, m.lrd_a) AS lrdentity,
+       CAST(p.productprice * r.exchangeratenew AS DECIMAL(32,10)) AS price_usd
+FROM dimproduct p
+LEFT JOIN frd ON frd.company = upper(trim(p.companyid)) AND frd.productkey = p.productkey
+LEFT JOIN m ON m.company = upper(trim(p.companyid)) AND m.productkey = p.productkey
+LEFT JOIN dimexchangeratedwh r ON upper(trim(r.companyid)) = upper(trim(p.companyid))
+WHERE p.pgdescription <> 'DELISTED'"""

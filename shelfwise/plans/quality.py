@@ -482,3 +482,82 @@ SELECT s.date, s.locationkey, st.warehouseid, count(*) AS lines, count(DISTINCT
        CAST(sum(qty) AS DECIMAL(29,4)) AS units
 FROM {_SALES_LINES} s LEFT JOIN dimstore st ON s.locationkey = st.locationkey
 GROUP BY 1, 2, 3"""
+
+
+def _sales_sides_sql(extra_keys: str) -> str:
+    return "WITH " + salesfact.fact_cte_sql("2026-09-01", "2026-09-30") + f""",
+scr AS (
+  SELECT s.finyear, upper(trim(s.month)) AS month, upper(trim(s.dataareaid)) AS company,
+         s.warehouse AS warehouseid, st.storetype, s.vendid AS vendorid, s.itemgroupid, p.itemmodelgroup,
+         p.producttype, p.hir1 AS department, p.hir2 AS subdepartment, p.hir3 AS class, p.hir4 AS subclass,
+         s.productkey, s.itemid AS productid,
+         -s.qtysales AS qty, -s.vspsales_usd AS sales, s.ancpsales_usd AS cost, s.ancpsalestr_usd AS costtr
+  FROM factscrdwh s
+  LEFT JOIN dimstore st ON upper(trim(st.companyid)) = upper(trim(s.dataareaid)) AND st.warehouseid = s.warehouse
+  LEFT JOIN dimproduct p ON s.productkey = p.productkey AND upper(trim(s.dataareaid)) = upper(trim(p.companyid))
+  WHERE s.finyear = '2026-27' AND upper(trim(s.month)) = 'SEP'),
+u AS (
+  SELECT {extra_keys}, 'fs' AS src, qty, sales_usd AS sales, cost_usd AS cost, cost_usd AS costtr
+  FROM (SELECT * EXCLUDE (vendorid), primaryvendorid AS vendorid, vendorgroup AS itemgroupid FROM fact) f
+  WHERE warehouseid <> '496'
+  UNION ALL SELECT {extra_keys}, 'scr', qty, sales, cost, costtr FROM scr),
+g AS (
+  SELECT {extra_keys},
+    sum(CASE WHEN src = 'fs' THEN qty ELSE 0 END) AS qty_fs, sum(CASE WHEN src = 'fs' THEN sales ELSE 0 END) AS sales_fs,
+    sum(CASE WHEN src = 'fs' THEN cost ELSE 0 END) AS cost_fs, sum(CASE WHEN src = 'fs' THEN costtr ELSE 0 END) AS costtr_fs,
+    sum(CASE WHEN src = 'scr' THEN qty ELSE 0 END) AS qty_scr, sum(CASE WHEN src = 'scr' THEN sales ELSE 0 END) AS sales_scr,
+    sum(CASE WHEN src = 'scr' THEN cost ELSE 0 END) AS cost_scr, sum(CASE WHEN src = 'scr' THEN costtr ELSE 0 END) AS costtr_scr
+  FROM u GROUP BY ALL)"""
+
+
+_SALES_KEYS_SQL = ("finyear, month, company, warehouseid, storetype, vendorid, itemgroupid, itemmodelgroup, "
+                   "producttype, department, subdepartment, class, subclass")
+
+RECONCILE_SALES_SQL = _sales_sides_sql(_SALES_KEYS_SQL) + f"""
+SELECT {_SALES_KEYS_SQL},
+  CAST(qty_fs AS DECIMAL(29,4)) AS qty_fs, CAST(sales_fs AS DECIMAL(38,6)) AS sales_fs,
+  CAST(cost_fs AS DECIMAL(38,6)) AS cost_fs, CAST(costtr_fs AS DECIMAL(38,6)) AS costtr_fs,
+  CAST(qty_scr AS DECIMAL(29,4)) AS qty_scr, CAST(sales_scr AS DECIMAL(29,4)) AS sales_scr,
+  CAST(cost_scr AS DECIMAL(29,4)) AS cost_scr, CAST(costtr_scr AS DECIMAL(29,4)) AS costtr_scr,
+  CAST(qty_fs - qty_scr AS DECIMAL(29,4)) AS qty_var, CAST(sales_fs - sales_scr AS DECIMAL(38,6)) AS sales_var,
+  CAST(cost_fs - cost_scr AS DECIMAL(38,6)) AS cost_var, CAST(costtr_fs - costtr_scr AS DECIMAL(38,6)) AS costtr_var
+FROM g"""
+
+RECONCILE_SALES_DETAIL_SQL = _sales_sides_sql("company, warehouseid, productkey, productid").replace(
+    "FROM u GROUP BY ALL)", "FROM u WHERE warehouseid = '4001' GROUP BY ALL)") + """
+SELECT company, warehouseid, productkey, productid,
+  CAST(qty_fs AS DECIMAL(29,4)) AS qty_fs, CAST(qty_scr AS DECIMAL(29,4)) AS qty_scr,
+  CAST(qty_fs - qty_scr AS DECIMAL(29,4)) AS qty_var,
+  CAST(sales_fs AS DECIMAL(38,6)) AS sales_fs, CAST(sales_scr AS DECIMAL(29,4)) AS sales_scr,
+  CAST(sales_fs - sales_scr AS DECIMAL(38,6)) AS sales_var,
+  CAST(cost_fs AS DECIMAL(38,6)) AS cost_fs, CAST(cost_scr AS DECIMAL(29,4)) AS cost_scr,
+  CAST(cost_fs - cost_scr AS DECIMAL(38,6)) AS cost_var
+FROM g WHERE abs(qty_fs - qty_scr) > 1 OR abs(sales_fs - sales_scr) > 1 OR abs(cost_fs - cost_scr) > 1"""
+
+RECONCILE_INVENTORY_DETAIL_SQL = "WITH " + inv.STOCK_AS_OF_CTE_SQL + """,
+u AS (
+  SELECT company, warehouseid, productid, 'inv' AS src, netqty AS qty, netcost_usd AS cost FROM stk
+  UNION ALL
+  SELECT upper(trim(dataareaid)), warehouse, itemid, 'scr', qtystkend, ancpstkend_usd
+  FROM factscrdwh WHERE finyear = '2026-27' AND upper(trim(month)) = 'SEP' AND producttype = 1),
+g AS (
+  SELECT company, warehouseid, productid,
+         sum(CASE WHEN src = 'inv' THEN qty ELSE 0 END) AS inv_qty, sum(CASE WHEN src = 'inv' THEN cost ELSE 0 END) AS inv_cost_usd,
+         sum(CASE WHEN src = 'scr' THEN qty ELSE 0 END) AS scr_qty, sum(CASE WHEN src = 'scr' THEN cost ELSE 0 END) AS scr_cost_usd
+  FROM u WHERE company = 'UAE' GROUP BY 1, 2, 3)
+SELECT company, warehouseid, productid, CAST(inv_qty AS DECIMAL(29,4)) AS inv_qty,
+       CAST(inv_cost_usd AS DECIMAL(38,6)) AS inv_cost_usd, CAST(scr_qty AS DECIMAL(29,4)) AS scr_qty,
+       CAST(scr_cost_usd AS DECIMAL(29,4)) AS scr_cost_usd, CAST(inv_qty - scr_qty AS DECIMAL(29,4)) AS qty_var,
+       CAST(inv_cost_usd - scr_cost_usd AS DECIMAL(38,6)) AS cost_var
+FROM g WHERE abs(inv_qty - scr_qty) > 0.99 OR abs(inv_cost_usd - scr_cost_usd) > 0.99"""
+
+INVENTORY_VS_CURATED_SQL = "WITH " + inv.STOCK_AS_OF_CTE_SQL + """
+SELECT 'factinventory' AS tablesource, company, warehouseid, productid, CAST(sum(netqty) AS DECIMAL(29,4)) AS netqty,
+       CAST(sum(netcost) AS DECIMAL(29,4)) AS netcost, CAST(sum(netcost_usd) AS DECIMAL(38,6)) AS netcost_usd
+FROM stk GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'scr', upper(trim(s.dataareaid)), s.warehouse, s.itemid, CAST(sum(s.qtystkend) AS DECIMAL(29,4)),
+       CAST(sum(s.ancpstkend) AS DECIMAL(29,4)), CAST(sum(s.ancpstkend * r.exchangeratenew) AS DECIMAL(38,6))
+FROM factscrdwh s LEFT JOIN dimexchangeratedwh r ON upper(trim(s.dataareaid)) = upper(trim(r.companyid))
+WHERE s.finyear = '2026-27' AND upper(trim(s.month)) = 'SEP'
+GROUP BY 1, 2, 3, 4"""

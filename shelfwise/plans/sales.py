@@ -299,3 +299,39 @@ p AS (SELECT upper(trim(l.companyid)) AS company, productkey,
 SELECT CAST(row_number() OVER (ORDER BY sales_usd DESC, company, productkey) AS INTEGER) AS rank, company,
        productkey, sales_usd
 FROM p QUALIFY rank <= 10"""
+
+LIST_PRICE_LOOKUP_SQL = """
+WITH l AS (SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+pr AS (SELECT itemid, max(price) AS listprice FROM inventtablemodule
+       WHERE moduletype = 2 AND upper(trim(dataareaid)) = 'QAT' GROUP BY 1)
+SELECT l.recid, p.productid, pr.listprice, l.ltbasesalesprice AS basesalesprice,
+       CAST(l.tax AS DOUBLE) / nullif(CAST(l.netsales AS DOUBLE), 0) AS taxrate
+FROM l JOIN dimproduct p ON l.productkey = p.productkey AND upper(trim(l.companyid)) = upper(trim(p.companyid))
+LEFT JOIN pr ON pr.itemid = p.productid
+WHERE upper(trim(l.companyid)) = 'QAT' AND p.vendorgroup IN ('I', 'N', 'C') AND upper(p.hir1) = 'MUSIC'
+  AND l.ltbasesalesprice IS NOT NULL AND l.qty <> 0"""
+
+_FORECAST_CTE = """
+WITH l AS (SELECT * FROM factsales WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+d AS (SELECT l.date + 364 AS date, st.warehouseid, upper(trim(st.companyid)) AS company,
+             sum(l.netsales * r.exchangeratenew) * CAST(1.05 AS DECIMAL(3,2)) AS fs,
+             sum((l.netsales - l.cost + l.ltclaimamount) * r.exchangeratenew) * CAST(1.05 AS DECIMAL(3,2)) AS fm
+      FROM l JOIN dimstore st ON l.locationkey = st.locationkey
+      LEFT JOIN dimexchangeratedwh r ON upper(trim(l.companyid)) = upper(trim(r.companyid))
+      GROUP BY 1, 2, 3)"""
+
+FORECAST_BY_COMPANY_SQL = _FORECAST_CTE.format(lo="2024-02-03", hi="2025-11-01") + """
+SELECT date, company, CAST(sum(fs) AS DECIMAL(38,6)) AS forecastsales_usd,
+       CAST(sum(fm) AS DECIMAL(38,6)) AS forecastmargin_usd
+FROM d GROUP BY 1, 2"""
+
+FORECAST_VS_ACTUAL_SQL = _FORECAST_CTE.format(lo="2025-08-02", hi="2025-11-01") + """,
+""" + salesfact.fact_cte_sql("2026-08-01", "2026-10-31").strip() + """,
+u AS (SELECT date, warehouseid, CAST(trunc(sum(fs)) AS DECIMAL(38,10)) AS usd, 'f' AS src FROM d GROUP BY 1, 2
+      UNION ALL SELECT date, warehouseid, CAST(sales_usd AS DECIMAL(38,10)), 'a' FROM fact WHERE level = 'L-1'),
+g AS (SELECT date, warehouseid, sum(CASE WHEN src = 'f' THEN usd ELSE 0 END) AS f,
+             sum(CASE WHEN src = 'a' THEN usd ELSE 0 END) AS a FROM u GROUP BY 1, 2)
+SELECT date, warehouseid, substr(warehouseid, 1, 1) AS company, CAST(f AS DECIMAL(38,6)) AS forecast_usd,
+       CAST(a AS DECIMAL(38,6)) AS actual_usd, CAST(f - a AS DECIMAL(38,6)) AS variance
+FROM g"""
