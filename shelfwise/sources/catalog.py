@@ -106,13 +106,16 @@ def one_per_recid(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["recid"])
 
 
+# Outcome of the size check of each bounded dimension, per session and table path.
+_WITHIN_BOUND: dict[tuple[str, str], bool] = {}
+
+
 class Tables:
     """Loader bound to a folder holding one ``<name>.parquet`` per table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._checked: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -134,13 +137,14 @@ class Tables:
     def dim(self, name: str) -> DataFrame:
         """A dimension, marked for broadcast when it is a bounded table within its size bound.
 
-        The bound is checked once per loader; a table over its bound is returned unmarked so
-        the optimizer plans a shuffled join instead.
+        The bound is checked once per session and table; a table over its bound is returned
+        unmarked so the optimizer plans a shuffled join instead.
         """
         df = self.raw(name)
         bound = BOUNDED_DIMENSIONS.get(name)
         if bound is None:
             return df
-        if name not in self._checked:
-            self._checked[name] = df.limit(bound + 1).count() <= bound
-        return F.broadcast(df) if self._checked[name] else df
+        key = (self.spark.sparkContext.applicationId, self.path(name))
+        if key not in _WITHIN_BOUND:
+            _WITHIN_BOUND[key] = df.limit(bound + 1).count() <= bound
+        return F.broadcast(df) if _WITHIN_BOUND[key] else df
