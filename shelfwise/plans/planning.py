@@ -14,6 +14,7 @@ from shelfwise.operators import enrich, timeline
 from shelfwise.plans import inventory as inv
 from shelfwise.plans import salesfact
 from shelfwise.session import job_dir
+from shelfwise.sources.store import VersionedTable
 from shelfwise.sources.catalog import Tables, company_of
 
 QTY = "decimal(29,4)"
@@ -102,8 +103,7 @@ def sop_base_extract(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF,
                      out: str | None = None, view: str = "sop_base_extract") -> DataFrame:
     """The planning extract, written as one table and published as a named view."""
     out = out or job_dir(spark, "sop_base_extract")
-    sop_base_of(Tables(spark, root), as_of).write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = VersionedTable(spark, out).commit(sop_base_of(Tables(spark, root), as_of))
     stored.createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -141,10 +141,9 @@ def ledger_of(t: Tables, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF) -> DataFra
 
 def sales_stock_ledger(spark: SparkSession, root: str, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF,
                        out: str | None = None) -> DataFrame:
-    """The stacked sales-and-stock ledger, written as a table and read back."""
+    """The stacked sales-and-stock ledger, written as a new version of its table and read back."""
     out = out or job_dir(spark, "sales_stock_ledger")
-    ledger_of(Tables(spark, root), since, as_of).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).commit(ledger_of(Tables(spark, root), since, as_of))
 
 
 def sales_stock_summary(spark: SparkSession, root: str, since="2024-02-01",

@@ -18,6 +18,7 @@ from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import enrich
 from shelfwise.plans import inventory as inv
 from shelfwise.session import job_dir
+from shelfwise.sources.store import VersionedTable
 from shelfwise.sources.catalog import Tables, company_of
 
 KEY = inv.KEY
@@ -169,17 +170,14 @@ def rtv_recommendation_report(spark: SparkSession, root: str, as_of=cfg.DEFAULT_
     """The daily return-to-vendor report.
 
     Writes the per-product recommendation table and the labelled stock rows under ``out``
-    (default: a fresh folder under the session's work folder), then summarises the stored
-    labels, so the report and its detail tables always agree.
+    (default: a fresh folder under the session's work folder) as new versions of those tables,
+    then summarises the stored labels, so the report and its detail tables always agree.
     """
     t = Tables(spark, root)
     out = out or job_dir(spark, "rtv_recommendation")
-    recs = recommendation_of(t, as_of)
-    recs.write.mode("overwrite").parquet(f"{out}/recommendation")
-    stored = spark.read.parquet(f"{out}/recommendation")
+    stored = VersionedTable(spark, f"{out}/recommendation").commit(recommendation_of(t, as_of))
     labelled = labelled_stock(t, stored, "recommendation", V2_LABELS, as_of)
-    labelled.write.mode("overwrite").parquet(f"{out}/stock_labels")
-    return exposure(spark.read.parquet(f"{out}/stock_labels"))
+    return exposure(VersionedTable(spark, f"{out}/stock_labels").commit(labelled))
 
 
 def rtv_eligibility_v1_report(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
