@@ -19,7 +19,7 @@ from shelfwise.operators import enrich
 from shelfwise.plans import inventory as inv
 from shelfwise.session import job_dir
 from shelfwise.sources.store import VersionedTable
-from shelfwise.sources.catalog import Tables, company_of
+from shelfwise.sources.catalog import Tables, company_of, one_per_recid
 
 KEY = inv.KEY
 KPI_COLUMNS = ["month", "company", "productkey", "ohqty", "stock_usd", "prov_usd", "l3m_qty",
@@ -186,6 +186,64 @@ def rtv_eligibility_v1_report(spark: SparkSession, root: str, as_of=cfg.DEFAULT_
     return exposure(labelled_stock(t, eligibility_of(t, as_of), "eligible", V1_LABELS, as_of))
 
 
+STORE_KEY = ["company", "warehouseid", "productkey"]
+STORE_KPI_COLUMNS = ["company", "warehouseid", "productkey", "ohqty", "l3m_qty", "ytd_qty",
+                     "l3m_receipts", "open_po_qty", "frd", "sell_through", "avg_weekly_sales", "woc"]
+
+
+def store_kpis_of(t: Tables, as_of=cfg.DEFAULT_AS_OF, days=cfg.TRAILING_DAYS) -> DataFrame:
+    """Per store and stocked product: the KPI components and weeks of cover of one store.
+
+    Every store counts here (no sellable-store rule), open orders exclude intercompany orders
+    instead, and the first receipt date is the store's own.  Each component is grouped by
+    (company, warehouseid, productkey), so the joins share that partitioning.
+    """
+    a = fiscal.as_date(as_of)
+    fs = fiscal.fiscal_year_start(a)
+    l3m_start = a - dt.timedelta(days=days)
+    store = t.dim("dimstore")
+    base = t.raw(inv.SNAPSHOT).groupBy(company_of("company").alias("company"), "warehouseid",
+                                       "productkey").agg(F.sum("total_stk_qty").alias("ohqty"))
+    sales = t.raw("factsales").filter(F.col("date").between(F.lit(min(fs, l3m_start)), F.lit(a)))
+    sales = enrich.attach_store(one_per_recid(sales), store, ["warehouseid"])
+    d, q = F.col("date"), F.col("qty")
+    sold = sales.groupBy(company_of("companyid").alias("company"), "warehouseid", "productkey").agg(
+        F.sum(F.when(d >= F.lit(l3m_start), q)).alias("l3m_qty"),
+        F.sum(F.when(d >= F.lit(fs), q)).alias("ytd_qty"))
+    receipts = t.raw("factpurchase").filter(F.col("purchasetype") == "Purchase Order")
+    receipts = enrich.attach_store(receipts, store, ["warehouseid"])
+    first = receipts.groupBy(company_of("companyid").alias("company"), "warehouseid", "productkey") \
+        .agg(F.min("date").alias("frd"))
+    recent = one_per_recid(receipts.filter(F.col("date").between(F.lit(l3m_start), F.lit(a))))
+    received = recent.groupBy(company_of("companyid").alias("company"), "warehouseid", "productkey") \
+        .agg(F.sum("qtypurchased").alias("l3m_receipts"))
+    orders = t.raw("factpurchaseorder").filter(
+        (F.col("purchstatus") == 1) & (F.col("ltreceivedstatus") != 2) & (F.col("purchasetype") == 3)
+        & (F.col("intercompanyorder") == 0))
+    open_po = orders.groupBy(company_of("companyid").alias("company"),
+                             F.col("inventlocationid").alias("warehouseid"), "productkey") \
+        .agg(F.sum("remainpurchphysical").alias("open_po_qty"))
+    df = base
+    for part in (sold, received, first, open_po):
+        df = df.join(part, STORE_KEY, "left")
+    df = df.withColumn("open_po_qty", F.coalesce("open_po_qty", F.lit(0)).cast("decimal(29,4)"))
+    frd = F.col("frd")
+    weeks = F.when(frd.isNotNull(),
+                   F.datediff(F.lit(a), F.when(frd >= F.lit(fs), frd).otherwise(F.lit(fs))) / 7.0)
+    w = F.when(frd < F.lit(fs), F.round(weeks, 0)).otherwise(weeks)
+    return df.withColumns({
+        "sell_through": money.safe_ratio("l3m_qty", F.col("ohqty") + F.col("l3m_qty")),
+        "avg_weekly_sales": money.safe_ratio("ytd_qty", weeks),
+        "woc": money.safe_ratio("ohqty", money.safe_ratio("ytd_qty", w)),
+    }).select(*STORE_KPI_COLUMNS)
+
+
+def store_inventory_kpis(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
+    """Weeks of cover and its components per store and stocked product, to find stock that can
+    move to another store before it is returned to the vendor."""
+    return store_kpis_of(Tables(spark, root), as_of)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def kpis_sql(excluded=cfg.NON_SELLABLE_STORE_TYPES) -> str:
@@ -270,3 +328,47 @@ RTV_RECOMMENDATION_REPORT_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + \
 RTV_ELIGIBILITY_V1_REPORT_SQL = "WITH " + kpis_sql(cfg.NON_SELLABLE_STORE_TYPES_V1) + f""",
 elig AS (SELECT *, CASE WHEN {ELIGIBLE_SQL.format(extra='')} THEN 'YES' ELSE 'NO' END AS eligible FROM kpi),
 """ + labels_sql("elig", "eligible", "WHEN d.eligible = 'YES' THEN '5-Recommended'").lstrip().lstrip(",") + _EXPOSURE
+
+
+STORE_INVENTORY_KPIS_SQL = """
+WITH s AS (SELECT * FROM factsales WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-10-31'
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+base AS (SELECT upper(trim(company)) AS company, warehouseid, productkey, sum(total_stk_qty) AS ohqty
+         FROM fact_inventory_with_provision_aging GROUP BY 1, 2, 3),
+sold AS (SELECT upper(trim(s.companyid)) AS company, st.warehouseid, s.productkey,
+                sum(CASE WHEN s.date >= DATE '2026-08-02' THEN s.qty END) AS l3m_qty, sum(s.qty) AS ytd_qty
+         FROM s LEFT JOIN dimstore st ON s.locationkey = st.locationkey GROUP BY 1, 2, 3),
+frd AS (SELECT upper(trim(p.companyid)) AS company, st.warehouseid, p.productkey, min(p.date) AS frd
+        FROM factpurchase p LEFT JOIN dimstore st ON p.locationkey = st.locationkey
+        WHERE p.purchasetype = 'Purchase Order' GROUP BY 1, 2, 3),
+rcp AS (SELECT upper(trim(p.companyid)) AS company, st.warehouseid, p.productkey, sum(p.qtypurchased) AS l3m_receipts
+        FROM (SELECT * FROM factpurchase WHERE purchasetype = 'Purchase Order'
+                AND date BETWEEN DATE '2026-08-02' AND DATE '2026-10-31'
+              QUALIFY row_number() OVER (PARTITION BY recid) = 1) p
+        LEFT JOIN dimstore st ON p.locationkey = st.locationkey GROUP BY 1, 2, 3),
+opo AS (SELECT upper(trim(companyid)) AS company, inventlocationid AS warehouseid, productkey,
+               sum(remainpurchphysical) AS open_po_qty
+        FROM factpurchaseorder
+        WHERE purchstatus = 1 AND ltreceivedstatus <> 2 AND purchasetype = 3 AND intercompanyorder = 0
+        GROUP BY 1, 2, 3),
+j AS (SELECT base.company, base.warehouseid, base.productkey, base.ohqty, sold.l3m_qty, sold.ytd_qty,
+             rcp.l3m_receipts, coalesce(opo.open_po_qty, 0) AS open_po_qty, frd.frd,
+             CASE WHEN frd.frd IS NOT NULL THEN date_diff('day', CASE WHEN frd.frd >= DATE '2026-02-01'
+                  THEN frd.frd ELSE DATE '2026-02-01' END, DATE '2026-10-31') / 7.0 END AS weeks
+      FROM base
+      LEFT JOIN sold ON base.company = sold.company AND base.warehouseid IS NOT DISTINCT FROM sold.warehouseid
+        AND base.productkey = sold.productkey
+      LEFT JOIN rcp ON base.company = rcp.company AND base.warehouseid IS NOT DISTINCT FROM rcp.warehouseid
+        AND base.productkey = rcp.productkey
+      LEFT JOIN frd ON base.company = frd.company AND base.warehouseid IS NOT DISTINCT FROM frd.warehouseid
+        AND base.productkey = frd.productkey
+      LEFT JOIN opo ON base.company = opo.company AND base.warehouseid IS NOT DISTINCT FROM opo.warehouseid
+        AND base.productkey = opo.productkey)
+SELECT company, warehouseid, productkey, CAST(ohqty AS DECIMAL(29,4)) AS ohqty, CAST(l3m_qty AS DECIMAL(29,4)) AS l3m_qty,
+       CAST(ytd_qty AS DECIMAL(29,4)) AS ytd_qty, CAST(l3m_receipts AS DECIMAL(29,4)) AS l3m_receipts,
+       CAST(open_po_qty AS DECIMAL(29,4)) AS open_po_qty, frd,
+       CAST(l3m_qty AS DOUBLE) / nullif(CAST(ohqty + l3m_qty AS DOUBLE), 0) AS sell_through,
+       CAST(ytd_qty AS DOUBLE) / nullif(weeks, 0) AS avg_weekly_sales,
+       CAST(ohqty AS DOUBLE) / nullif(CAST(ytd_qty AS DOUBLE) / nullif(
+           CASE WHEN frd < DATE '2026-02-01' THEN round(weeks, 0) ELSE weeks END, 0), 0) AS woc
+FROM j"""
