@@ -203,3 +203,46 @@ LEFT JOIN frd ON frd.company = upper(trim(p.companyid)) AND frd.productkey = p.p
 LEFT JOIN m ON m.company = upper(trim(p.companyid)) AND m.productkey = p.productkey
 LEFT JOIN dimexchangeratedwh r ON upper(trim(r.companyid)) = upper(trim(p.companyid))
 WHERE p.pgdescription <> 'DELISTED'"""
+
+_LEDGER_CTE_SQL = salesfact.fact_cte_sql("2024-02-01", cfg.DEFAULT_AS_OF) + """,
+led AS (
+  SELECT 'sales' AS source, date, company, warehouseid, storetype, productkey, level,
+         CAST(sum(qty) AS DECIMAL(29,4)) AS qtysold, CAST(sum(netsales) AS DECIMAL(29,4)) AS sales,
+         CAST(sum(cost) AS DECIMAL(29,4)) AS cost, CAST(sum(ltclaimamount) AS DECIMAL(29,4)) AS claimamount,
+         CAST(sum(margin) AS DECIMAL(29,4)) AS margin, CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd,
+         CAST(sum(cost_usd) AS DECIMAL(38,6)) AS cost_usd, CAST(sum(claim_usd) AS DECIMAL(38,6)) AS claim_usd,
+         CAST(sum(margin_usd) AS DECIMAL(38,6)) AS margin_usd,
+         CAST(0 AS DECIMAL(29,4)) AS qtyoh, CAST(0 AS DECIMAL(29,4)) AS stock, CAST(0 AS DECIMAL(29,4)) AS stock_usd,
+         CAST(0 AS DECIMAL(29,4)) AS prov, CAST(0 AS DECIMAL(29,4)) AS prov_usd
+  FROM fact GROUP BY 1, 2, 3, 4, 5, 6, 7
+  UNION ALL
+  SELECT 'stock', DATE '2026-10-31', upper(trim(company)), warehouseid, storetype, productkey,
+         CASE WHEN storetype = 'InterCompany' THEN 'L-3'
+              WHEN (CASE upper(itemgroupname) WHEN 'N' THEN 'NORMAL PURCHASE' WHEN 'I' THEN 'PURCHASE FOREIGN'
+                      WHEN 'C' THEN 'CONSIGNMENT' WHEN 'D' THEN 'CONCESSION' WHEN 'H' THEN 'DROP-SHIPPING'
+                      WHEN 'S' THEN 'SERVICE' WHEN 'SERVICE' THEN 'SERVICE' ELSE upper(itemgroupname) END)
+                   IN ('NORMAL PURCHASE', 'PURCHASE FOREIGN', 'CONSIGNMENT', 'DROP-SHIPPING') THEN 'L-1'
+              ELSE 'L-2' END,
+         0, 0, 0, 0, 0, 0, 0, 0, 0,
+         CAST(sum(total_stk_qty) AS DECIMAL(29,4)), CAST(sum(total_stk) AS DECIMAL(29,4)),
+         CAST(sum(total_stk_usd) AS DECIMAL(29,4)), CAST(sum(total_prov) AS DECIMAL(29,4)),
+         CAST(sum(total_prov_usd) AS DECIMAL(29,4))
+  FROM fact_inventory_with_provision_aging GROUP BY 1, 2, 3, 4, 5, 6, 7)"""
+
+SALES_STOCK_LEDGER_SQL = "WITH " + _LEDGER_CTE_SQL + " SELECT * FROM led"
+
+SALES_STOCK_SUMMARY_SQL = "WITH " + _LEDGER_CTE_SQL + """
+SELECT CAST(year(led.date) AS INTEGER) AS year, led.company, led.level, p.vendorgroup,
+       CAST(sum(qtysold) AS DECIMAL(29,4)) AS qtysold, CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd,
+       CAST(sum(margin_usd) AS DECIMAL(38,6)) AS margin_usd, CAST(sum(stock_usd) AS DECIMAL(29,4)) AS stock_usd,
+       CAST(sum(prov_usd) AS DECIMAL(29,4)) AS prov_usd
+FROM led LEFT JOIN dimproduct p ON led.productkey = p.productkey AND led.company = upper(trim(p.companyid))
+GROUP BY 1, 2, 3, 4"""
+
+SOP_BASE_EXTRACT_SQL = f"""
+SELECT i.*, {", ".join(f"s.qtyoh_{k}m_ago" for k in range(6, -1, -1))},
+       {", ".join(f"q.qtysold_{k}m_ago" for k in range(24, -1, -1))}
+FROM ({SOP_ITEM_MASTER_SQL}) i
+LEFT JOIN ({SOP_STOCK_HISTORY_SQL}) s ON i.company = s.company AND i.productkey = CAST(s.productkey AS BIGINT)
+LEFT JOIN ({SOP_SALES_HISTORY_SQL}) q ON i.company = q.company AND i.productkey = q.productkey
+WHERE i.company NOT IN ('JOR', 'EGP', 'KWT')"""
