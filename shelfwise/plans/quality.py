@@ -304,13 +304,18 @@ def missing_price_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("alllines"))
 
 
-def exception_rule(rule: str) -> F.Column:
-    """The row test of a data-quality finding."""
+def exception_rule(rule: str, store_key: int | None = None) -> F.Column:
+    """The row test of a data-quality finding.
+
+    ``store_period`` returns every line of one store (``store_key``, a location key) in the
+    period, the spot check behind a store-level finding.
+    """
     base, sell = F.col("ltbasesalesprice"), F.col("ltsellingprice")
     rules = {
         "missing_price": lambda: base.isNull() | (base == 0),
         "null_cost": lambda: F.col("cost").isNull(),
         "price_mismatch": lambda: sell.isNotNull() & base.isNotNull() & (sell != base),
+        "store_period": lambda: F.col("locationkey") == F.lit(store_key),
     }
     if rule not in rules:
         raise ValueError(f"unknown rule {rule!r}; known: {sorted(rules)}")
@@ -318,11 +323,14 @@ def exception_rule(rule: str) -> F.Column:
 
 
 def exception_rows(spark: SparkSession, root: str, rule="missing_price", company="UAE",
-                   from_date="2026-02-01", to_date="2026-07-31") -> DataFrame:
+                   from_date="2026-02-01", to_date="2026-07-31",
+                   store_key: int | None = None) -> DataFrame:
     """The raw sales lines behind a data-quality finding; filters apply to every rule."""
+    if rule == "store_period" and store_key is None:
+        raise ValueError("the store_period rule needs a store_key")
     raw = Tables(spark, root).raw("factsales").filter(
         F.col("date").between(F.lit(fiscal.as_date(from_date)), F.lit(fiscal.as_date(to_date)))
-        & (company_of("companyid") == company) & exception_rule(rule))
+        & (company_of("companyid") == company) & exception_rule(rule, store_key))
     return one_per_recid(raw).select("recid", "date", "locationkey", "productkey", "qty",
                                      "netsales", "ltsellingprice", "ltbasesalesprice")
 

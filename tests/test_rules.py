@@ -220,3 +220,17 @@ def test_reconcile_self_is_zero_and_null_keys_group(spark):
     assert len(out) == 2 and all(r.m_var == 0 for r in out)
     one_sided = stack_and_compare({"x": df, "y": df.filter("k = 'a'")}, ["k"], ["m"], ("x", "y"))
     assert {r.k: r.m_y for r in one_sided.collect()} == {"a": Decimal(1), None: Decimal(0)}
+
+
+def test_exception_rules_share_the_company_and_period_filters(spark, sf001):
+    from shelfwise.plans import quality
+
+    rows = {rule: quality.exception_rows(spark, sf001, rule=rule).collect()
+            for rule in ("missing_price", "null_cost", "price_mismatch")}
+    assert all(r.date >= D(2026, 2, 1) and r.date <= D(2026, 7, 31) for v in rows.values() for r in v)
+    assert all(r.ltbasesalesprice is None or r.ltbasesalesprice == 0 for r in rows["missing_price"])
+    assert all(r.ltsellingprice != r.ltbasesalesprice for r in rows["price_mismatch"])
+    store = quality.exception_rows(spark, sf001, rule="missing_price").first().locationkey
+    spot = quality.exception_rows(spark, sf001, rule="store_period", store_key=store).collect()
+    assert spot and all(r.locationkey == store for r in spot)
+    assert len({r.recid for r in spot}) == len(spot)
