@@ -71,8 +71,7 @@ def quantity_in_window(facts: DataFrame, store: DataFrame, start: dt.date, end:
     reloaded copies are dropped after the filter, and the store test is a broadcast semi join.
     """
     rows = facts.filter(F.col("date").between(F.lit(start), F.lit(end)))
-    rows = one_per_recid(rows)
-    rows = enrich.in_sellable_stores(rows, store, excluded, key=store_key)
+    rows = one_per_recid(enrich.in_sellable_stores(rows, store, excluded, key=store_key))
     return rows.groupBy(company_of("companyid").alias("company"), "productkey") \
         .agg(F.sum(value).alias(name))
 
@@ -103,7 +102,7 @@ def sales_windows_of(sales: DataFrame, store: DataFrame, as_of, days=cfg.TRAILIN
     l3m_start = a - dt.timedelta(days=days)
     fs = fiscal.fiscal_year_start(a)
     rows = sales.filter(F.col("date").between(F.lit(min(l3m_start, fs)), F.lit(a)))
-    rows = enrich.in_sellable_stores(one_per_recid(rows), store, excluded)
+    rows = one_per_recid(enrich.in_sellable_stores(rows, store, excluded))
     d, q = F.col("date"), F.col("qty")
     return rows.groupBy(company_of("companyid").alias("company"), "productkey").agg(
         F.sum(F.when(d >= F.lit(l3m_start), q)).alias("l3m_qty"),
@@ -190,9 +189,10 @@ def stock_as_of_of(t: Tables, cutoff="2026-09-30") -> DataFrame:
     Only goods (product type 0) not valued FIFO count; three companies are left out.
     """
     end = fiscal.as_date(cutoff) + dt.timedelta(days=1)
-    moves = t.raw("factinventory").filter(F.col("date") < F.lit(dt.datetime(end.year, end.month, end.day)))
-    moves = one_per_recid(moves).withColumn("company", company_of("companyid")) \
-        .filter(codes.not_in("company", cfg.NON_PLANNING_COMPANIES))
+    moves = t.raw("factinventory").filter(
+        (F.col("date") < F.lit(dt.datetime(end.year, end.month, end.day)))
+        & codes.not_in(company_of("companyid"), cfg.NON_PLANNING_COMPANIES))
+    moves = one_per_recid(moves).withColumn("company", company_of("companyid"))
     product = t.raw("dimproduct").filter((F.col("producttype") == "0")
                                          & (F.col("itemmodelgroup") != "FIFO"))
     right = product.select(F.col("productkey").alias("_p_key"),
@@ -302,16 +302,19 @@ def repurchases_of(purchases: DataFrame, rates: DataFrame, as_of,
     """
     a = fiscal.as_date(as_of)
     start = fiscal.fiscal_year_start(a)
-    rows = purchases.filter(F.col("date").between(F.lit(start), F.lit(a)))
-    rows = one_per_recid(rows).withColumn("company", company_of("companyid"))
-    rows = enrich.attach_rate(rows, rates).withColumn("cost_usd", money.usd("costpurchased"))
-    returns = rows.filter(F.col("purchasetype") == "Return Order").groupBy(
+    in_window = purchases.filter(F.col("date").between(F.lit(start), F.lit(a)))
+
+    def lines_of(kind: str) -> DataFrame:
+        rows = one_per_recid(in_window.filter(F.col("purchasetype") == kind))
+        rows = rows.withColumn("company", company_of("companyid"))
+        return enrich.attach_rate(rows, rates).withColumn("cost_usd", money.usd("costpurchased"))
+
+    returns = lines_of("Return Order").groupBy(
         "date", "company", "productkey", F.col("ltitemgroupid_it").alias("itemgroupid"),
         F.col("apntprimaryvendorid_it").alias("vendorid")).agg(
         F.sum("qtypurchased").alias("qtyreturns"), F.sum("cost_usd").alias("costreturns_usd"))
     returns = returns.filter(F.col("itemgroupid").isin(*groups))
-    receipts = rows.filter(F.col("purchasetype") == "Purchase Order").groupBy(
-        "date", "company", "productkey").agg(
+    receipts = lines_of("Purchase Order").groupBy("date", "company", "productkey").agg(
         F.sum("qtypurchased").alias("_rq"), F.sum("cost_usd").alias("_rc"),
         F.count(F.lit(1)).alias("_rn"))
     timeline_rows = returns.withColumns({"_rq": F.lit(None), "_rc": F.lit(None), "_rn": F.lit(0)}) \

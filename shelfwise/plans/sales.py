@@ -29,8 +29,9 @@ def promo_summary(spark: SparkSession, root: str, from_date="2026-09-01", to_dat
     promotion id, or when it carries an offer id at all.
     """
     t = Tables(spark, root)
-    lines = salesfact.enriched_sales(t, from_date, to_date, with_lfl=False) \
-        .filter((F.col("company") == company) & (F.col("level") == "L-1"))
+    lines = salesfact.enriched_sales(t, from_date, to_date, with_lfl=False,
+                                     where=company_of("companyid") == company) \
+        .filter(F.col("level") == "L-1")
     disc = money.unit_base_price_ex_vat_double() - money.safe_ratio("netsales", "qty")
     lines = lines.withColumn("disc", disc)
     promo = codes.is_true(((F.col("disc") > threshold) & F.col("ltpromotionid").isNotNull())
@@ -45,8 +46,8 @@ def list_price_lookup(spark: SparkSession, root: str, company="QAT", department=
     """Master selling price and implied tax rate beside each priced sale of one company and
     department.  The highest price wins when an item has several selling-price rows."""
     t = Tables(spark, root)
-    lines = salesfact.raw_lines(t).filter(
-        (F.col("company") == company) & F.col("ltbasesalesprice").isNotNull() & (F.col("qty") != 0))
+    lines = salesfact.raw_lines(t, where=(company_of("companyid") == company)
+                                & F.col("ltbasesalesprice").isNotNull() & (F.col("qty") != 0))
     product = t.raw("dimproduct").filter(F.col("vendorgroup").isin("I", "N", "C")
                                          & (F.upper("hir1") == department))
     right = product.select(F.col("productkey").alias("_p_key"),
@@ -73,7 +74,7 @@ def cost_recovery(spark: SparkSession, root: str, from_date="2026-02-01", to_dat
     t = Tables(spark, root)
     lines = salesfact.raw_lines(t, from_date, to_date)
     if only_null_cost:
-        lines = lines.filter(F.col("cost").isNull())
+        lines = salesfact.raw_lines(t, from_date, to_date, where=F.col("cost").isNull())
     lines = enrich.attach_store(lines, t.dim("dimstore"), ["warehouseid", "storetype"])
     lines = enrich.attach_product(lines, t.raw("dimproduct"), ["hir1", "vendorgroup", "producttype",
                                                                "itemmodelgroup"])
@@ -120,13 +121,11 @@ def division_daily_sales(spark: SparkSession, root: str, finyears=("2025-26", "2
             start = fiscal.add_months(dt.date(fiscal.year_of_label(fy), cfg.FISCAL_START_MONTH, 1),
                                       fiscal.month_number_of_name(m) - 1)
             ranges.append((start, fiscal.add_months(start, 1) - dt.timedelta(days=1)))
-    raw = t.raw("factsales")
     in_range = None
     for lo, hi in ranges:
         test = F.col("date").between(F.lit(lo), F.lit(hi))
         in_range = test if in_range is None else in_range | test
-    lines = salesfact.one_per_recid(raw.filter(in_range)).withColumn("company",
-                                                                     company_of("companyid"))
+    lines = salesfact.raw_lines(t, where=in_range)
     lines = salesfact.enrich_lines(lines, t.raw("dimproduct"), t.dim("dimstore"),
                                    t.dim("dimexchangeratedwh"), t.dim("dimlfltotaldiv"), as_of)
     return lines.groupBy("finyear", "month", F.dayofmonth("date").alias("day"), "company",

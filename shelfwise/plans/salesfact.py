@@ -32,9 +32,16 @@ PRODUCT_ATTRIBUTES = {
 STORE_ATTRIBUTES = {"warehouseid": "warehouseid", "storetype": "storetype"}
 
 
-def raw_lines(t: Tables, from_date=None, to_date=None) -> DataFrame:
-    """Raw sales lines in a date range (inclusive), one per recid, with the company code."""
+def raw_lines(t: Tables, from_date=None, to_date=None, where=None) -> DataFrame:
+    """Raw sales lines in a date range (inclusive), one per recid, with the company code.
+
+    ``where`` is an optional row filter on the raw columns.  Reloaded copies are identical, so
+    every row filter is applied before the copies are removed: the shuffle on recid then moves
+    only the rows that are kept.
+    """
     raw = t.raw("factsales")
+    if where is not None:
+        raw = raw.filter(where)
     if from_date is not None:
         raw = raw.filter(F.col("date") >= F.lit(fiscal.as_date(from_date)))
     if to_date is not None:
@@ -73,9 +80,9 @@ def enrich_lines(lines: DataFrame, product: DataFrame, store: DataFrame, rates:
 
 
 def enriched_sales(t: Tables, from_date=None, to_date=None, as_of=DEFAULT_AS_OF,
-                   with_lfl: bool = True) -> DataFrame:
+                   with_lfl: bool = True, where=None) -> DataFrame:
     """Enriched sales lines of a date range (the rows of the transaction fact, plus extras)."""
-    lines = raw_lines(t, from_date, to_date)
+    lines = raw_lines(t, from_date, to_date, where)
     events = t.dim("dimlfltotaldiv") if with_lfl else None
     return enrich_lines(lines, t.raw("dimproduct"), t.dim("dimstore"), t.dim("dimexchangeratedwh"),
                         events, as_of)
