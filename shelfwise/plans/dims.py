@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import config as cfg
@@ -45,13 +45,17 @@ def item_group_decode(spark: SparkSession, root: str) -> DataFrame:
 def newest_products(product: DataFrame) -> DataFrame:
     """The newest row per company and item number (latest creation, then larger key).
 
-    A window partitioned by (company, item): each partition holds only the versions of one
-    item, which stay few however large the product table grows.
+    A grouped maximum of (creationdate, productkey, row) rather than a ranking window: the
+    maximum is combined map-side, so an item with very many versions never gathers them all
+    in one task.  Creation dates are never NULL, so the ordering is total.
     """
-    w = Window.partitionBy("company", "productid").orderBy(F.col("creationdate").desc(),
-                                                           F.col("productkey").desc())
-    return (product.withColumn("company", company_of("companyid"))
-            .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn"))
+    cols = [c for c in product.columns]
+    keyed = product.withColumn("company", company_of("companyid"))
+    best = keyed.groupBy("company", "productid").agg(
+        F.max(F.struct("creationdate", "productkey", *[F.col(c).alias(f"_v_{c}") for c in cols]))
+        .alias("_best"))
+    return best.select("company", *[F.col(f"_best._v_{c}").alias(c) for c in cols if c != "productid"],
+                       "productid")
 
 
 def latest_product(spark: SparkSession, root: str) -> DataFrame:
