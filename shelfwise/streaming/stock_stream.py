@@ -2,7 +2,9 @@
 
 Repeated loads of a movement carry the same recid and load time, so they are removed with
 ``dropDuplicatesWithinWatermark``: its state holds recids only for the watermark delay, not for
-the whole history.  Positions are a streaming aggregation keyed by store and product, whose
+the whole history.  The removal runs in two passes, first per recid and input partition and
+then per recid, so even a recid loaded a great many times is spread over all tasks before the
+pass that meets every copy.  Positions are a streaming aggregation keyed by store and product, whose
 state grows with the number of positions rather than with the number of movements.  Each batch
 writes the changed positions (their complete current values) into the positions table by
 replacing those keys, so a replayed batch rewrites the same values.
@@ -29,8 +31,11 @@ def read_movement_stream(spark: SparkSession, folder: str, files_per_trigger: in
 def positions(movements: DataFrame, late_delay: str = "90 days") -> DataFrame:
     """Streaming positions: net quantity, net cost and latest movement per store and product."""
     loaded = movements.withColumn("_loaded", F.to_utc_timestamp(
-        F.col("modifieddatetime").cast("timestamp"), "UTC"))
-    distinct = loaded.withWatermark("_loaded", late_delay).dropDuplicatesWithinWatermark(["recid"])
+        F.col("modifieddatetime").cast("timestamp"), "UTC")).withColumn("_part", F.spark_partition_id())
+    # Copies of one recid are first collapsed per input partition, which spreads a recid loaded
+    # very many times over all tasks; the second pass then sees at most one copy per partition.
+    spread = loaded.withWatermark("_loaded", late_delay).dropDuplicatesWithinWatermark(["recid", "_part"])
+    distinct = spread.dropDuplicatesWithinWatermark(["recid"])
     return distinct.groupBy(*POSITION_KEY).agg(
         F.sum("netqty").cast("decimal(29,4)").alias("netqty"),
         F.sum("netcost").cast("decimal(29,4)").alias("netcost"),
