@@ -367,6 +367,32 @@ def seasonal_purchases(spark: SparkSession, root: str, subclass="SMARTPHONES",
         F.sum(money.usd("costpurchased")).cast("decimal(38,6)").alias("cost_usd"))
 
 
+def vendor_return_rate(spark: SparkSession, root: str, from_date="2025-02-01",
+                       to_date=cfg.DEFAULT_AS_OF) -> DataFrame:
+    """Vendor returns against receipts per company, vendor and fiscal month.
+
+    Quantities and USD cost of purchase-order receipts and of return orders (returns stay
+    negative), and the return rate = returned units / received units (NULL without receipts).
+    Lines count once per recid.
+    """
+    t = Tables(spark, root)
+    rows = t.raw("factpurchase").filter(
+        F.col("date").between(F.lit(fiscal.as_date(from_date)), F.lit(fiscal.as_date(to_date)))
+        & F.col("purchasetype").isin("Purchase Order", "Return Order"))
+    rows = one_per_recid(rows).withColumn("company", company_of("companyid"))
+    rows = enrich.attach_rate(rows, t.dim("dimexchangeratedwh"))
+    is_receipt = F.col("purchasetype") == "Purchase Order"
+    usd_cost = money.usd("costpurchased")
+    out = rows.groupBy("company", F.col("apntprimaryvendorid_it").alias("vendorid"),
+                       fiscal.finyear("date").alias("finyear"),
+                       fiscal.fiscal_month_no("date").alias("fiscalmonthno")).agg(
+        F.sum(F.when(is_receipt, F.col("qtypurchased")).otherwise(F.lit(0))).alias("qtyreceived"),
+        F.sum(F.when(is_receipt, usd_cost)).cast("decimal(38,6)").alias("costreceived_usd"),
+        F.sum(F.when(~is_receipt, F.col("qtypurchased")).otherwise(F.lit(0))).alias("qtyreturned"),
+        F.sum(F.when(~is_receipt, usd_cost)).cast("decimal(38,6)").alias("costreturned_usd"))
+    return out.withColumn("returnrate", money.safe_ratio(-F.col("qtyreturned"), "qtyreceived"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _quoted(values) -> str:
@@ -534,3 +560,20 @@ LEFT JOIN dimexchangeratedwh r ON upper(trim(f.companyid)) = upper(trim(r.compan
 WHERE f.purchasetype = 'Purchase Order' AND month(f.date) IN (9, 10, 11, 12) AND f.date >= DATE '2024-02-01'
   AND p.hir4 = 'SMARTPHONES'
 GROUP BY 1, 2, 3, 4, 5"""
+
+VENDOR_RETURN_RATE_SQL = """
+WITH p AS (SELECT * FROM factpurchase WHERE date BETWEEN DATE '2025-02-01' AND DATE '2026-10-31'
+             AND purchasetype IN ('Purchase Order', 'Return Order')
+           QUALIFY row_number() OVER (PARTITION BY recid) = 1),
+r AS (SELECT p.*, upper(trim(p.companyid)) AS company, p.costpurchased * x.exchangeratenew AS cost_usd,
+             CASE WHEN month(date) >= 2 THEN year(date) ELSE year(date) - 1 END AS fy
+      FROM p LEFT JOIN dimexchangeratedwh x ON upper(trim(p.companyid)) = upper(trim(x.companyid))),
+g AS (SELECT company, apntprimaryvendorid_it AS vendorid,
+             CAST(fy AS VARCHAR) || '-' || lpad(CAST((fy + 1) % 100 AS VARCHAR), 2, '0') AS finyear,
+             CAST((month(date) + 10) % 12 + 1 AS INTEGER) AS fiscalmonthno,
+             CAST(sum(CASE WHEN purchasetype = 'Purchase Order' THEN qtypurchased ELSE 0 END) AS DECIMAL(29,4)) AS qtyreceived,
+             CAST(sum(CASE WHEN purchasetype = 'Purchase Order' THEN cost_usd END) AS DECIMAL(38,6)) AS costreceived_usd,
+             CAST(sum(CASE WHEN purchasetype = 'Return Order' THEN qtypurchased ELSE 0 END) AS DECIMAL(29,4)) AS qtyreturned,
+             CAST(sum(CASE WHEN purchasetype = 'Return Order' THEN cost_usd END) AS DECIMAL(38,6)) AS costreturned_usd
+      FROM r GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(-qtyreturned AS DOUBLE) / nullif(CAST(qtyreceived AS DOUBLE), 0) AS returnrate FROM g"""
