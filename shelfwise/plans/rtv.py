@@ -294,7 +294,7 @@ SELECT month, company, productkey,
 FROM kpi"""
 
 
-def labels_sql(decisions: str, decision_col: str, cases: str) -> str:
+def labels_sql(decisions: str, cases: str) -> str:
     return f"""
 lab AS (
   SELECT upper(trim(s.company)) AS company, s.warehouseid, s.productkey, s.stockbracket,
@@ -316,18 +316,18 @@ _V2_CASES = """WHEN d.recommendation = 'Yes - no action' THEN '5.1-Recommended,
          WHEN d.recommendation = 'Yes - for Promo' THEN '5.2-Recommended, Promotion'
          WHEN d.recommendation = 'Yes - for Rtv' THEN '5.3-Recommended, RTV'"""
 
-RTV_STOCK_LABELS_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + labels_sql("rec", "recommendation", _V2_CASES) + \
+RTV_STOCK_LABELS_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + labels_sql("rec", _V2_CASES) + \
     " SELECT * FROM lab"
 
 _EXPOSURE = """ SELECT company, label, CAST(sum(total_stk_usd) AS DECIMAL(29,4)) AS total_stk,
   CAST(sum(total_prov_usd) AS DECIMAL(29,4)) AS total_prov FROM lab GROUP BY 1, 2"""
 
 RTV_RECOMMENDATION_REPORT_SQL = "WITH " + RECOMMENDATION_CTE_SQL + "," + \
-    labels_sql("rec", "recommendation", _V2_CASES) + _EXPOSURE
+    labels_sql("rec", _V2_CASES) + _EXPOSURE
 
 RTV_ELIGIBILITY_V1_REPORT_SQL = "WITH " + kpis_sql(cfg.NON_SELLABLE_STORE_TYPES_V1) + f""",
 elig AS (SELECT *, CASE WHEN {ELIGIBLE_SQL.format(extra='')} THEN 'YES' ELSE 'NO' END AS eligible FROM kpi),
-""" + labels_sql("elig", "eligible", "WHEN d.eligible = 'YES' THEN '5-Recommended'").lstrip().lstrip(",") + _EXPOSURE
+""" + labels_sql("elig", "WHEN d.eligible = 'YES' THEN '5-Recommended'").lstrip().lstrip(",") + _EXPOSURE
 
 
 STORE_INVENTORY_KPIS_SQL = """

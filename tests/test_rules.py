@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import lfl
 from shelfwise.operators.reconcile import stack_and_compare
