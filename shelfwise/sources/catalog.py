@@ -111,14 +111,20 @@ _WITHIN_BOUND: dict[tuple[str, str], bool] = {}
 
 
 class Tables:
-    """Loader bound to a folder holding one ``<name>.parquet`` per table."""
+    """Loader bound to a folder holding one ``<name>.parquet`` per table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``locations`` places single tables elsewhere, for tables kept in another layer (for example
+    the stock report in a curated layer while the facts sit in the warehouse layer); each value
+    is the full path of that table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, locations: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.locations = dict(locations or {})
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return self.locations.get(name, f"{self.root}/{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as stored, read with its declared schema."""

@@ -232,3 +232,11 @@ def test_exception_rules_share_the_company_and_period_filters(spark, sf001):
     spot = quality.exception_rows(spark, sf001, rule="store_period", store_key=store).collect()
     assert spot and all(r.locationkey == store for r in spot)
     assert len({r.recid for r in spot}) == len(spot)
+
+
+def test_tables_can_live_in_other_layers(spark, sf001, sf0001):
+    from shelfwise.sources.catalog import Tables
+
+    mixed = Tables(spark, sf001, locations={"factscrdwh": f"{sf0001}/factscrdwh.parquet"})
+    assert mixed.raw("factscrdwh").count() == Tables(spark, sf0001).raw("factscrdwh").count()
+    assert mixed.raw("factsales").count() == Tables(spark, sf001).raw("factsales").count()
