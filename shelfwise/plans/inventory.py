@@ -393,6 +393,27 @@ def vendor_return_rate(spark: SparkSession, root: str, from_date="2025-02-01",
     return out.withColumn("returnrate", money.safe_ratio(-F.col("qtyreturned"), "qtyreceived"))
 
 
+def aging_report_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Undeleted aging report lines with their header's execution dates.
+
+    Only incremental lines take header dates: the incremental test is a term of the join
+    condition, so other lines stay, with NULL dates, instead of being filtered out.
+    """
+    live = lines.filter(F.col("isdeleted") == 0)
+    head = headers.select(F.col("reportname").alias("_h_name"), F.col("recid").alias("_h_recid"),
+                          "reportexecution", "lastexecutiondate")
+    cond = ((live.reportname == head._h_name) & (live.headerrefrecid == head._h_recid)
+            & (live.isincremental == 1))
+    return live.join(head, cond, "left").drop("_h_name", "_h_recid")
+
+
+def aging_report_totals(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Aging report quantity and value totals per company and item group."""
+    detail = aging_report_lines(lines, headers)
+    return detail.groupBy(company_of("dataareaid").alias("company"), "itemgroupid").agg(
+        F.sum("qtytotal").alias("qtytotal"), F.sum("valuetotal").alias("valuetotal"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _quoted(values) -> str:

@@ -379,6 +379,20 @@ def transaction_count_approx(spark: SparkSession, root: str, rsd: float = 0.01)
         F.approx_count_distinct("transactionid", rsd).cast("double").alias("baskets_est"))
 
 
+def valid_report_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Opening and closing cost of raw stock report lines whose report header is dated.
+
+    ``lines`` are raw report lines (refrecid, dataareaid, warehouse, itemgroup, ancpstkstart,
+    ancpstkend) and ``headers`` the report headers (recid, fromdate).  A line counts only when
+    its header exists with a from-date (a semi join, so several headers never multiply a line).
+    """
+    dated = headers.filter(F.col("fromdate").isNotNull()).select(F.col("recid").alias("_h_recid"))
+    kept = lines.join(dated, lines.refrecid == dated._h_recid, "left_semi")
+    return kept.groupBy("itemgroup", company_of("dataareaid").alias("company"), "refrecid",
+                        "warehouse").agg(F.sum("ancpstkstart").alias("ancpstkstart"),
+                                         F.sum("ancpstkend").alias("ancpstkend"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SALES_LINES = "(SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1)"

@@ -231,6 +231,32 @@ def forecast_vs_actual(spark: SparkSession, root: str, from_date="2026-08-01",
                       (F.col("usd_forecast") - F.col("usd_actual")).cast(USD_SUM).alias("variance"))
 
 
+OPEN_ENDED_DATES = (dt.date(2154, 12, 31), dt.date(1900, 1, 1))
+# Price groups whose trade agreements set base sales prices, and the account code for a group.
+AGREEMENT_PRICE_GROUPS = ("400", "300", "600", "700", "7000")
+AGREEMENT_ACCOUNT_CODE = "1"
+
+
+def trade_agreement_prices(sales: DataFrame, product: DataFrame, agreements: DataFrame,
+                           company: str, groups=AGREEMENT_PRICE_GROUPS) -> DataFrame:
+    """Open-ended trade agreement prices of the given price groups beside one company's sales.
+
+    ``agreements`` are price agreement rows (dataareaid, itemrelation, accountcode,
+    accountrelation, todate, amount).  Only open-ended rows (no end date, written as a far or an
+    empty date) for group account code 1 count; when an item has several, the highest price
+    wins, so a line never gets more than one price.  Lines of items without an agreement keep a
+    NULL price.
+    """
+    prices = agreements.filter(
+        F.col("todate").isin(*OPEN_ENDED_DATES) & (F.col("accountcode") == AGREEMENT_ACCOUNT_CODE)
+        & F.col("accountrelation").isin(*groups) & (company_of("dataareaid") == company))
+    prices = prices.groupBy(F.col("itemrelation").alias("_a_item")).agg(
+        F.max("amount").alias("agreementprice"))
+    lines = sales.withColumn("company", company_of("companyid")).filter(F.col("company") == company)
+    lines = enrich.attach_product(lines, product, ["productid"])
+    return lines.join(prices, lines.productid == prices._a_item, "left").drop("_a_item")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MARGIN_SUMMARY_SQL = "WITH " + salesfact.fact_cte_sql("2026-02-01", "2026-10-31") + """

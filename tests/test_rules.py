@@ -240,3 +240,59 @@ def test_tables_can_live_in_other_layers(spark, sf001, sf0001):
     mixed = Tables(spark, sf001, locations={"factscrdwh": f"{sf0001}/factscrdwh.parquet"})
     assert mixed.raw("factscrdwh").count() == Tables(spark, sf0001).raw("factscrdwh").count()
     assert mixed.raw("factsales").count() == Tables(spark, sf001).raw("factsales").count()
+
+
+def test_report_lines_need_a_dated_header(spark):
+    from shelfwise.plans import quality
+
+    lines = spark.createDataFrame(
+        [(1, "uae", "W1", "N", Decimal(5), Decimal(7)), (1, "UAE", "W1", "N", Decimal(1), Decimal(1)),
+         (2, "UAE", "W1", "N", Decimal(9), Decimal(9)), (3, "UAE", "W1", "N", Decimal(4), Decimal(4))],
+        "refrecid long, dataareaid string, warehouse string, itemgroup string, "
+        "ancpstkstart decimal(19,4), ancpstkend decimal(19,4)")
+    headers = spark.createDataFrame([(1, D(2026, 9, 1)), (1, D(2026, 9, 2)), (2, None)],
+                                    "recid long, fromdate date")
+    rows = quality.valid_report_lines(lines, headers).collect()
+    assert [(r.refrecid, r.company, r.ancpstkstart, r.ancpstkend) for r in rows] == \
+        [(1, "UAE", Decimal(6), Decimal(8))]
+
+
+def test_aging_report_keeps_non_incremental_lines_without_dates(spark):
+    from shelfwise.plans import inventory
+
+    lines = spark.createDataFrame(
+        [("R", 10, 1, 0, "uae", "N", Decimal(2), Decimal(20)),
+         ("R", 10, 0, 0, "UAE", "N", Decimal(3), Decimal(30)),
+         ("R", 10, 1, 1, "UAE", "N", Decimal(100), Decimal(100)),
+         ("R", 11, 1, 0, "UAE", "I", Decimal(1), Decimal(5))],
+        "reportname string, headerrefrecid long, isincremental int, isdeleted int, dataareaid string, "
+        "itemgroupid string, qtytotal decimal(19,4), valuetotal decimal(19,4)")
+    headers = spark.createDataFrame([("R", 10, "run-1", D(2026, 10, 30))],
+                                    "reportname string, recid long, reportexecution string, lastexecutiondate date")
+    detail = inventory.aging_report_lines(lines, headers).orderBy("qtytotal").collect()
+    assert [(r.qtytotal, r.reportexecution) for r in detail] == \
+        [(Decimal(1), None), (Decimal(2), "run-1"), (Decimal(3), None)]
+    totals = {(r.company, r.itemgroupid): r.qtytotal
+              for r in inventory.aging_report_totals(lines, headers).collect()}
+    assert totals == {("UAE", "N"): Decimal(5), ("UAE", "I"): Decimal(1)}
+
+
+def test_trade_agreement_takes_the_highest_open_ended_price(spark):
+    from shelfwise.plans import sales
+
+    lines = spark.createDataFrame([(1, "uae", 10), (2, "UAE", 11), (3, "QAT", 10)],
+                                  "recid long, companyid string, productkey long")
+    product = spark.createDataFrame([(10, "UAE", "A"), (11, "UAE", "B"), (10, "QAT", "A")],
+                                    "productkey long, companyid string, productid string")
+    agreements = spark.createDataFrame([
+        ("uae", "A", "1", "400", D(2154, 12, 31), Decimal(9)),
+        ("UAE", "A", "1", "300", D(1900, 1, 1), Decimal(12)),
+        ("UAE", "A", "1", "999", D(2154, 12, 31), Decimal(50)),
+        ("UAE", "A", "1", "400", D(2026, 12, 31), Decimal(70)),
+        ("UAE", "A", "2", "400", D(2154, 12, 31), Decimal(80)),
+        ("QAT", "B", "1", "400", D(2154, 12, 31), Decimal(5)),
+    ], "dataareaid string, itemrelation string, accountcode string, accountrelation string, "
+       "todate date, amount decimal(19,4)")
+    got = {r.recid: r.agreementprice
+           for r in sales.trade_agreement_prices(lines, product, agreements, "UAE").collect()}
+    assert got == {1: Decimal(12), 2: None}
