@@ -90,10 +90,15 @@ def sop_sales_history(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -
     return sales_history_of(Tables(spark, root), as_of)
 
 
+# Item master columns carried by the planning extract, ahead of the history columns.
+EXTRACT_ITEM_COLUMNS = ["company", "productkey", "productid", "department", "brand", "frdentity",
+                        "lrdentity", "price_usd"]
+
+
 def sop_base_of(t: Tables, as_of=cfg.DEFAULT_AS_OF,
                 excluded=cfg.NON_PLANNING_COMPANIES) -> DataFrame:
     """Item master of the planning companies with both histories; no history gives NULLs."""
-    items = item_master_of(t).filter(codes.not_in("company", excluded))
+    items = item_master_of(t).filter(codes.not_in("company", excluded)).select(*EXTRACT_ITEM_COLUMNS)
     stock = stock_history_of(t, as_of).withColumn("productkey", F.col("productkey").cast("bigint"))
     sales = sales_history_of(t, as_of)
     return items.join(stock, inv.KEY, "left").join(sales, inv.KEY, "left")
@@ -240,7 +245,8 @@ FROM led LEFT JOIN dimproduct p ON led.productkey = p.productkey AND led.company
 GROUP BY 1, 2, 3, 4"""
 
 SOP_BASE_EXTRACT_SQL = f"""
-SELECT i.*, {", ".join(f"s.qtyoh_{k}m_ago" for k in range(6, -1, -1))},
+SELECT {", ".join("i." + c for c in EXTRACT_ITEM_COLUMNS)},
+       {", ".join(f"s.qtyoh_{k}m_ago" for k in range(6, -1, -1))},
        {", ".join(f"q.qtysold_{k}m_ago" for k in range(24, -1, -1))}
 FROM ({SOP_ITEM_MASTER_SQL}) i
 LEFT JOIN ({SOP_STOCK_HISTORY_SQL}) s ON i.company = s.company AND i.productkey = CAST(s.productkey AS BIGINT)
