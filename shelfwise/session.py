@@ -16,9 +16,23 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, total_cores: int,
+                           target_bytes: int = 200 * 1024 * 1024) -> int:
+    """A shuffle partition count for jobs reading ``input_bytes``.
+
+    Enough partitions that each holds about ``target_bytes`` of shuffled data (so a task's
+    share fits in executor memory without heavy spilling), and at least two waves of tasks
+    over all cores; adaptive execution then coalesces the small ones.  At 100 TB of input and
+    4,000 cores this gives about 524,000 partitions before coalescing.
+    """
+    by_size = -(-int(input_bytes) // int(target_bytes))
+    return max(by_size, 2 * int(total_cores), 1)
+
+
 def build_session(master: str | None = None, app_name: str = "shelfwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings above (local runs and tests)."""

@@ -296,3 +296,11 @@ def test_trade_agreement_takes_the_highest_open_ended_price(spark):
     got = {r.recid: r.agreementprice
            for r in sales.trade_agreement_prices(lines, product, agreements, "UAE").collect()}
     assert got == {1: Decimal(12), 2: None}
+
+
+def test_shuffle_partitions_scale_with_input():
+    from shelfwise.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 16
+    assert shuffle_partitions_for(100 * 1024 ** 4, 4000) == 524288
+    assert shuffle_partitions_for(10 * 1024 ** 3, 8) == 52
