@@ -136,6 +136,25 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Publish tables as temporary views under their own names, for ``spark.sql``.
+
+        Each view reads the table with its declared schema; tables that are not stored under
+        this loader are skipped.  Returns the names registered.
+        """
+        done = []
+        for name in names or list(SCHEMAS):
+            try:
+                df = self.raw(name)
+                df.schema
+            except Exception as err:
+                if "PATH_NOT_FOUND" in str(err):
+                    continue
+                raise
+            df.createOrReplaceTempView(name)
+            done.append(name)
+        return done
+
     def lines(self, name: str) -> DataFrame:
         """A fact with reloaded copies removed: one row per recid."""
         return one_per_recid(self.raw(name))

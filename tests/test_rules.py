@@ -304,3 +304,12 @@ def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(0, 8) == 16
     assert shuffle_partitions_for(100 * 1024 ** 4, 4000) == 524288
     assert shuffle_partitions_for(10 * 1024 ** 3, 8) == 52
+
+
+def test_tables_as_sql_views(spark, sf0001):
+    from shelfwise.sources.catalog import Tables
+
+    names = Tables(spark, sf0001).register_views()
+    assert "factsales" in names and "dimproduct" in names
+    row = spark.sql("SELECT count(DISTINCT recid) AS n FROM factsales WHERE upper(trim(companyid)) = 'UAE'").first()
+    assert row.n == Tables(spark, sf0001).lines("factsales").filter("upper(trim(companyid)) = 'UAE'").count()
