@@ -49,9 +49,11 @@ def replace_partitions(spark: SparkSession, path: str, partition_by: list[str],
 
 
 class VersionedTable:
-    """A table whose states live in ``<base>/v<n>`` folders; the highest committed one is current.
+    """A table whose states live in ``<base>/v<n>`` folders, with a commit log in ``<base>/_log``.
 
-    A version counts as committed once its ``_SUCCESS`` marker exists, which Spark writes last.
+    A version becomes current only once its number is appended to the log, which happens after
+    its data is fully written; a version left half-written by a failed run is never recorded,
+    and the next commit skips past its folder instead of reusing it.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -61,12 +63,14 @@ class VersionedTable:
     def _version_path(self, n: int) -> str:
         return f"{self.base}/v{n}"
 
+    @property
+    def _log(self) -> str:
+        return f"{self.base}/_log"
+
     def current_version(self) -> int | None:
-        n, found = 0, None
-        while exists(self.spark, self._version_path(n)):
-            found = n
-            n += 1
-        return found
+        if not exists(self.spark, self._log):
+            return None
+        return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame:
         n = self.current_version()
@@ -76,10 +80,14 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it as read back from storage."""
-        n = self.current_version()
-        path = self._version_path(0 if n is None else n + 1)
+        current = self.current_version()
+        n = 0 if current is None else current + 1
+        while exists(self.spark, self._version_path(n)):
+            n += 1
+        path = self._version_path(n)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.spark.createDataFrame([(n,)], "version int").write.mode("append").parquet(self._log)
         return self.spark.read.parquet(path)

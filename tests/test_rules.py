@@ -313,3 +313,16 @@ def test_tables_as_sql_views(spark, sf0001):
     assert "factsales" in names and "dimproduct" in names
     row = spark.sql("SELECT count(DISTINCT recid) AS n FROM factsales WHERE upper(trim(companyid)) = 'UAE'").first()
     assert row.n == Tables(spark, sf0001).lines("factsales").filter("upper(trim(companyid)) = 'UAE'").count()
+
+
+def test_versioned_table_skips_an_unrecorded_version(spark, scratch_dir):
+    from shelfwise.sources.store import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    assert table.current_version() is None
+    table.commit(spark.range(3))
+    # a version whose data was written but never recorded, as after a failed run
+    spark.range(99).write.parquet(f"{scratch_dir}/t/v1")
+    assert table.current_version() == 0 and table.read().count() == 3
+    table.commit(spark.range(5))
+    assert table.current_version() == 2 and table.read().count() == 5
