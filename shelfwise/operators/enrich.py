@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from shelfwise.sources.catalog import company_of
 
 
-def with_company(df: DataFrame, source: str = "companyid", name: str = "company") -> DataFrame:
-    """Add the normalised company code."""
-    return df.withColumn(name, company_of(source))
-
-
 def attach_product(df: DataFrame, product: DataFrame, columns: dict[str, str] | list[str],
                    company_col: str = "company", key: str = "productkey") -> DataFrame:
     """Left-join product attributes on product key and company (case ignored).
