@@ -110,16 +110,18 @@ def test_rtv_labels_partition_owned_stock(spark, sf001):
 
 
 def test_basket_sketch_within_tolerance(spark, sf001):
+    from shelfwise.functions import fiscal
+
     est = quality.transaction_count_approx(spark, sf001)
     exact = Tables(spark, sf001).raw("factsales").groupBy(
-        F.upper(F.trim("companyid")).alias("company"),
-        F.date_format("date", "yyyy-MM").alias("ym")).agg(F.countDistinct("transactionid").alias("n"))
-    total_est = est.agg(F.sum("baskets_est")).first()[0]
-    total_exact = Tables(spark, sf001).raw("factsales").groupBy(
-        F.upper(F.trim("companyid")), F.year("date"), F.month("date")) \
-        .agg(F.countDistinct("transactionid").alias("n")).agg(F.sum("n")).first()[0]
-    assert exact.count() == est.count()
-    assert abs(total_est - total_exact) <= 0.05 * total_exact
+        F.upper(F.trim("companyid")).alias("company"), fiscal.finyear("date").alias("finyear"),
+        fiscal.month_short_name("date").alias("month")).agg(
+        F.countDistinct("transactionid").alias("n"))
+    pairs = est.join(exact, ["company", "finyear", "month"], "full").collect()
+    assert len(pairs) == est.count() == exact.count()
+    errors = [abs(r.baskets_est - r.n) / r.n for r in pairs]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
 def test_planning_extract_keeps_null_histories(spark, sf0001, scratch_dir):
