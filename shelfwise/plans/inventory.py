@@ -245,8 +245,10 @@ def fifo_layers_of(stock: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
     """Units on hand aged by receipt layers, newest first, bucketed into age brackets.
 
     Receipts are first summed per product and day, so each window partition holds at most one
-    row per receipt day of one product, however many lines a hot product has.  A running sum
-    over the newer layers says how much of each layer is still on hand.
+    row per receipt day of one product, however many lines a hot product has.  Every stocked
+    product is joined to its layers once (a product without layers keeps one row), and a single
+    pass over each product's timeline gives both the units taken from each layer and the units
+    no layer covers; the final grouping reuses that pass's partitioning.
     """
     a = fiscal.as_date(as_of)
     onhand = stock.groupBy(company_of("company").alias("company"), "productkey") \
@@ -256,20 +258,23 @@ def fifo_layers_of(stock: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
     layers = one_per_recid(receipts).groupBy(
         company_of("companyid").alias("company"), "productkey", "date") \
         .agg(F.sum("qtypurchased").alias("layer")).filter(F.col("layer") > 0)
-    layers = layers.join(onhand, KEY, "inner")
-    w = Window.partitionBy(*KEY).orderBy(F.col("date").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    newer = F.coalesce(F.sum("layer").over(w), F.lit(0))
-    taken = F.least(F.col("layer"), F.greatest(F.col("onhand") - newer, F.lit(0)))
-    aged = layers.select(*KEY, age_bracket(F.datediff(F.lit(a), F.col("date"))).alias("bracket"),
-                         taken.alias("qty"))
-    covered = layers.groupBy(*KEY).agg(F.sum("layer").alias("_layers"))
-    unknown = onhand.join(covered, KEY, "left").select(
-        *KEY, F.lit("unknown").alias("bracket"),
-        (F.col("onhand") - F.coalesce(F.col("_layers"), F.lit(0))).alias("qty"))
-    out = aged.unionByName(unknown).groupBy(*KEY, "bracket").agg(F.sum("qty").alias("qty"))
-    return out.filter(F.col("qty") > 0).select(*KEY, "bracket",
-                                                F.col("qty").cast("decimal(29,4)").alias("qty"))
+    product_timeline = onhand.join(layers, KEY, "left")
+    newest_first = Window.partitionBy(*KEY).orderBy(F.col("date").desc_nulls_last())
+    newer = F.coalesce(F.sum("layer").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0))
+    all_layers = F.coalesce(F.sum("layer").over(Window.partitionBy(*KEY)), F.lit(0))
+    # Spark's least skips NULLs, so a product row without layers must not take any units.
+    taken = F.when(F.col("layer").isNotNull(),
+                   F.least(F.col("layer"), F.greatest(F.col("onhand") - newer, F.lit(0))))
+    uncovered = F.when(F.row_number().over(newest_first) == 1, F.col("onhand") - all_layers)
+    per_layer = product_timeline.select(
+        *KEY, age_bracket(F.datediff(F.lit(a), F.col("date"))).alias("_bracket"),
+        taken.cast("decimal(29,4)").alias("_taken"), uncovered.cast("decimal(29,4)").alias("_uncovered"))
+    parts = F.array(F.struct(F.col("_bracket").alias("bracket"), F.col("_taken").alias("qty")),
+                    F.struct(F.lit("unknown").alias("bracket"), F.col("_uncovered").alias("qty")))
+    aged = per_layer.select(*KEY, F.explode(parts).alias("_part")) \
+        .select(*KEY, "_part.bracket", "_part.qty").filter(F.col("qty") > 0)
+    return aged.groupBy(*KEY, "bracket").agg(F.sum("qty").cast("decimal(29,4)").alias("qty"))
 
 
 def fifo_layer_aging(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:

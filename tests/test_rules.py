@@ -194,7 +194,8 @@ def test_repurchase_matches_brute_force(spark):
 
 def test_fifo_layers_match_brute_force(spark):
     stock = spark.createDataFrame(
-        [("uae", 1, Decimal(7)), ("UAE", 1, Decimal(3)), ("UAE", 2, Decimal(-1)), ("QAT", 3, Decimal(5))],
+        [("uae", 1, Decimal(7)), ("UAE", 1, Decimal(3)), ("UAE", 2, Decimal(-1)), ("QAT", 3, Decimal(5)),
+         ("QAT", 4, Decimal(6))],
         "company string, productkey long, total_stk_qty decimal(19,4)")
     receipts = spark.createDataFrame([
         (1, D(2026, 10, 1), "UAE", 1, "Purchase Order", Decimal(4)),
@@ -208,7 +209,8 @@ def test_fifo_layers_match_brute_force(spark):
     got = {(r.company, r.productkey, r.bracket): r.qty
            for r in inventory.fifo_layers_of(stock, receipts, "2026-10-31").collect()}
     assert got == {("UAE", 1, "1"): Decimal(4), ("UAE", 1, "3"): Decimal(4), ("UAE", 1, "5"): Decimal(2),
-                   ("QAT", 3, "1"): Decimal(2), ("QAT", 3, "unknown"): Decimal(3)}
+                   ("QAT", 3, "1"): Decimal(2), ("QAT", 3, "unknown"): Decimal(3),
+                   ("QAT", 4, "unknown"): Decimal(6)}
 
 
 def test_reconcile_self_is_zero_and_null_keys_group(spark):
