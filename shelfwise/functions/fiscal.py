@@ -22,7 +22,7 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# ---------------------------------------------------------------- scalar helpers (driver side)
+# ---------------------------------------------------------------- scalar helpers (plain Python, once per job)
 
 def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.datetime):
