@@ -200,20 +200,41 @@ def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def daily_volume_check(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
-    """Per day of the current month: core USD sales, line count and the month's mean daily count.
-
-    The mean is a window over the per-day totals (at most 31 rows), never over raw lines.
+def daily_volume_check(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF,
+                       feed: str = "sales") -> DataFrame:
+    """Per day of the current month: USD value, row count and the month's mean daily count.
+
+    ``feed`` picks the daily feed: ``sales`` (core, level L-1, USD sales of the enriched lines),
+    ``purchases`` (USD cost of purchase-order receipts) or ``movements`` (row counts only, with a
+    NULL value).  The mean is a window over the per-day totals (at most 31 rows), never over
+    raw lines.
     """
     a = fiscal.as_date(as_of)
-    lines = salesfact.enriched_sales(Tables(spark, root), fiscal.month_start(a), None, a,
-                                     with_lfl=False)
-    per_day = lines.groupBy("date").agg(
-        F.coalesce(F.sum(F.when(F.col("level") == "L-1", F.col("sales_usd"))), F.lit(0))
-        .cast("decimal(38,6)").alias("sales_usd_l1"),
-        F.count(F.lit(1)).alias("count_records"))
+    t = Tables(spark, root)
+    first_day = fiscal.month_start(a)
+    if feed == "sales":
+        rows = salesfact.enriched_sales(t, first_day, None, a, with_lfl=False)
+        value = F.when(F.col("level") == "L-1", F.col("sales_usd"))
+    elif feed == "purchases":
+        rows = t.raw("factpurchase").filter((F.col("date") >= F.lit(first_day))
+                                            & (F.col("purchasetype") == "Purchase Order"))
+        rows = enrich.attach_rate(one_per_recid(rows).withColumn("company", company_of("companyid")),
+                                  t.dim("dimexchangeratedwh"))
+        value = F.col("costpurchased") * F.col("rate")
+    elif feed == "movements":
+        start = dt.datetime(first_day.year, first_day.month, 1)
+        rows = one_per_recid(t.raw("factinventory").filter(F.col("date") >= F.lit(start))) \
+            .withColumn("date", F.to_date("date"))
+        value = None
+    else:
+        raise ValueError(f"unknown feed {feed!r}; known: sales, purchases, movements")
+    total = (F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,6)") if value is not None
+             else F.lit(None).cast("decimal(38,6)"))
+    per_day = rows.groupBy("date").agg(total.alias("sales_usd_l1" if feed == "sales" else "value_usd"),
+                                       F.count(F.lit(1)).alias("count_records"))
+    measure = "sales_usd_l1" if feed == "sales" else "value_usd"
     return per_day.select(
-        "date", F.dayofweek("date").alias("weekday"), "sales_usd_l1", "count_records",
+        "date", F.dayofweek("date").alias("weekday"), measure, "count_records",
         F.floor(F.avg("count_records").over(Window.partitionBy())).cast("bigint")
         .alias("count_totalavg"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import lfl
 from shelfwise.operators.reconcile import stack_and_compare
@@ -328,3 +330,19 @@ def test_versioned_table_skips_an_unrecorded_version(spark, scratch_dir):
     assert table.current_version() == 0 and table.read().count() == 3
     table.commit(spark.range(5))
     assert table.current_version() == 2 and table.read().count() == 5
+
+
+def test_daily_volume_check_on_each_feed(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans import quality
+    from shelfwise.sources.catalog import Tables
+
+    moves = quality.daily_volume_check(spark, sf001, feed="movements").collect()
+    raw = Tables(spark, sf001).lines("factinventory").filter(F.col("date") >= "2026-10-01")
+    assert sum(r.count_records for r in moves) == raw.count()
+    assert all(r.value_usd is None for r in moves)
+    receipts = quality.daily_volume_check(spark, sf001, feed="purchases").collect()
+    assert receipts and all(r.count_totalavg == receipts[0].count_totalavg for r in receipts)
+    with pytest.raises(ValueError):
+        quality.daily_volume_check(spark, sf001, feed="traffic")
