@@ -95,6 +95,17 @@ def month_index(fy: int, fiscal_month: int) -> int:
 
 # ---------------------------------------------------------------- Column builders
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock timestamp literal without time zone, for comparing with timestamp_ntz columns.
+
+    Built from text, so neither the session time zone nor the local zone of the Python process
+    can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def fiscal_year(day: str | Column) -> Column:
     d = _c(day)
     return (F.year(d) - F.when(F.month(d) < FISCAL_START_MONTH, 1).otherwise(0)).cast("int")

@@ -190,7 +190,7 @@ def stock_as_of_of(t: Tables, cutoff="2026-09-30") -> DataFrame:
     """
     end = fiscal.as_date(cutoff) + dt.timedelta(days=1)
     moves = t.raw("factinventory").filter(
-        (F.col("date") < F.lit(dt.datetime(end.year, end.month, end.day)))
+        (F.col("date") < fiscal.ntz(end))
         & codes.not_in(company_of("companyid"), cfg.NON_PLANNING_COMPANIES))
     moves = one_per_recid(moves).withColumn("company", company_of("companyid"))
     product = t.raw("dimproduct").filter((F.col("producttype") == "0")

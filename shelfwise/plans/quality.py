@@ -222,8 +222,7 @@ def daily_volume_check(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF,
                                   t.dim("dimexchangeratedwh"))
         value = F.col("costpurchased") * F.col("rate")
     elif feed == "movements":
-        start = dt.datetime(first_day.year, first_day.month, 1)
-        rows = one_per_recid(t.raw("factinventory").filter(F.col("date") >= F.lit(start))) \
+        rows = one_per_recid(t.raw("factinventory").filter(F.col("date") >= fiscal.ntz(first_day))) \
             .withColumn("date", F.to_date("date"))
         value = None
     else:

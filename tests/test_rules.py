@@ -346,3 +346,22 @@ def test_daily_volume_check_on_each_feed(spark, sf001):
     assert receipts and all(r.count_totalavg == receipts[0].count_totalavg for r in receipts)
     with pytest.raises(ValueError):
         quality.daily_volume_check(spark, sf001, feed="traffic")
+
+
+def test_time_cutoffs_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans import inventory
+
+    def totals():
+        df = inventory.stock_as_of(spark, sf001, cutoff="2026-09-30")
+        return df.agg(F.count(F.lit(1)), F.sum("netqty")).first()
+
+    before = totals()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = totals()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(before) == tuple(shifted)
