@@ -5,7 +5,7 @@ Sub-packages:
 * ``sources``   -- table catalog with declared schemas, loaders, and the versioned Parquet table store.
 * ``functions`` -- reusable Column builders: fiscal calendar, business codes, money arithmetic.
 * ``operators`` -- reusable DataFrame -> DataFrame building blocks: enrichment, like-for-like
-  intervals, stacked reconciliation, month-offset pivots, forward date windows, FIFO layers.
+  intervals, stacked reconciliation, month-offset pivots and forward date windows.
 * ``plans``     -- the reports, checks and table builds, each a function of ``(spark, root)``.
 * ``streaming`` -- Structured Streaming jobs that keep the sales fact and stock positions current.
 """
