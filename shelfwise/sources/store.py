@@ -68,9 +68,12 @@ class VersionedTable:
         return f"{self.base}/_log"
 
     def current_version(self) -> int | None:
-        if not exists(self.spark, self._log):
-            return None
-        return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
+        try:
+            return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
 
     def read(self) -> DataFrame:
         n = self.current_version()
