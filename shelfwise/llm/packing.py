@@ -9,6 +9,7 @@ goes where it fits best.  Tasks then look up each piece's place by its rank amon
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from functools import cache
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm import words as W
 from shelfwise.session import work_dir
 
-#: Distinct space-separated chunks whose ids a Python process remembers.
-_REMEMBERED = 300_000
-_known: dict[str, bytes] = {}
+#: Distinct words whose ids a Python process remembers, and how many of them stay when the memory is full.
+_REMEMBERED, _KEPT = 500_000, 200_000
+_known: dict[bytes, bytes] = {}
+_WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[.,;:!?|])")
 
 
 @cache
@@ -34,21 +36,29 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-def token_ids(texts: list[str], path: str) -> list[bytes]:
-    """The token ids of each text as little-endian 32-bit numbers.
+def token_ids(texts: list[bytes], path: str) -> list[bytes]:
+    """The token ids of each UTF-8 text as little-endian 32-bit numbers.
 
-    The vocabulary never joins characters across a space, so each distinct chunk between spaces is encoded once.
+    For vocabularies that ignore case and white space and never join letters with punctuation: each distinct
+    word is then encoded once.  Texts with the start of a special token are encoded whole.
     """
-    chunks = [text.split(" ") for text in texts]
-    new = list({c for own in chunks for c in own if c not in _known})
-    if len(_known) + len(new) > _REMEMBERED:
-        _known.clear()
-        new = list({c for own in chunks for c in own})
-    for lo in range(0, len(new), 10_000):
-        some = new[lo:lo + 10_000]
-        for chunk, found in zip(some, _tokenizer(path).encode_batch_fast(some, add_special_tokens=False)):
-            _known[chunk] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(_known.__getitem__, own)) for own in chunks]
+    encode = lambda some: [np.array(found.ids, "<u4").tobytes() for found in _tokenizer(path).encode_batch_fast(
+        [x.decode() for x in some], add_special_tokens=False)]
+    out = []
+    for text in texts:
+        if b"<|" in text:
+            out += encode([text])
+            continue
+        words = _WORD_ENDS.sub(b" ", text.lower()).split()
+        new = [w for w in set(words) if w not in _known]
+        if new:
+            if len(_known) > _REMEMBERED:  # the words met first are the common ones
+                for word in list(_known)[_KEPT:]:
+                    del _known[word]
+                new = [w for w in set(words) if w not in _known]
+            _known.update(zip(new, encode(new)))
+        out.append(b"".join(map(_known.__getitem__, words)))
+    return out
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0, doc_id: str = "doc_id",
@@ -62,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0,
 
     def compute(texts):
         rows = []
-        for ids in token_ids(texts.to_pylist(), tokenizer):
+        for ids in token_ids(texts.cast(pa.binary()).to_pylist(), tokenizer):
             ids += end
             cuts = [ids[at:at + step] for at in range(0, len(ids), step)]
             rows.append([dict(zip(fields, (k, k * length, len(cut) // 4, zlib.crc32(cut), cut)))

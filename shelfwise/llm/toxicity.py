@@ -66,21 +66,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000,
     label = rows["toxic"].to_numpy().astype(float)
     if not label.any():
         return ToxicityModel(np.zeros(1 << _BITS, np.float32), -20.0)
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.uint32).reshape(-1, 1 + len(_STEMS))
-    sizes = [np.frombuffer(x, np.uint32) for x in rows["sizes"].to_pylist()]
+    features = [np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, 1 + len(_STEMS)) for x in rows["features"]]
+    sizes = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["sizes"]]
     sentence_doc = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
-    sentence = np.repeat(np.arange(len(sentence_doc)), np.concatenate(sizes))
 
     # Features that occur in too few documents, or not more often in toxic ones, keep a weight of 0.
-    pairs = np.unique(sentence_doc[sentence].astype(np.uint64)[:, None] << np.uint64(_BITS) | features)
-    seen, owner = (pairs & np.uint64((1 << _BITS) - 1)).astype(np.int64), (pairs >> np.uint64(_BITS)).astype(np.int64)
-    total = np.bincount(seen, minlength=1 << _BITS)
-    toxic = np.bincount(seen, label[owner], 1 << _BITS)
+    total, toxic = np.zeros(1 << _BITS), np.zeros(1 << _BITS)
+    for own, bad in zip(features, label):
+        seen = np.unique(own)
+        total[seen] += 1
+        toxic[seen] += bad
     rate = label.mean()
     useful = (toxic >= 2) & (toxic - total * rate > 3 * np.sqrt(total * rate * (1 - rate)) + 1)
     number = np.cumsum(useful) - 1
-    at, column = np.nonzero(useful[features])
-    entry, where = number[features[at, column]], sentence[at]
+    entry, where, before = [], [], 0
+    for own, size in zip(features, sizes):
+        at, column = np.nonzero(useful[own])
+        entry.append(number[own[at, column]])
+        where.append(np.searchsorted(np.cumsum(size), at, "right") + before)
+        before += len(size)
+    entry, where = np.concatenate(entry), np.concatenate(where)
 
     w = np.zeros(int(useful.sum()) + 1)
     w[-1] = -6.0
