@@ -20,8 +20,9 @@ from shelfwise.llm import words as W
 
 SAMPLES = 128
 _TERM_WORDS = 5
-#: Terms draw their variates from a pool of 2^20, anew for each sample, so other terms share a draw with a chance of one in a million.
-_POOL_BITS = 20
+#: Terms draw their variates from a pool, anew for each sample.  2^18 draws fit in a processor's cache; two terms
+#: share one with a chance of four in a million, which adds 0.1 % to the likeness of unrelated texts of 500 words.
+_POOL_BITS = 18
 
 
 @cache
@@ -43,9 +44,10 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     amount = np.log(weights[heavy]).astype(np.float32)
     r, log_c, beta, single, factors = _pool()
     out = np.zeros((len(texts), SAMPLES), np.uint16)
+    drawn, values = np.empty(len(terms), np.int64), np.empty(len(terms), np.float32)
     for k, factor in enumerate(factors):
-        drawn = (terms * factor) >> np.uint64(64 - _POOL_BITS)
-        values = single[drawn]
+        np.right_shift(terms * factor, np.uint64(64 - _POOL_BITS), out=drawn.view(np.uint64))
+        np.take(single, drawn, out=values, mode="clip")
         if len(heavy):
             own = drawn[heavy]
             steps = np.floor(amount / r[own] + beta[own])

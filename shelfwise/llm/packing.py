@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,20 @@ from shelfwise.llm import words as W
 from shelfwise.session import work_dir
 
 #: Distinct words whose ids a Python process remembers, and how many of them stay when the memory is full.
-_REMEMBERED, _KEPT = 500_000, 200_000
+_REMEMBERED, _KEPT = 250_000, 120_000
 _known: dict[bytes, bytes] = {}
-_WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[.,;:!?|])")
+#: A sign other than an apostrophe right after a letter; there a new token begins.
+_WORD_END = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that byte-level vocabularies use for each byte: itself if printable, else the next from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 @cache
@@ -42,21 +55,29 @@ def token_ids(texts: list[bytes], path: str) -> list[bytes]:
     For vocabularies that ignore case and white space and never join letters with punctuation: each distinct
     word is then encoded once.  Texts with the start of a special token are encoded whole.
     """
-    encode = lambda some: [np.array(found.ids, "<u4").tobytes() for found in _tokenizer(path).encode_batch_fast(
-        [x.decode() for x in some], add_special_tokens=False)]
+    tokenizer = _tokenizer(path)
+
+    def encode(text: bytes) -> bytes:
+        word = text.decode()
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):  # a single word needs no splitting
+            ids = [x.id for x in tokenizer.model.tokenize(text.decode("latin-1").translate(_BYTE_LETTERS))]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     out = []
     for text in texts:
         if b"<|" in text:
-            out += encode([text])
+            out.append(encode(text))
             continue
-        words = _WORD_ENDS.sub(b" ", text.lower()).split()
+        words = _WORD_END.sub(rb" \g<0>", text.lower()).split()
         new = [w for w in set(words) if w not in _known]
         if new:
             if len(_known) > _REMEMBERED:  # the words met first are the common ones
                 for word in list(_known)[_KEPT:]:
                     del _known[word]
                 new = [w for w in set(words) if w not in _known]
-            _known.update(zip(new, encode(new)))
+            _known.update(zip(new, map(encode, new)))
         out.append(b"".join(map(_known.__getitem__, words)))
     return out
 
@@ -94,8 +115,8 @@ class _Sums:
             self.pairs[total] = self._pair(total)
 
     def _pair(self, total: int) -> int:
-        """The larger half of the most even pair with this sum, or 0."""
-        small = np.arange(total // 2, 0, -1)
+        """The larger half of the most uneven pair with this sum, or 0."""
+        small = np.arange(1, total // 2 + 1)
         both = (self.counts[small] > 0) & (self.counts[total - small] > (small * 2 == total))
         return total - int(small[both.argmax()]) if both.any() else 0
 

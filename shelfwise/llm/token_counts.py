@@ -19,7 +19,7 @@ from shelfwise.llm import words as W
 #: Stands before each word in the vocabulary's pieces.
 _WORD_START = "▁"
 #: Words whose counts a Python process remembers, and how many of them stay when the memory is full.
-_REMEMBERED, _KEPT = 1_000_000, 400_000
+_REMEMBERED, _KEPT = 400_000, 200_000
 
 
 @cache
