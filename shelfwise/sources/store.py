@@ -2,15 +2,18 @@
 
 Parquet has no in-place update, so a table is changed in one of two ways:
 
-* partition replacement -- the affected partitions are computed (their old rows materialised
-  through a reliable checkpoint first, so the new content never reads the files it replaces)
-  and written with dynamic partition overwrite; other partitions are never touched;
+* partition replacement -- the new content of the affected partitions is first written to a pending
+  folder and recorded, then put in place with dynamic partition overwrite; other partitions are
+  never touched.  A run that stops in between leaves the record, and the next
+  replacement finishes it first, so no stored row is lost;
 * a new version -- the whole next state is written to a fresh ``v<n>`` folder beside the old
   one, and readers move to it; the version being read is never written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +29,67 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _put_in_place(spark: SparkSession, path: str, partition_by: list[str], pending: str, emptied: list[int]) -> None:
+    """Overwrite the partitions that ``pending`` holds, and those that lost all their rows."""
+    new = spark.read.parquet(pending)
+    (new.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    for value in emptied:
+        new.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by[0]}={value}")
+
+
+def _record(spark: SparkSession, path: str, run: str, emptied: list[int], done: bool) -> None:
+    (spark.createDataFrame([(run, emptied, done)], "run string, emptied array<long>, done boolean")
+     .coalesce(1).write.mode("append").parquet(f"{path}/_replacements"))
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Put in place what an earlier run had recorded but not finished."""
+    log = f"{path}/_replacements"
+    if exists(spark, log):
+        open_runs = (spark.read.parquet(log).groupBy("run").agg(F.max("done").alias("done"), F.first("emptied").alias("emptied"))
+                     .where("not done").collect())
+        for r in open_runs:
+            _put_in_place(spark, path, partition_by, f"{path}/_pending/{r['run']}", r["emptied"])
+            _record(spark, path, r["run"], r["emptied"], True)
+
+
+def write_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str],
+                     whole: list[int] | None = None) -> None:
+    """Replace the partitions that ``rows`` has rows for, and those of ``whole`` even if they come out empty.
+
+    ``rows`` may be computed from the table itself: it is written in full before anything is replaced.
+    """
+    run = uuid.uuid4().hex
+    pending = f"{path}/_pending/{run}"
+    rows.hint("rebalance", *partition_by).write.parquet(pending)
+    emptied = []
+    if whole and exists(spark, path):
+        held = lambda df: {r[0] for r in df.select(partition_by[0]).where(F.col(partition_by[0]).isin(whole)).distinct().collect()}
+        emptied = sorted(held(spark.read.parquet(path)) - held(spark.read.parquet(pending)))
+    _record(spark, path, run, emptied, False)
+    _put_in_place(spark, path, partition_by, pending, emptied)
+    _record(spark, path, run, emptied, True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(pending)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def replace_partitions(spark: SparkSession, path: str, partition_by: list[str], new_rows: DataFrame,
-                       keep_old) -> None:
-    """Rewrite the partitions touched by ``new_rows``.
+                       keep_old, whole: list[int] | None = None) -> None:
+    """Rewrite the partitions touched by ``new_rows``, or exactly the partitions ``whole``.
 
-    ``keep_old(old_rows_of_those_partitions)`` returns the old rows to carry over.  The carried
-    rows are checkpointed before the overwrite, which cuts their lineage to the files being
-    replaced.
+    ``keep_old(old_rows_of_those_partitions)`` returns the old rows to carry over.
     """
+    finish_replacements(spark, path, partition_by)
     if exists(spark, path):
-        touched = new_rows.select(*partition_by).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), partition_by, "left_semi")
-        carried = keep_old(old).select(*new_rows.columns).checkpoint(eager=True)
-        new_rows = new_rows.unionByName(carried)
-    write_partitions(new_rows, path, partition_by)
+        old = spark.read.parquet(path)
+        if whole is None:
+            touched = new_rows.select(*partition_by).distinct()
+            old = old.join(F.broadcast(touched), partition_by, "left_semi")
+        else:
+            old = old.where(F.col(partition_by[0]).isin(whole))
+        new_rows = new_rows.unionByName(keep_old(old).select(*new_rows.columns))
+    write_partitions(spark, new_rows, path, partition_by, whole)
 
 
 class VersionedTable:

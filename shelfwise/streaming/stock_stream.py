@@ -1,12 +1,10 @@
 """Running stock positions per store and product from a stream of stock movements.
 
-Repeated loads of a movement carry the same recid and load time, so they are removed with
-``dropDuplicatesWithinWatermark``: its state holds recids only for the watermark delay, not for
-the whole history.  The removal runs in two passes, first per recid and input partition and
-then per recid, so even a recid loaded a great many times is spread over all tasks before the
-pass that meets every copy.  Positions are a streaming aggregation keyed by store and product, whose
-state grows with the number of positions rather than with the number of movements.  Each batch
-writes the changed positions (their complete current values) into the positions table by
+Repeated loads of a movement carry the same recid and count once, however late they arrive: the
+stream remembers every recid it has accepted.  That state is spread over all tasks and grows by one
+small key per movement; run large feeds with the RocksDB state store, which keeps it on disk.
+Positions are a streaming aggregation keyed by store and product, whose state grows with the number
+of positions.  Each batch writes the changed positions (their complete current values) into the positions table by
 replacing those keys, so a replayed batch rewrites the same values.
 """
 
@@ -28,15 +26,9 @@ def read_movement_stream(spark: SparkSession, folder: str, files_per_trigger: in
             .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def positions(movements: DataFrame, late_delay: str = "90 days") -> DataFrame:
+def positions(movements: DataFrame) -> DataFrame:
     """Streaming positions: net quantity, net cost and latest movement per store and product."""
-    loaded = movements.withColumn("_loaded", F.to_utc_timestamp(
-        F.col("modifieddatetime").cast("timestamp"), "UTC")).withColumn("_part", F.spark_partition_id())
-    # Copies of one recid are first collapsed per input partition, which spreads a recid loaded
-    # very many times over all tasks; the second pass then sees at most one copy per partition.
-    spread = loaded.withWatermark("_loaded", late_delay).dropDuplicatesWithinWatermark(["recid", "_part"])
-    distinct = spread.dropDuplicatesWithinWatermark(["recid"])
-    return distinct.groupBy(*POSITION_KEY).agg(
+    return movements.dropDuplicates(["recid"]).groupBy(*POSITION_KEY).agg(
         F.sum("netqty").cast("decimal(29,4)").alias("netqty"),
         F.sum("netcost").cast("decimal(29,4)").alias("netcost"),
         F.max("date").alias("lastmovement"))
@@ -57,15 +49,14 @@ def _upsert_positions(spark: SparkSession, batch: DataFrame, target: str) -> Non
 
 
 def start_stock_position_stream(spark: SparkSession, source: DataFrame, target: str,
-                                checkpoint: str, late_delay: str = "90 days",
-                                available_now: bool = True) -> StreamingQuery:
+                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining positions at ``target`` (bucketed by a hash of the position key)."""
     work_dir(spark)
 
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
         _upsert_positions(spark, batch, target)
 
-    writer = (positions(source, late_delay).writeStream.outputMode("update")
+    writer = (positions(source).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
