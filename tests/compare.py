@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["dimstore", "dimexchangeratedwh", "dimlfltotaldiv", "dimproduct", "factsales",
+TABLES = ["pricediscadmtrans", "reportexport", "dimstore", "dimexchangeratedwh", "dimlfltotaldiv", "dimproduct", "factsales",
           "factpurchase", "factpurchaseorder", "factinventory", "fact_inventory_with_provision_aging",
           "fact_inventory_historical", "factscrdwh", "inventtablemodule"]
 
