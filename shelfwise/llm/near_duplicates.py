@@ -12,6 +12,10 @@ from shelfwise.llm.components import connected_components
 from shelfwise.session import work_dir
 
 
+#: Buckets of up to this many documents are compared pair by pair where they hold several components.
+_SMALL_BUCKET = 32
+
+
 def _universal_hashes(n: int) -> tuple[np.ndarray, np.ndarray]:
     draw = np.random.default_rng(5).integers(0, 2**63, (2, n), dtype=np.uint64)
     return draw[0] * np.uint64(2) + np.uint64(1), draw[1]
@@ -73,6 +77,40 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v", "a", "b").mapInArrow(run, "u long, v long"))
 
 
+def _prefix_pairs(docs: DataFrame, percent: int) -> DataFrame:
+    """Every pair (u, v) of different components that can reach the similarity, by prefix and position.
+
+    Each set is ordered from its rarest shingle on.  Sets that are alike enough share a shingle near their beginnings,
+    and those before the first one they share count against them, so the many shingles that all copies
+    of a text have in common lead to no pairs.
+    """
+    def unpack(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                values = np.frombuffer(batch.column(2)[i].as_buffer(), np.int64)
+                n = len(values)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, x)) for x in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), n)]
+                    + [pa.array(values)], ["doc", "component", "n", "shingle"])
+
+    entries = docs.select("doc", "component", "shingles").mapInArrow(
+        unpack, "doc long, component long, n long, shingle long").checkpoint()
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    ordered = (entries.join(shared, "shingle").groupBy("doc", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("order")))
+    # Shingles of one document alone come first; 'at' counts them and those before this one.
+    heads = (ordered.select("doc", "component", "n", (F.col("n") - F.size("order")).alias("alone"),
+                            F.posexplode("order").alias("place", "entry"))
+             .select("doc", "component", "n", (F.col("alone") + F.col("place")).alias("at"), "entry.shingle")
+             .where(100 * (F.col("n") - F.col("at")) >= percent * F.col("n"))).checkpoint()
+    u, v = heads.alias("u"), heads.alias("v")
+    common = F.least(F.expr("u.n - u.at"), F.expr("v.n - v.at"))
+    return (u.join(v, (F.col("u.shingle") == F.col("v.shingle")) & (F.col("u.doc") < F.col("v.doc"))
+                   & (F.col("u.component") != F.col("v.component"))
+                   & (100 * common >= percent * (F.expr("u.n + v.n") - common)))
+            .select(F.col("u.doc").alias("u"), F.col("v.doc").alias("v")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                           percent: int = 80, bands: int = 24, rows: int = 4) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
@@ -84,8 +122,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     agree on all ``rows`` minima of one of the ``bands`` are candidates (24 bands of 4 miss a pair at
     0.8 similarity about once in 300,000).  Within a band's bucket, each document is first verified against
     the smallest one.  Most of a bucket is then one component, and only pairs that still lie in different components
-    are verified afterwards, so large groups of near copies never expand into all their pairs and no link that joins
-    components is lost.
+    are verified afterwards: all of them in small buckets, and in larger ones those that a prefix filter on the whole
+    sets leaves.  So large groups of near copies never expand into all their pairs and no link that joins components is lost.
 
     Null and empty texts have no shingles and stay alone.  ``doc_id`` must be unique and not null.
     """
@@ -110,11 +148,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     leads = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
     labelled = (labelled.join(leads, "lead", "left")
                 .withColumn("lead_component", F.coalesce("lead_component", "lead")).checkpoint())
-    apart = labelled.where("component != lead_component and doc != lead")
-    rest = labelled.where("doc != lead").select("bucket", F.col("doc").alias("other"),
-                                                F.col("component").alias("other_component"))
+    mixed = (labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                            F.max("component").alias("high")).where("low != high"))
+    labelled = labelled.join(mixed.select("bucket", "n"), "bucket").checkpoint()
+    small = labelled.where(F.col("n") <= _SMALL_BUCKET)
+    apart = small.where("component != lead_component and doc != lead")
+    rest = small.where("doc != lead").select("bucket", F.col("doc").alias("other"),
+                                             F.col("component").alias("other_component"))
     pairs = (apart.join(rest, "bucket").where("component != other_component")
-             .select(F.least("doc", "other").alias("u"), F.greatest("doc", "other").alias("v")).distinct())
+             .select(F.least("doc", "other").alias("u"), F.greatest("doc", "other").alias("v")))
+    crowded = labelled.where(F.col("n") > _SMALL_BUCKET).select("doc", "component").distinct()
+    pairs = pairs.unionByName(_prefix_pairs(crowded.join(sets, "doc"), percent)).distinct()
     more = _verify(pairs, sets, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v"))

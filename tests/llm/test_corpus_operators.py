@@ -77,9 +77,10 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = random.Random(2)
     texts = list(odd[:8])
-    for size in (30, 80, 200):
+    crowd = [edits for edits in range(9) for _ in range(12)]  # many copies of one text, most of them less alike than the limit
+    for size, copies in ((30, (0, 0, 1, 1, 2, 3, 5, 9)), (80, (0, 0, 1, 1, 2, 3, 5, 9)), (150, crowd[::-1])):
         base = prose(rng, size).split()
-        for edits in (0, 0, 1, 1, 2, 3, 5, 9):
+        for edits in copies:
             copy = list(base)
             for _ in range(edits):
                 copy[rng.randrange(size)] = "new" + str(rng.random())
@@ -88,12 +89,11 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and 100 * len(a & b) >= 80 * len(a | b)]
     first = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 80 * len(a | b):
-                    first[i] = min(first[i], first[j])
+        for i, j in links:
+            first[i] = min(first[i], first[j])
     found = rows(near_duplicates.near_duplicate_groups(frame(spark, texts)))
     assert [found[i]["component_id"] for i in range(len(texts))] == first
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
