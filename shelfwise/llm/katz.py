@@ -5,9 +5,9 @@ the discounts free goes to unseen words, and for each context to the words that
 weight that makes the probabilities sum to exactly 1.  Every token is evaluated the same way: by its pair if that is stored,
 else by its context's backoff weight and the word alone, else as an unknown word.
 
-The word counts form a table as large as the corpus' vocabulary.  Tasks hold only the words that make up at least
-1/2^18 of all tokens; the counts of rarer ones reach the texts by a join, which such words cannot skew.  Pairs
-are stored when both words make up at least 1/2000 of all tokens; rarer pairs are evaluated by backoff.
+Both counts are stored as tables that grow with the corpus.  Tasks hold only the words and pairs that make up at
+least 1/2^18 of all tokens; the values of rarer ones reach the texts by joins, which such keys cannot skew.  Pairs are
+stored for words that tasks hold; a pair with a rarer word is evaluated by backoff.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm import words as W
 from shelfwise.session import work_dir
 
-#: Smallest shares of all tokens at which tasks hold a word's count, and at which its pairs are stored.
-HELD_SHARE, PAIR_SHARE = 2**-18, 1 / 2000
+#: Smallest share of all tokens at which tasks hold a word or a pair; it also bounds their number.
+HELD_SHARE = 2**-18
 #: Counts up to this one are discounted.
 _DISCOUNTED = 5
 #: Stands for the end of a text, and as a context for its beginning.
@@ -70,10 +70,21 @@ def discounts(kinds: dict[int, int]) -> np.ndarray:
     return out
 
 
+def _kinds(counts: DataFrame) -> dict[int, int]:
+    """How many words or pairs occur once, twice and so on, as far as the discounts need it."""
+    few = counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("kinds"))
+    return {r["n"]: r["kinds"] for r in few.collect()}
+
+
 class KatzModel(NamedTuple):
-    """``counts`` has all word counts (word, n); the arrays hold what every task needs."""
+    """Word counts and pairs as tables, and as sorted arrays what every task needs.
+
+    ``counts`` has all words (word, n).  ``pairs`` has the pairs that tasks don't hold (pair, gain): the log10 by which a pair's
+    probability exceeds that of its backoff.  A pair's code is its context's position in ``held`` times their number, plus its word's.
+    """
 
     counts: DataFrame
+    pairs: DataFrame | None
     total: int
     kinds: int
     cut: np.ndarray
@@ -81,9 +92,9 @@ class KatzModel(NamedTuple):
     unknown: float
     held: np.ndarray
     held_n: np.ndarray
-    common: np.ndarray
-    pairs: np.ndarray
     backoff: np.ndarray
+    common: np.ndarray
+    common_gain: np.ndarray
 
     def word(self, n: np.ndarray) -> np.ndarray:
         """Probability of a word alone, from its count."""
@@ -99,11 +110,11 @@ def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(sorted_hashes[at] == hashes, at, -1)
 
 
-def _neighbours(common: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each token and of the one before it among the common words; before a text stands an end."""
-    here = _find(common, tokens)
+def _neighbours(held: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of each token and of the one before it among the held words; before a text stands an end."""
+    here = _find(held, tokens)
     before = np.concatenate([[0], here[:-1]])[:len(here)]
-    before[bounds[:-1]] = _find(common, np.array([_END]))[0]
+    before[bounds[:-1]] = _find(held, np.array([_END]))[0]
     return here, before
 
 
@@ -111,8 +122,7 @@ def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     """Count words and pairs over all of ``docs``; a null text counts as empty."""
     work_dir(docs.sparkSession)
     counts = _count(docs, text, "word", lambda texts: _tokens(texts)[0]).checkpoint()
-    kinds = {r["n"]: r["kinds"] for r in counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(
-        F.count("*").alias("kinds")).collect()}
+    kinds = _kinds(counts)
     total, number = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     cut = discounts(kinds)
     free = sum(r * kinds.get(r, 0) * (1 - cut[r]) for r in range(1, _DISCOUNTED + 1)) / max(1, total)
@@ -122,29 +132,48 @@ def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     held, held_n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(held)
     held, held_n = held[order], held_n[order]
-    common = held[(held_n >= total * PAIR_SHARE) | (held == _END)]
-    size = len(common)
-    model = KatzModel(counts, total, number, cut, (1 - unknown) / (1 - free) if free < 1 else 0.0, unknown, held, held_n,
-                      common, np.zeros((size, size), np.float32), np.ones(size))
+    size = len(held)
+    model = KatzModel(counts, None, total, number, cut, (1 - unknown) / (1 - free) if free < 1 else 0.0, unknown, held, held_n,
+                      np.ones(size), np.zeros(0, np.int64), np.zeros(0))
 
-    def pairs(texts):
-        here, before = _neighbours(common, *_tokens(texts))
+    def codes(texts):
+        here, before = _neighbours(held, *_tokens(texts))
         both = (here >= 0) & (before >= 0)
         return before[both] * size + here[both]
 
-    found = _count(docs, text, "pair", pairs).toArrow()
-    pair, n = found["pair"].to_numpy(), found["n"].to_numpy()
-    few = np.bincount(np.minimum(n, _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)
-    pair_cut = discounts(dict(enumerate(few[:_DISCOUNTED + 2].tolist())))
-    own_n = held_n[_find(held, common)]
-    p = pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n / own_n[pair // size] if size else np.zeros(0)
-    model.pairs.ravel()[pair] = p
-    rest = 1 - np.bincount(pair // size, p, size) if size else np.ones(0)
-    covered = 1 - np.bincount(pair // size, model.word(own_n)[pair % size], size) if size else np.ones(0)
+    found = _count(docs, text, "pair", codes).checkpoint()
+    pair_cut, alone = discounts(_kinds(found)), model.word(held_n)
+
+    def split(batch):
+        pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        context, word = np.divmod(pair, size)
+        return pair, n, context, pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n / held_n[context], alone[word]
+
+    def shares(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, split(batch)[2:])], ["context", "p", "alone"])
+
+    sums = (found.mapInArrow(shares, "context long, p double, alone double").groupBy("context")
+            .agg(F.sum("p").alias("p"), F.sum("alone").alias("alone")).toArrow())
+    taken, covered = np.zeros((2, size))
+    context = sums["context"].to_numpy()
+    taken[context], covered[context] = sums["p"].to_numpy(), sums["alone"].to_numpy()
     # A context whose pairs leave nothing over keeps a little for other words.
-    spare = np.maximum(rest, 1 / (own_n + 1))
-    model.pairs[:] *= ((1 - spare) / np.maximum(1 - rest, 1e-12))[:, None]
-    return model._replace(backoff=spare / np.maximum(covered, 1e-12))
+    spare = np.maximum(1 - taken, 1 / (held_n + 1))
+    backoff = spare / np.maximum(1 - covered, 1e-12)
+    factor = (1 - spare) / np.maximum(taken, 1e-12) / backoff
+
+    def gains(batches):
+        for batch in batches:
+            pair, n, context, p, word = split(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(np.log10(p * factor[context] / word))],
+                                             ["pair", "n", "gain"])
+
+    pairs = found.mapInArrow(gains, "pair long, n long, gain double")
+    often = F.col("n") >= max(1.0, total * HELD_SHARE)
+    common = pairs.where(often).select("pair", "gain").orderBy("pair").toArrow()
+    return model._replace(pairs=pairs.where(~often).select("pair", "gain"), backoff=backoff,
+                          common=common["pair"].to_numpy(), common_gain=common["gain"].to_numpy())
 
 
 def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,7 +183,7 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     alone, with half a count added to every kind) and score (the Katz model).
     """
     work_dir(docs.sparkSession)
-    local = model._replace(counts=None)
+    local = model._replace(counts=None, pairs=None)
     floor = np.log10(model.total + 0.5 * (model.kinds + 1))
 
     def values(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,27 +191,26 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
 
     def compute(texts):
         tokens, bounds = _tokens(texts)
-        at = _find(local.held, tokens)
-        known = at >= 0
-        n = np.where(known, local.held_n[at] if len(local.held) else 0, 0)
+        here, before = _neighbours(local.held, tokens, bounds)
+        known = here >= 0
+        n = np.where(known, local.held_n[here] if len(local.held) else 0, 0)
         base, score = values(n)
-        here, before = _neighbours(local.common, tokens, bounds)
-        context = np.flatnonzero(before >= 0)
-        pair = np.where(here[context] >= 0, local.pairs[before[context], here[context]], 0)
-        stored = pair > 0
-        weight = np.zeros(len(tokens))
-        weight[context] = np.log10(local.backoff[before[context]])
-        weight[context[stored]] = 0
-        score[context[stored]] = np.log10(pair[stored])
         rare = np.flatnonzero(~known)
         base[rare] = score[rare] = 0
-        edges = np.searchsorted(rare, bounds).astype(np.int32)
+        follows = np.flatnonzero(before >= 0)
+        score[follows] += np.log10(local.backoff[before[follows]])
+        both = follows[known[follows]]
+        pair = before[both] * len(local.held) + here[both]
+        at = _find(local.common, pair)
+        score[both[at >= 0]] += local.common_gain[at[at >= 0]]
+        both, pair = both[at < 0], pair[at < 0]
+        lists = [pa.ListArray.from_arrays(np.searchsorted(where, bounds).astype(np.int32), pa.array(keys))
+                 for where, keys in ((rare, tokens[rare].view(np.int64)), (both, pair))]
         return [np.diff(bounds), W.reduce_texts(np.add, known.astype(np.int64), bounds, 0),
-                W.reduce_texts(np.add, base, bounds, 0.0), W.reduce_texts(np.add, score + weight, bounds, 0.0),
-                pa.ListArray.from_arrays(edges, pa.array(tokens[rare].view(np.int64)))]
+                W.reduce_texts(np.add, base, bounds, 0.0), W.reduce_texts(np.add, score, bounds, 0.0), *lists]
 
     found = W.with_text_columns(docs, text, {"doc_id": doc_id}, "n_tokens long, n_known long, base_score double, "
-                                "score double, rare array<long>", compute)
+                                "score double, rare array<long>, pairs array<long>", compute)
     found = found.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
     def add(batches):
@@ -192,10 +220,13 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
                                              ["_row", "known", "base", "katz"])
 
     rare = (found.select("_row", F.explode("rare").alias("word")).join(model.counts, "word", "left").select("_row", "n")
-            .mapInArrow(add, "_row long, known long, base double, katz double")
-            .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "katz")]))
+            .mapInArrow(add, "_row long, known long, base double, katz double"))
+    pairs = (found.select("_row", F.explode("pairs").alias("pair")).join(model.pairs, "pair")
+             .select("_row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("katz")))
+    sums = lambda part: part.groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "katz")])
+    late = sums(sums(rare).unionByName(sums(pairs)))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return found.join(rare, "_row", "left").select("doc_id", "n_tokens", plus("n_known", "known"), plus("base_score", "base"),
+    return found.join(late, "_row", "left").select("doc_id", "n_tokens", plus("n_known", "known"), plus("base_score", "base"),
                                                    plus("score", "katz"))
 
 

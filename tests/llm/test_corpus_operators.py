@@ -272,6 +272,35 @@ def test_katz_counts_are_exact_and_probabilities_sum_to_one(spark):
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["n_known"] == sum(counts[w] > 0 for w in tokens)
     n = np.array([r["n"] for r in model.counts.collect()])
     assert model.word(n).sum() + model.unknown == pytest.approx(1)
-    alone = model.word(model.held_n[katz._find(model.held, model.common)])
-    for row, weight in zip(model.pairs, model.backoff):
-        assert row.sum() + weight * (1 - alone[row > 0].sum()) == pytest.approx(1, abs=1e-4)
+    size, alone = len(model.held), model.word(model.held_n)
+    gains = dict(zip(model.common.tolist(), model.common_gain)) | {r["pair"]: r["gain"] for r in model.pairs.collect()}
+    p, covered = np.zeros(size), np.zeros(size)
+    for pair, gain in gains.items():
+        context, word = divmod(pair, size)
+        p[context] += model.backoff[context] * alone[word] * 10**gain
+        covered[context] += alone[word]
+    assert p + model.backoff * (1 - covered) == pytest.approx(1, abs=1e-6)
+
+
+def test_rare_pairs_count_like_common_ones(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = [prose(rng, 50, "a b c d e") for _ in range(60)]
+    docs = frame(spark, texts)
+    whole = katz.train_katz(docs)
+    assert not whole.pairs.count()
+    monkeypatch.setattr(katz, "HELD_SHARE", 1 / 500)
+    model = katz.train_katz(docs)
+    gains = {r["pair"]: r["gain"] for r in model.pairs.collect()} | dict(zip(model.common.tolist(), model.common_gain))
+    assert model.pairs.count() and len(model.common) and len(model.held) < len(whole.held)
+    at = lambda word: int(katz._find(model.held, np.array([katz._END]) if word is None else katz._tokens(pa.array([word]))[0][:1])[0])
+    counts = Counter(w for t in texts for w in [*t.split(), None])
+    found = rows(katz.score_katz(docs, model))
+    for i, text in enumerate(texts):
+        score, before = 0.0, at(None)
+        for word in [*text.split(), None]:
+            here = at(word)
+            score += math.log10(model.word(np.array([counts[word]]))[0])
+            if before >= 0:
+                score += math.log10(model.backoff[before]) + (gains.get(before * len(model.held) + here, 0) if here >= 0 else 0)
+            before = here
+        assert found[i]["score"] == pytest.approx(score)
