@@ -1,6 +1,6 @@
 """Prose quality: the perplexity of each text under a modified Kneser-Ney model of trusted text.
 
-The model predicts letters and signs from the two before them.  Its counts come from trusted documents by a sharded
+The model predicts letters and signs from the two before them.  Its counts come from all trusted documents by a sharded
 count of n-grams; with 64 signs the table has at most 64^3 rows, so scoring looks n-grams up in a small
 array in each task instead of joining them.  A text is kept while its perplexity lies between two quantiles of the
 trusted documents of its language: noise and shouting lie above them, endless repetition often below.
@@ -103,9 +103,8 @@ def quality_limits(scores: DataFrame, labels: DataFrame, low: float = 0.001, hig
     They are quantiles over all trusted documents of the language, widened by ``slack``.  Documents without a
     language form a group of their own.
     """
-    trusted = scores.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     ends = F.percentile_approx("perplexity", F.array(F.lit(low), F.lit(high)), 10000)
-    return trusted.groupBy(F.coalesce("lang", F.lit("")).alias("group")).agg(ends.alias("ends")).select(
+    return trusted_documents(scores, labels).groupBy(F.coalesce("lang", F.lit("")).alias("group")).agg(ends.alias("ends")).select(
         "group", (F.col("ends")[0] / slack).alias("lowest"), (F.col("ends")[1] * slack).alias("highest"))
 
 
@@ -116,11 +115,9 @@ def judge(scored: DataFrame, limits: DataFrame, lang: str, score: str) -> DataFr
             .withColumn("_kept", F.coalesce(F.col(score).between(F.col("_lowest"), F.col("_highest")), F.lit(True))))
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, most: int = 8000) -> DataFrame:
-    """At most ``most`` documents labelled as good, the same ones on every run."""
-    chosen = (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Without trusted documents everything stays.
     """
-    model = train_quality(trusted_sample(docs, labels))
+    model = train_quality(trusted_documents(docs, labels))
     limits = quality_limits(quality_scores(docs, model), labels).checkpoint()
     names = docs.columns
     scored = W.with_text_columns(docs, "text", {f"_{i}": c for i, c in enumerate(names)}, "_score double",
@@ -140,7 +137,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document of the documents table, the limits of its language, and whether it is kept."""
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
-    scores = quality_scores(docs, train_quality(trusted_sample(docs, labels))).checkpoint()
+    scores = quality_scores(docs, train_quality(trusted_documents(docs, labels))).checkpoint()
     return judge(scores, quality_limits(scores, labels), "lang", "perplexity").select(
         "doc_id", "lang", "perplexity", F.col("_lowest").alias("lowest"), F.col("_highest").alias("highest"),
         F.col("_kept").alias("kept"))
