@@ -79,8 +79,8 @@ def _kinds(counts: DataFrame) -> dict[int, int]:
 class KatzModel(NamedTuple):
     """Word counts and pairs as tables, and as sorted arrays what every task needs.
 
-    ``counts`` has all words (word, n).  ``pairs`` has the pairs that tasks don't hold (pair, gain): the log10 by which a pair's
-    probability exceeds that of its backoff.  A pair's code is its context's position in ``held`` times their number, plus its word's.
+    ``counts`` has all words (word, n), ``pairs`` the pairs that tasks don't hold (pair, n).  A pair's code is its
+    context's position in ``held`` times their number, plus its word's.
     """
 
     counts: DataFrame
@@ -93,6 +93,8 @@ class KatzModel(NamedTuple):
     held: np.ndarray
     held_n: np.ndarray
     backoff: np.ndarray
+    pair_cut: np.ndarray
+    factor: np.ndarray
     common: np.ndarray
     common_gain: np.ndarray
 
@@ -101,6 +103,11 @@ class KatzModel(NamedTuple):
         seen = self.scale * self.cut[np.minimum(n, _DISCOUNTED + 1)] * n / max(1, self.total)
         return np.where(n > 0, seen, self.unknown)
 
+    def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The log10 by which the probability of a pair, from its code and count, exceeds that of its backoff."""
+        context, word = np.divmod(pair, max(1, len(self.held)))
+        return np.log10(self.pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n * self.factor[context] / self.word(self.held_n[word]))
+
 
 def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Positions of hashes in a sorted array, or -1."""
@@ -134,7 +141,7 @@ def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     held, held_n = held[order], held_n[order]
     size = len(held)
     model = KatzModel(counts, None, total, number, cut, (1 - unknown) / (1 - free) if free < 1 else 0.0, unknown, held, held_n,
-                      np.ones(size), np.zeros(0, np.int64), np.zeros(0))
+                      np.ones(size), np.ones(0), np.ones(size), np.zeros(0, np.int64), np.zeros(0))
 
     def codes(texts):
         here, before = _neighbours(held, *_tokens(texts))
@@ -144,14 +151,12 @@ def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     found = _count(docs, text, "pair", codes).checkpoint()
     pair_cut, alone = discounts(_kinds(found)), model.word(held_n)
 
-    def split(batch):
-        pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        context, word = np.divmod(pair, size)
-        return pair, n, context, pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n / held_n[context], alone[word]
-
     def shares(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, split(batch)[2:])], ["context", "p", "alone"])
+            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            context, word = np.divmod(pair, size)
+            p = pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n / held_n[context]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (context, p, alone[word]))], ["context", "p", "alone"])
 
     sums = (found.mapInArrow(shares, "context long, p double, alone double").groupBy("context")
             .agg(F.sum("p").alias("p"), F.sum("alone").alias("alone")).toArrow())
@@ -161,19 +166,12 @@ def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     # A context whose pairs leave nothing over keeps a little for other words.
     spare = np.maximum(1 - taken, 1 / (held_n + 1))
     backoff = spare / np.maximum(1 - covered, 1e-12)
-    factor = (1 - spare) / np.maximum(taken, 1e-12) / backoff
-
-    def gains(batches):
-        for batch in batches:
-            pair, n, context, p, word = split(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(np.log10(p * factor[context] / word))],
-                                             ["pair", "n", "gain"])
-
-    pairs = found.mapInArrow(gains, "pair long, n long, gain double")
+    model = model._replace(backoff=backoff, pair_cut=pair_cut,
+                           factor=(1 - spare) / np.maximum(taken, 1e-12) / backoff / held_n)
     often = F.col("n") >= max(1.0, total * HELD_SHARE)
-    common = pairs.where(often).select("pair", "gain").orderBy("pair").toArrow()
-    return model._replace(pairs=pairs.where(~often).select("pair", "gain"), backoff=backoff,
-                          common=common["pair"].to_numpy(), common_gain=common["gain"].to_numpy())
+    common = found.where(often).orderBy("pair").toArrow()
+    pair, n = common["pair"].to_numpy(), common["n"].to_numpy()
+    return model._replace(pairs=found.where(~often), common=pair, common_gain=model.gain(pair, n))
 
 
 def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,10 +219,16 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
 
     rare = (found.select("_row", F.explode("rare").alias("word")).join(model.counts, "word", "left").select("_row", "n")
             .mapInArrow(add, "_row long, known long, base double, katz double"))
-    pairs = (found.select("_row", F.explode("pairs").alias("pair")).join(model.pairs, "pair")
-             .select("_row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("katz")))
-    sums = lambda part: part.groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "katz")])
-    late = sums(sums(rare).unionByName(sums(pairs)))
+
+    def add_gains(batches):
+        for batch in batches:
+            gain = local.gain(batch.column(1).to_numpy(), batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain)], ["_row", "katz"])
+
+    pairs = (found.select("_row", F.explode("pairs").alias("pair")).join(model.pairs, "pair").select("_row", "pair", "n")
+             .mapInArrow(add_gains, "_row long, katz double"))
+    late = (rare.unionByName(pairs, allowMissingColumns=True).groupBy("_row")
+            .agg(*[F.sum(c).alias(c) for c in ("known", "base", "katz")]))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return found.join(late, "_row", "left").select("doc_id", "n_tokens", plus("n_known", "known"), plus("base_score", "base"),
                                                    plus("score", "katz"))

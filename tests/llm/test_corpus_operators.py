@@ -259,6 +259,12 @@ def test_fingerprints_follow_weighted_jaccard(spark):
     assert found[41]["fingerprint"] == found[42]["fingerprint"] and found[41]["near_next"] == 1
 
 
+def pair_gains(model) -> dict:
+    stored = model.pairs.toPandas()
+    rare = model.gain(stored["pair"].to_numpy(), stored["n"].to_numpy())
+    return dict(zip(model.common.tolist(), model.common_gain)) | dict(zip(stored["pair"], rare))
+
+
 def test_katz_counts_are_exact_and_probabilities_sum_to_one(spark):
     rng = random.Random(12)
     texts = [prose(rng, 50, "a b c d") for _ in range(80)] + [None, ""]
@@ -273,7 +279,7 @@ def test_katz_counts_are_exact_and_probabilities_sum_to_one(spark):
     n = np.array([r["n"] for r in model.counts.collect()])
     assert model.word(n).sum() + model.unknown == pytest.approx(1)
     size, alone = len(model.held), model.word(model.held_n)
-    gains = dict(zip(model.common.tolist(), model.common_gain)) | {r["pair"]: r["gain"] for r in model.pairs.collect()}
+    gains = pair_gains(model)
     p, covered = np.zeros(size), np.zeros(size)
     for pair, gain in gains.items():
         context, word = divmod(pair, size)
@@ -290,7 +296,7 @@ def test_rare_pairs_count_like_common_ones(spark, monkeypatch):
     assert not whole.pairs.count()
     monkeypatch.setattr(katz, "HELD_SHARE", 1 / 500)
     model = katz.train_katz(docs)
-    gains = {r["pair"]: r["gain"] for r in model.pairs.collect()} | dict(zip(model.common.tolist(), model.common_gain))
+    gains = pair_gains(model)
     assert model.pairs.count() and len(model.common) and len(model.held) < len(whole.held)
     at = lambda word: int(katz._find(model.held, np.array([katz._END]) if word is None else katz._tokens(pa.array([word]))[0][:1])[0])
     counts = Counter(w for t in texts for w in [*t.split(), None])
