@@ -1,15 +1,14 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text's terms are its runs of five words, weighted by how often they occur.  For each sample, every term
-has two gamma variates and a uniform one, the same in all documents; they and the weight give the term a value, and the
-smallest value names the sample.  Two fingerprints agree in a sample with the probability of the texts'
-generalised Jaccard similarity: the sum of smaller weights over the sum of larger ones.
+draws its variates from its own hash, so they are the same in all documents; they and the weight give the term a value, and
+the smallest value names the sample.  Two fingerprints agree in a sample with the probability of the texts'
+generalised Jaccard similarity, however long they are: the sum of smaller weights over the sum of larger ones.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +19,27 @@ from shelfwise.llm import words as W
 
 SAMPLES = 128
 _TERM_WORDS = 5
-#: Terms draw their variates from a pool, anew for each sample.  2^18 draws fit in a processor's cache; two terms
-#: share one with a chance of four in a million, which adds 0.1 % to the likeness of unrelated texts of 500 words.
-_POOL_BITS = 18
+#: An odd multiplier for each sample; a term's product with it is the term's uniform variate.
+_FACTORS = np.random.default_rng(17).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@cache
-def _pool() -> tuple[np.ndarray, ...]:
-    """The variates r, log c and beta, the value of weight 1, and a multiplier for each sample."""
-    draw = np.random.default_rng(17)
-    r, c = draw.gamma(2, 1, (2, 1 << _POOL_BITS)).astype(np.float32)
-    beta = draw.random(1 << _POOL_BITS, np.float32)
-    factors = draw.integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return r, np.log(c), beta, np.log(c) - r * (1 - beta), factors
+def _exponential(uniform: np.ndarray) -> np.ndarray:
+    """Exponential variates that ascend with 64-bit uniform ones."""
+    return -np.log1p(-((uniform >> np.uint64(12)) + 0.5) * 2.0**-52)
+
+
+def _heavier(single: np.ndarray, amount: np.ndarray) -> np.ndarray:
+    """The values of terms whose weights have the logarithms ``amount``, from their values at weight 1.
+
+    Consistent weighted sampling takes gamma variates r and c of shape 2 and a uniform one, beta.  At weight 1 its value
+    c * exp(-r * (1 - beta)) is exponential, so r, c and beta follow from that value and two more exponential variates,
+    and a term of weight 1 needs none of them.  Values are returned on the uniform scale of ``single``.
+    """
+    value, rest, part = (_exponential(x) for x in (single, W.mix(single), W.mix(single + np.uint64(1))))
+    r = np.log1p(rest / value) + part
+    steps = np.floor((amount + part) / r)
+    share = np.minimum(-np.expm1(-value * np.exp(-r * steps)), 1 - 2.0**-53)
+    return np.where(steps > 0, (share * 2.0**64).astype(np.uint64), single)
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -41,19 +48,14 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     terms, bounds, weights = W.distinct(*W.shingles(found.hashes, found.bounds, _TERM_WORDS))
     terms = W.mix(terms + np.uint64(1))
     heavy = np.flatnonzero(weights > 1)
-    amount = np.log(weights[heavy]).astype(np.float32)
-    r, log_c, beta, single, factors = _pool()
+    amount = np.log(weights[heavy])
     out = np.zeros((len(texts), SAMPLES), np.uint16)
-    drawn, values = np.empty(len(terms), np.int64), np.empty(len(terms), np.float32)
-    for k, factor in enumerate(factors):
-        np.right_shift(terms * factor, np.uint64(64 - _POOL_BITS), out=drawn.view(np.uint64))
-        np.take(single, drawn, out=values, mode="clip")
+    values = np.empty(len(terms), np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        np.multiply(terms, factor, out=values)
         if len(heavy):
-            own = drawn[heavy]
-            steps = np.floor(amount / r[own] + beta[own])
-            values[heavy] = log_c[own] - r[own] * (steps - beta[own] + 1)
-        least = W.reduce_texts(np.minimum, values, bounds, 0.0)
-        out[:, k] = W.mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)
+            values[heavy] = _heavier(values[heavy], amount)
+        out[:, k] = W.mix(W.reduce_texts(np.minimum, values, bounds, 0)) >> np.uint64(48)
     out[np.diff(bounds) == 0] = 0
     return out
 

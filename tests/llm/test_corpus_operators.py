@@ -259,6 +259,21 @@ def test_fingerprints_follow_weighted_jaccard(spark):
     assert found[41]["fingerprint"] == found[42]["fingerprint"] and found[41]["near_next"] == 1
 
 
+def test_fingerprints_of_long_and_of_repetitive_texts():
+    draw = np.random.default_rng(14)
+    long = pa.array([" ".join(map(str, draw.integers(0, 10**6, 300_000))) for _ in range(2)])
+    a, b = fingerprints.fingerprints(long)
+    assert (a == b).mean() < 0.03
+    gaps = []
+    for _ in range(60):
+        parts = [" ".join(map(str, draw.integers(0, 10**6, 40))) for _ in range(4)]
+        texts = [" ".join(parts[i] for i in order) for order in ((0, 0, 0, 0, 0, 1, 1, 2), (0, 0, 1, 1, 1, 3))]
+        x, y = (Counter(tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)) for t in texts)
+        a, b = fingerprints.fingerprints(pa.array(texts))
+        gaps.append((a == b).mean() - sum((x & y).values()) / sum((x | y).values()))
+    assert abs(np.mean(gaps)) < 0.02 and np.std(gaps) < 0.07
+
+
 def pair_gains(model) -> dict:
     stored = model.pairs.toPandas()
     rare = model.gain(stored["pair"].to_numpy(), stored["n"].to_numpy())
