@@ -5,14 +5,12 @@ the discounts free goes to unseen words, and for each context to the words that
 weight that makes the probabilities sum to exactly 1.  Every token is evaluated the same way: by its pair if that is stored,
 else by its context's backoff weight and the word alone, else as an unknown word.
 
-Both counts are stored as tables that grow with the corpus.  Tasks hold only the words and pairs that make up at
-least 1/2^18 of all tokens; the values of rarer ones reach the texts by joins, which such keys cannot skew.  Pairs are
-stored for words that tasks hold; a pair with a rarer word is evaluated by backoff.
+All words and all pairs are stored as tables that grow with the corpus.  Tasks hold only the words and pairs that make up
+at least 1/2^18 of all tokens; the values of rarer ones reach the texts by joins, which such keys cannot skew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
-from shelfwise.session import work_dir
+from shelfwise.session import job_dir, work_dir
 
 #: Smallest share of all tokens at which tasks hold a word or a pair; it also bounds their number.
 HELD_SHARE = 2**-18
@@ -37,25 +35,41 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.bounds[1:], _END), found.bounds + np.arange(len(found.bounds))
 
 
-def _count(docs: DataFrame, text: str, name: str, codes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each code occurs in all texts, counted in the tasks first."""
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each context and the word after it."""
+    return W.mix(W.mix(context) + word)
+
+
+def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each one; before a text stands an end."""
+    before = np.concatenate([[_END], tokens[:-1]])[:len(tokens)]
+    before[bounds[:-1]] = _END
+    return before
+
+
+def _count(docs: DataFrame, text: str, pairs: bool) -> DataFrame:
+    """How often each word, or each context and word, occurs in all texts, counted in the tasks first."""
+    names = ["context", "word"] if pairs else ["word"]
+
     def run(batches):
         held = []
         for batch in batches:
             for _, texts in W.slices(batch.column(0)):
-                held.append(codes(texts))
-                if sum(map(len, held)) > 4_000_000:
+                tokens, bounds = _tokens(texts)
+                held.append((_contexts(tokens, bounds), tokens) if pairs else (tokens,))
+                if sum(len(x[0]) for x in held) > 4_000_000:
                     yield flush(held)
         if held:
             yield flush(held)
 
     def flush(held):
-        found, n = np.unique(np.concatenate(held), return_counts=True)
+        columns = [np.concatenate(x) for x in zip(*held)]
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [name, "n"])
+        _, first, n = np.unique(_pair(*columns) if pairs else columns[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in columns), pa.array(n)], [*names, "n"])
 
-    return (docs.select(F.col(text).cast("string")).mapInArrow(run, f"{name} long, n long")
-            .groupBy(name).agg(F.sum("n").alias("n")))
+    return (docs.select(F.col(text).cast("string")).mapInArrow(run, ", ".join(f"{x} long" for x in [*names, "n"]))
+            .groupBy(*names).agg(F.sum("n").alias("n")))
 
 
 def discounts(kinds: dict[int, int]) -> np.ndarray:
@@ -77,13 +91,13 @@ def _kinds(counts: DataFrame) -> dict[int, int]:
 
 
 class KatzModel(NamedTuple):
-    """Word counts and pairs as tables, and as sorted arrays what every task needs.
+    """Words and pairs as tables, and as sorted arrays those that every task needs.
 
-    ``counts`` has all words (word, n), ``pairs`` the pairs that tasks don't hold (pair, n).  A pair's code is its
-    context's position in ``held`` times their number, plus its word's.
+    ``words`` has all words (word, n, backoff), ``pairs`` the pairs that tasks don't hold (pair, gain).  ``backoff`` is the log10 of a
+    context's backoff weight, and ``gain`` the log10 by which a pair's probability exceeds that of its backoff.
     """
 
-    counts: DataFrame
+    words: DataFrame | None
     pairs: DataFrame | None
     total: int
     kinds: int
@@ -93,8 +107,6 @@ class KatzModel(NamedTuple):
     held: np.ndarray
     held_n: np.ndarray
     backoff: np.ndarray
-    pair_cut: np.ndarray
-    factor: np.ndarray
     common: np.ndarray
     common_gain: np.ndarray
 
@@ -103,11 +115,6 @@ class KatzModel(NamedTuple):
         seen = self.scale * self.cut[np.minimum(n, _DISCOUNTED + 1)] * n / max(1, self.total)
         return np.where(n > 0, seen, self.unknown)
 
-    def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The log10 by which the probability of a pair, from its code and count, exceeds that of its backoff."""
-        context, word = np.divmod(pair, max(1, len(self.held)))
-        return np.log10(self.pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n * self.factor[context] / self.word(self.held_n[word]))
-
 
 def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Positions of hashes in a sorted array, or -1."""
@@ -117,61 +124,62 @@ def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(sorted_hashes[at] == hashes, at, -1)
 
 
-def _neighbours(held: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each token and of the one before it among the held words; before a text stands an end."""
-    here = _find(held, tokens)
-    before = np.concatenate([[0], here[:-1]])[:len(here)]
-    before[bounds[:-1]] = _find(held, np.array([_END]))[0]
-    return here, before
+def _discounted(cut: np.ndarray, n: str) -> Column:
+    """Counts after their discounts."""
+    return F.array(*[F.lit(float(x)) for x in cut])[F.least(n, F.lit(_DISCOUNTED + 1)).cast("int")] * F.col(n)
+
+
+def _with_values(rows: DataFrame, key: str, table: DataFrame, often: Column) -> DataFrame:
+    """Join ``rows`` to the table's row of their key; keys that occur often are broadcast, so that none fills a task."""
+    frequent = F.broadcast(table.where(often))
+    rare = rows.join(frequent.select(key), key, "left_anti").join(table.where(~often), key)
+    return rows.join(frequent, key).unionByName(rare)
 
 
 def train_katz(docs: DataFrame, text: str = "text") -> KatzModel:
     """Count words and pairs over all of ``docs``; a null text counts as empty."""
-    work_dir(docs.sparkSession)
-    counts = _count(docs, text, "word", lambda texts: _tokens(texts)[0]).checkpoint()
+    folder = job_dir(docs.sparkSession, "katz")
+    counts = _count(docs, text, False).checkpoint()
     kinds = _kinds(counts)
     total, number = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     cut = discounts(kinds)
     free = sum(r * kinds.get(r, 0) * (1 - cut[r]) for r in range(1, _DISCOUNTED + 1)) / max(1, total)
     unknown = max(free, 1 / (total + 1))
+    scale = (1 - unknown) / (1 - free) if free < 1 else 0.0
 
-    table = counts.where(F.col("n") >= max(1.0, total * HELD_SHARE)).toArrow()
-    held, held_n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(held)
-    held, held_n = held[order], held_n[order]
-    size = len(held)
-    model = KatzModel(counts, None, total, number, cut, (1 - unknown) / (1 - free) if free < 1 else 0.0, unknown, held, held_n,
-                      np.ones(size), np.ones(0), np.ones(size), np.zeros(0, np.int64), np.zeros(0))
+    _count(docs, text, True).write.parquet(f"{folder}/pairs")
+    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
+    pair_cut, least = discounts(_kinds(pairs)), max(1.0, total * HELD_SHARE)
+    alone = counts.select("word", F.col("n").alias("word_n"), (_discounted(cut, "n") * scale / max(1, total)).alias("alone"))
+    found = _with_values(pairs.withColumn("part", _discounted(pair_cut, "n")), "word", alone, F.col("word_n") >= least)
 
-    def codes(texts):
-        here, before = _neighbours(held, *_tokens(texts))
-        both = (here >= 0) & (before >= 0)
-        return before[both] * size + here[both]
+    # A context whose pairs leave nothing over keeps a little for other words.
+    spare = F.greatest(1 - F.col("part") / F.col("n"), 1 / (F.col("n") + 1))
+    backoff = F.log10(F.col("spare") / F.greatest(1 - F.col("alone"), F.lit(1e-12)))
+    contexts = (found.groupBy("context").agg(*[F.sum(c).alias(c) for c in ("n", "part", "alone")]).withColumn("spare", spare)
+                .select("context", F.col("n").alias("context_n"), backoff.alias("backoff"),
+                        (F.log10((1 - F.col("spare")) / F.col("part")) - backoff).alias("lift")).checkpoint())
+    gains = _with_values(found, "context", contexts.drop("backoff"), F.col("context_n") >= least).select(
+        "context", "word", "n", (F.log10(F.col("part") / F.col("alone")) + F.col("lift")).alias("gain"))
+
+    def coded(batches):
+        for batch in batches:
+            context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair(context, word).view(np.int64)), batch.column(3)], ["pair", "gain"])
 
-    found = _count(docs, text, "pair", codes).checkpoint()
-    pair_cut, alone = discounts(_kinds(found)), model.word(held_n)
+    # Every token is also the context of another one, so contexts have the counts of words.
+    words = contexts.select(F.col("context").alias("word"), F.col("context_n").alias("n"), "backoff")
+    held, common = (_sorted(x.toArrow()) for x in (
+        words.where(F.col("n") >= least), gains.where(F.col("n") >= least).mapInArrow(coded, "pair long, gain double")))
+    return KatzModel(words, gains.where(F.col("n") < least).mapInArrow(coded, "pair long, gain double"), total, number, cut, scale,
+                     unknown, *held, *common)
 
-    def shares(batches):
-        for batch in batches:
-            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            context, word = np.divmod(pair, size)
-            p = pair_cut[np.minimum(n, _DISCOUNTED + 1)] * n / held_n[context]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (context, p, alone[word]))], ["context", "p", "alone"])
-
-    sums = (found.mapInArrow(shares, "context long, p double, alone double").groupBy("context")
-            .agg(F.sum("p").alias("p"), F.sum("alone").alias("alone")).toArrow())
-    taken, covered = np.zeros((2, size))
-    context = sums["context"].to_numpy()
-    taken[context], covered[context] = sums["p"].to_numpy(), sums["alone"].to_numpy()
-    # A context whose pairs leave nothing over keeps a little for other words.
-    spare = np.maximum(1 - taken, 1 / (held_n + 1))
-    backoff = spare / np.maximum(1 - covered, 1e-12)
-    model = model._replace(backoff=backoff, pair_cut=pair_cut,
-                           factor=(1 - spare) / np.maximum(taken, 1e-12) / backoff / held_n)
-    often = F.col("n") >= max(1.0, total * HELD_SHARE)
-    common = found.where(often).orderBy("pair").toArrow()
-    pair, n = common["pair"].to_numpy(), common["n"].to_numpy()
-    return model._replace(pairs=found.where(~often), common=pair, common_gain=model.gain(pair, n))
+
+def _sorted(table: pa.Table) -> list[np.ndarray]:
+    """The columns of a table as arrays in the order of the first, which holds hashes."""
+    first, *others = (c.to_numpy() for c in table.columns)
+    order = np.argsort(first.view(np.uint64))
+    return [first.view(np.uint64)[order], *(x[order] for x in others)]
 
 
 def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,7 +189,7 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     alone, with half a count added to every kind) and score (the Katz model).
     """
     work_dir(docs.sparkSession)
-    local = model._replace(counts=None, pairs=None)
+    local = model._replace(words=None, pairs=None)
     floor = np.log10(model.total + 0.5 * (model.kinds + 1))
 
     def values(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,21 +197,18 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
 
     def compute(texts):
         tokens, bounds = _tokens(texts)
-        here, before = _neighbours(local.held, tokens, bounds)
-        known = here >= 0
-        n = np.where(known, local.held_n[here] if len(local.held) else 0, 0)
-        base, score = values(n)
-        rare = np.flatnonzero(~known)
-        base[rare] = score[rare] = 0
-        follows = np.flatnonzero(before >= 0)
-        score[follows] += np.log10(local.backoff[before[follows]])
-        both = follows[known[follows]]
-        pair = before[both] * len(local.held) + here[both]
+        here = _find(local.held, tokens)
+        known, rare = here >= 0, np.flatnonzero(here < 0)
+        base, score = np.zeros((2, len(tokens)))
+        base[known], score[known] = values(local.held_n[here[known]])
+        # The contexts of a text are its tokens, since an end stands before it.
+        score[known] += local.backoff[here[known]]
+        pair = _pair(_contexts(tokens, bounds), tokens)
         at = _find(local.common, pair)
-        score[both[at >= 0]] += local.common_gain[at[at >= 0]]
-        both, pair = both[at < 0], pair[at < 0]
-        lists = [pa.ListArray.from_arrays(np.searchsorted(where, bounds).astype(np.int32), pa.array(keys))
-                 for where, keys in ((rare, tokens[rare].view(np.int64)), (both, pair))]
+        score[at >= 0] += local.common_gain[at[at >= 0]]
+        other = np.flatnonzero(at < 0)
+        lists = [pa.ListArray.from_arrays(np.searchsorted(where, bounds).astype(np.int32), pa.array(keys[where].view(np.int64)))
+                 for where, keys in ((rare, tokens), (other, pair))]
         return [np.diff(bounds), W.reduce_texts(np.add, known.astype(np.int64), bounds, 0),
                 W.reduce_texts(np.add, base, bounds, 0.0), W.reduce_texts(np.add, score, bounds, 0.0), *lists]
 
@@ -214,19 +219,14 @@ def score_katz(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     def add(batches):
         for batch in batches:
             n = batch.column(1).fill_null(0).to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((n > 0).astype(np.int64)), *map(pa.array, values(n))],
-                                             ["_row", "known", "base", "katz"])
+            base, score = values(n)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (
+                (n > 0).astype(np.int64), base, score + batch.column(2).fill_null(0.0).to_numpy()))], ["_row", "known", "base", "katz"])
 
-    rare = (found.select("_row", F.explode("rare").alias("word")).join(model.counts, "word", "left").select("_row", "n")
+    rare = (found.select("_row", F.explode("rare").alias("word")).join(model.words, "word", "left").select("_row", "n", "backoff")
             .mapInArrow(add, "_row long, known long, base double, katz double"))
-
-    def add_gains(batches):
-        for batch in batches:
-            gain = local.gain(batch.column(1).to_numpy(), batch.column(2).to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain)], ["_row", "katz"])
-
-    pairs = (found.select("_row", F.explode("pairs").alias("pair")).join(model.pairs, "pair").select("_row", "pair", "n")
-             .mapInArrow(add_gains, "_row long, katz double"))
+    pairs = (found.select("_row", F.explode("pairs").alias("pair")).join(model.pairs, "pair")
+             .select("_row", F.col("gain").alias("katz")))
     late = (rare.unionByName(pairs, allowMissingColumns=True).groupBy("_row")
             .agg(*[F.sum(c).alias(c) for c in ("known", "base", "katz")]))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)

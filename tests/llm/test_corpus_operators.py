@@ -275,9 +275,9 @@ def test_fingerprints_of_long_and_of_repetitive_texts():
 
 
 def pair_gains(model) -> dict:
+    """Gains of all pairs by their hash."""
     stored = model.pairs.toPandas()
-    rare = model.gain(stored["pair"].to_numpy(), stored["n"].to_numpy())
-    return dict(zip(model.common.tolist(), model.common_gain)) | dict(zip(stored["pair"], rare))
+    return dict(zip(model.common.tolist(), model.common_gain)) | dict(zip(stored["pair"].to_numpy().view(np.uint64).tolist(), stored["gain"]))
 
 
 def test_katz_counts_are_exact_and_probabilities_sum_to_one(spark):
@@ -291,19 +291,16 @@ def test_katz_counts_are_exact_and_probabilities_sum_to_one(spark):
         tokens = [*(text or "").split(), None]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in tokens)
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["n_known"] == sum(counts[w] > 0 for w in tokens)
-    n = np.array([r["n"] for r in model.counts.collect()])
-    assert model.word(n).sum() + model.unknown == pytest.approx(1)
-    size, alone = len(model.held), model.word(model.held_n)
+    words = model.words.toPandas()
+    hashes, alone = words["word"].to_numpy().view(np.uint64), model.word(words["n"].to_numpy())
+    assert len(words) == kinds and alone.sum() + model.unknown == pytest.approx(1)
     gains = pair_gains(model)
-    p, covered = np.zeros(size), np.zeros(size)
-    for pair, gain in gains.items():
-        context, word = divmod(pair, size)
-        p[context] += model.backoff[context] * alone[word] * 10**gain
-        covered[context] += alone[word]
-    assert p + model.backoff * (1 - covered) == pytest.approx(1, abs=1e-6)
+    for context, backoff in zip(hashes, words["backoff"]):
+        gain = [gains.get(x, 0) for x in katz._pair(np.full(kinds, context), hashes).tolist()]
+        assert 10**backoff * ((alone * 10**np.array(gain)).sum() + model.unknown) == pytest.approx(1, abs=1e-6)
 
 
-def test_rare_pairs_count_like_common_ones(spark, monkeypatch):
+def test_every_pair_counts_however_rare_its_words(spark, monkeypatch):
     rng = random.Random(13)
     texts = [prose(rng, 50, "a b c d e") for _ in range(60)]
     docs = frame(spark, texts)
@@ -311,17 +308,20 @@ def test_rare_pairs_count_like_common_ones(spark, monkeypatch):
     assert not whole.pairs.count()
     monkeypatch.setattr(katz, "HELD_SHARE", 1 / 500)
     model = katz.train_katz(docs)
-    gains = pair_gains(model)
+    seen = {(a, b) for t in texts for a, b in zip([None, *t.split()], [*t.split(), None])}
     assert model.pairs.count() and len(model.common) and len(model.held) < len(whole.held)
-    at = lambda word: int(katz._find(model.held, np.array([katz._END]) if word is None else katz._tokens(pa.array([word]))[0][:1])[0])
-    counts = Counter(w for t in texts for w in [*t.split(), None])
-    found = rows(katz.score_katz(docs, model))
+    assert len(pair_gains(model)) == len(pair_gains(whole)) == len(seen)
+    new = frame(spark, [*texts, *(prose(rng, 50, "a b c d e f") for _ in range(20))])
+    expected, found = rows(katz.score_katz(new, whole)), rows(katz.score_katz(new, model))
+    gains, counts = pair_gains(model), Counter(w for t in texts for w in [*t.split(), None])
+    code = lambda word: np.array([katz._END]) if word is None else katz._tokens(pa.array([word]))[0][:1]
+    backoff = {int(w) % 2**64: b for w, b in model.words.select("word", "backoff").collect()}
+    for i, row in found.items():
+        assert row["score"] == pytest.approx(expected[i]["score"])
     for i, text in enumerate(texts):
-        score, before = 0.0, at(None)
+        score, before = 0.0, None
         for word in [*text.split(), None]:
-            here = at(word)
-            score += math.log10(model.word(np.array([counts[word]]))[0])
-            if before >= 0:
-                score += math.log10(model.backoff[before]) + (gains.get(before * len(model.held) + here, 0) if here >= 0 else 0)
-            before = here
+            pair = int(katz._pair(code(before), code(word))[0])
+            score += math.log10(model.word(np.array([counts[word]]))[0]) + backoff[int(code(before)[0])] + gains[pair]
+            before = word
         assert found[i]["score"] == pytest.approx(score)
