@@ -1,19 +1,22 @@
-"""Prose quality: the perplexity of each text under a modified Kneser-Ney model of trusted text.
+"""Prose quality: the perplexity of each text under models of trusted text, by words and by signs.
 
-The model predicts letters and signs from the two before them.  Its counts come from all trusted documents by a sharded
-count of n-grams; with 64 signs the table has at most 64^3 rows, so scoring looks n-grams up in a small
-array in each task instead of joining them.  A text is kept while its perplexity lies between two quantiles of the
-trusted documents of its language: noise and shouting lie above them, endless repetition often below.
+The word model counts all words and word pairs of the trusted documents in tables that grow with them, and documents meet it by
+joins.  Each half of the documents is judged by the trusted ones of the other half, so that no text is its own model.
+The sign model is a modified Kneser-Ney model that predicts letters and signs from the two before them; with 64 signs it has at most
+64^3 rows and fits in every task.  A text is kept while both perplexities lie between two quantiles of the
+trusted documents of its language: noise and shouting lie above them, endless repetition below.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
+from shelfwise.llm.katz import score_katz, train_katz
+from shelfwise.session import work_dir
 
 _N = 64
 _START = _N - 1
@@ -120,6 +123,38 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
+def _key(text: str) -> Column:
+    """Tells documents apart that share a doc_id."""
+    return F.xxhash64("doc_id", F.col(text).cast("string"))
+
+
+def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", steady: int = 20) -> DataFrame:
+    """doc_id, lang, key, group and word_perplexity of every whole text (doc_id, text, lang).
+
+    Texts of a group have the same language and were scored by the same model.  ``steady`` words as probable as those of
+    the group's trusted documents are added, so that short texts don't scatter.
+    """
+    work_dir(docs.sparkSession)
+    half = F.crc32(F.coalesce(F.col(text).cast("string"), F.lit(""))) % 2
+    trusted, parts = trusted_documents(docs, labels), []
+    for k in (0, 1):
+        own = F.struct("doc_id", "lang", _key(text).alias("key"), F.concat(F.lit(f"{k} "), F.coalesce("lang", F.lit(""))).alias("group"))
+        scores = score_katz(docs.where(half == k).select(own.alias("own"), text), train_katz(trusted.where(half != k), text), "own", text)
+        parts.append(scores.select("doc_id.*", "n_tokens", "score"))
+    scores = parts[0].unionByName(parts[1]).checkpoint()
+    usual = trusted_documents(scores, labels).groupBy("group").agg((F.sum("score") / F.sum("n_tokens")).alias("usual"))
+    mean = (F.col("score") + steady * F.coalesce("usual", F.lit(0.0))) / (F.col("n_tokens") + steady)
+    return scores.join(F.broadcast(usual), "group", "left").select("doc_id", "lang", "key", "group", F.pow(F.lit(10.0), -mean).alias("word_perplexity"))
+
+
+def judge_words(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """Word perplexities with the limits of each text's group (_lowest, _highest) and whether it lies between them (_kept)."""
+    scores = word_perplexities(docs, labels, text).checkpoint()
+    limits = quality_limits(scores.select("doc_id", F.col("group").alias("lang"), F.col("word_perplexity").alias("perplexity")),
+                            labels, slack=1.1)
+    return judge(scores, limits, "group", "word_perplexity")
+
+
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents (doc_id, text, lang, ...) of ordinary prose, with all their columns.
 
@@ -127,7 +162,9 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = train_quality(trusted_documents(docs, labels))
     limits = quality_limits(quality_scores(docs, model), labels).checkpoint()
+    poor = judge_words(docs, labels).where(~F.col("_kept")).select(F.col("key").alias("_key")).distinct()
     names = docs.columns
+    docs = docs.withColumn("_key", _key("text")).join(poor, "_key", "left_anti").select(*names)
     scored = W.with_text_columns(docs, "text", {f"_{i}": c for i, c in enumerate(names)}, "_score double",
                                  lambda texts: [perplexity(texts, model)])
     at = f"_{names.index('lang')}"
@@ -135,9 +172,13 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity of every document of the documents table, the limits of its language, and whether it is kept."""
+    """Both perplexities of every document of the documents table, their limits, and whether it is kept."""
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
-    scores = quality_scores(docs, train_quality(trusted_documents(docs, labels))).checkpoint()
-    return judge(scores, quality_limits(scores, labels), "lang", "perplexity").select(
+    model = train_quality(trusted_documents(docs, labels))
+    scores = quality_scores(docs.withColumn("_id", F.struct("doc_id", _key("text").alias("key"))), model, "_id").select(
+        "doc_id.*", "lang", "perplexity").checkpoint()
+    words = judge_words(docs, labels).dropDuplicates(["key"]).select(
+        "key", "word_perplexity", F.col("_lowest").alias("word_lowest"), F.col("_highest").alias("word_highest"), F.col("_kept").alias("word_kept"))
+    return judge(scores, quality_limits(scores, labels), "lang", "perplexity").join(words, "key").select(
         "doc_id", "lang", "perplexity", F.col("_lowest").alias("lowest"), F.col("_highest").alias("highest"),
-        F.col("_kept").alias("kept"))
+        "word_perplexity", "word_lowest", "word_highest", (F.col("_kept") & F.col("word_kept")).alias("kept"))

@@ -164,6 +164,24 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert len(kept & set(range(60))) >= 57 and not kept & set(range(60, 70))
 
 
+def test_quality_drops_ordinary_words_in_senseless_order(spark):
+    rng = random.Random(15)
+    words = sorted(set(prose(rng, 200).split()))
+    after = {w: rng.sample(words, 3) for w in words}
+
+    def text():
+        found = [rng.choice(words)]
+        while len(found) < 150:
+            found.append(rng.choice(after[found[-1]]))
+        return found
+
+    good = [text() for _ in range(120)]
+    docs = frame(spark, [" ".join(t) for t in good] + [" ".join(rng.sample(t, 150)) for t in good[:10]])
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 120, 2)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.drop_low_quality(docs, labels).collect()}
+    assert len(kept & set(range(120))) >= 110 and not kept & set(range(120, 130))
+
+
 def test_kneser_ney_probabilities_sum_to_one(spark):
     p = np.exp(-quality.train_quality(frame(spark, ["some text, and More 12!", "other text"])).astype(float)).reshape(64, 64, 64)
     assert np.allclose(p.sum(axis=2), 1, atol=1e-4)
