@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +34,9 @@ def forward_range_sum(df: DataFrame, keys: list[str], day: str, days: int,
     order = F.datediff(F.col(day), F.lit("1970-01-01"))
     w = Window.partitionBy(*keys).orderBy(order).rangeBetween(0, days)
     return df.withColumns({name: F.sum(expr).over(w) for name, expr in values.items()})
+
+
+def calendar_frame(spark: SparkSession, first: dt.date, last: dt.date, name: str, values: list[str]) -> DataFrame:
+    """A row for each of ``values`` and each day from ``first`` to ``last``, for reports that must show days without data."""
+    rows = spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
+    return rows.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise import config as cfg
 from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import enrich, timeline
+from shelfwise.operators.breakdowns import break_down
 from shelfwise.sources.catalog import Tables, company_of, one_per_recid
 
 KEY = ["company", "productkey"]
@@ -117,15 +118,21 @@ def trailing_receipts_of(purchases: DataFrame, store: DataFrame, as_of, days=cfg
                               "l3m_receipts", excluded)
 
 
-def open_orders_of(orders: DataFrame, store: DataFrame, as_of, max_age=cfg.OPEN_PO_MAX_AGE_DAYS,
-                   excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
-    """Quantities of recent open purchase orders in sellable stores per company and product."""
+def open_order_lines(orders: DataFrame, store: DataFrame, as_of, max_age=cfg.OPEN_PO_MAX_AGE_DAYS,
+                     excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
+    """Lines of open purchase orders in sellable stores, at most ``max_age`` days old on ``as_of``."""
     a = fiscal.as_date(as_of)
     rows = orders.filter(
         (F.col("purchstatus") == 1) & (F.col("ltreceivedstatus") != 2)
         & (F.col("purchasetype") == 3) & (F.col("approvalstatus") != 30)
         & (F.col("podate") >= F.lit(a - dt.timedelta(days=max_age))))
-    rows = enrich.in_sellable_stores(rows, store, excluded, key="storekey")
+    return enrich.in_sellable_stores(rows, store, excluded, key="storekey")
+
+
+def open_orders_of(orders: DataFrame, store: DataFrame, as_of, max_age=cfg.OPEN_PO_MAX_AGE_DAYS,
+                   excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
+    """Quantities of recent open purchase orders in sellable stores per company and product."""
+    rows = open_order_lines(orders, store, as_of, max_age, excluded)
     return rows.groupBy(company_of("companyid").alias("company"), "productkey").agg(
         F.sum("purchqty").alias("purchqty"), F.sum("orderedqty").alias("orderedqty"),
         F.sum("lineamount").alias("lineamount"),
@@ -183,16 +190,20 @@ STOCK_KEYS = ["company", "warehouseid", "vendorid", "itemgroupid", "department",
               "class", "subclass", "brand", "productid"]
 
 
-def stock_as_of_of(t: Tables, cutoff="2026-09-30") -> DataFrame:
+def stock_as_of_of(t: Tables, cutoff="2026-09-30", opening: tuple[dt.date, DataFrame] | None = None) -> DataFrame:
     """Quantity and cost at the end of the cutoff day, summed from signed stock movements.
 
-    Only goods (product type 0) not valued FIFO count; three companies are left out.
+    Only goods (product type 0) not valued FIFO count; three companies are left out.  ``opening`` is an earlier day with the stock
+    positions at its end; only movements after it are then read.
     """
     end = fiscal.as_date(cutoff) + dt.timedelta(days=1)
-    moves = t.raw("factinventory").filter(
-        (F.col("date") < fiscal.ntz(end))
-        & codes.not_in(company_of("companyid"), cfg.NON_PLANNING_COMPANIES))
+    moves = t.raw("factinventory").filter(F.col("date") < fiscal.ntz(end))
+    if opening is not None:
+        moves = moves.filter(F.col("date") >= fiscal.ntz(opening[0] + dt.timedelta(days=1)))
     moves = one_per_recid(moves).withColumn("company", company_of("companyid"))
+    if opening is not None:
+        moves = moves.unionByName(opening[1], allowMissingColumns=True)
+    moves = moves.filter(codes.not_in("company", cfg.NON_PLANNING_COMPANIES))
     product = t.raw("dimproduct").filter((F.col("producttype") == "0")
                                          & (F.col("itemmodelgroup") != "FIFO"))
     right = product.select(F.col("productkey").alias("_p_key"),
@@ -208,7 +219,7 @@ def stock_as_of_of(t: Tables, cutoff="2026-09-30") -> DataFrame:
     moves = moves.withColumnsRenamed({"apntprimaryvendorid_it": "vendorid",
                                       "ltitemgroupid_it": "itemgroupid"})
     return moves.groupBy(*STOCK_KEYS).agg(
-        F.sum("netqty").alias("netqty"), F.sum("netcost").alias("netcost"),
+        *[F.sum(c).cast("decimal(29,4)").alias(c) for c in ("netqty", "netcost")],
         F.sum(money.usd("netcost")).cast("decimal(38,6)").alias("netcost_usd"))
 
 
@@ -294,6 +305,23 @@ def stock_report_summary(spark: SparkSession, root: str, finyear="2026-27", mont
         F.countDistinct("refrecid").alias("batches"))
 
 
+#: Columns of each breakdown of the stock report.
+STOCK_REPORT_BREAKDOWNS = {
+    "itemgroup": ["company", "itemgroup", "producttype"], "vendor": ["company", "vendid", "itemgroupid", "deptname", "brand"],
+    "batch": ["company", "refrecid", "warehouse", "itemgroup"],
+}
+
+
+def stock_report_breakdowns(spark: SparkSession, root: str, finyear="2026-27", month="OCT") -> DataFrame:
+    """A month's stock report by item group, by vendor and by batch at once, to see where stock value moved."""
+    lines = Tables(spark, root).raw("factscrdwh").where(
+        (F.upper(F.trim("finyear")) == finyear.upper()) & (F.upper(F.trim("month")) == month.upper()))
+    total = lambda c: F.sum(c).cast("decimal(29,4)")
+    measures = {"lines": F.count(F.lit(1)), "qtystkend": total("qtystkend"), "stkend": total("ancpstkend"),
+                "stkend_usd": total("ancpstkend_usd"), "stkstart_usd": total("ancpstkstart_usd")}
+    return break_down(lines.withColumn("company", company_of("dataareaid")), STOCK_REPORT_BREAKDOWNS, measures)
+
+
 # ---------------------------------------------------------------- purchases
 
 def repurchases_of(purchases: DataFrame, rates: DataFrame, as_of,
@@ -549,6 +577,19 @@ SELECT upper(trim(dataareaid)) AS company, itemgroupid, vendid,
 FROM factscrdwh WHERE upper(trim(finyear)) = '2026-27' AND upper(trim(month)) = 'SEP'
 GROUP BY 1, 2, 3"""
 
+STOCK_REPORT_BREAKDOWNS_SQL = """
+WITH l AS (SELECT *, upper(trim(dataareaid)) AS company FROM factscrdwh
+           WHERE upper(trim(finyear)) = '2026-27' AND upper(trim(month)) = 'OCT'),
+g AS (SELECT grouping_id(itemgroup, producttype, vendid, refrecid) AS gid, company, itemgroup, producttype, vendid, itemgroupid, deptname,
+             brand, refrecid, warehouse, count(*) AS lines, sum(qtystkend) AS q, sum(ancpstkend) AS e, sum(ancpstkend_usd) AS eu,
+             sum(ancpstkstart_usd) AS su
+      FROM l GROUP BY GROUPING SETS ((company, itemgroup, producttype), (company, vendid, itemgroupid, deptname, brand),
+                                     (company, refrecid, warehouse, itemgroup)))
+SELECT CASE gid WHEN 3 THEN 'itemgroup' WHEN 13 THEN 'vendor' ELSE 'batch' END AS breakdown, company, itemgroup, producttype, vendid,
+       itemgroupid, deptname, brand, refrecid, warehouse, lines, CAST(q AS DECIMAL(29,4)) AS qtystkend, CAST(e AS DECIMAL(29,4)) AS stkend,
+       CAST(eu AS DECIMAL(29,4)) AS stkend_usd, CAST(su AS DECIMAL(29,4)) AS stkstart_usd
+FROM g"""
+
 REPURCHASE_AFTER_RETURN_SQL = """
 WITH p AS (SELECT *, upper(trim(companyid)) AS company FROM factpurchase
            WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-10-31'

@@ -12,7 +12,7 @@ from shelfwise import config as cfg
 from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import enrich, timeline
 from shelfwise.plans import inventory as inv
-from shelfwise.plans import salesfact
+from shelfwise.plans import reportfact, salesfact
 from shelfwise.session import job_dir
 from shelfwise.sources.store import VersionedTable
 from shelfwise.sources.catalog import Tables, company_of
@@ -126,10 +126,10 @@ STOCK_MEASURES = {"qtyoh": ("total_stk_qty", QTY), "stock": ("total_stk", QTY),
 LEDGER_KEYS = ["source", "date", "company", "warehouseid", "storetype", "productkey", "level"]
 
 
-def ledger_of(t: Tables, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
+def ledger_of(t: Tables, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF, fact: str | None = None) -> DataFrame:
     """Daily sales measures stacked with current stock measures dated ``as_of``."""
     a = fiscal.as_date(as_of)
-    lines = salesfact.enriched_sales(t, since, a, a, with_lfl=False)
+    lines = reportfact.sales_lines(t, since, a, a, fact)
     sales = lines.groupBy("date", "company", "warehouseid", "storetype", "productkey", "level").agg(
         *[F.sum(src).cast(dtype).alias(name) for name, (src, dtype) in SALES_MEASURES.items()])
     sales = sales.withColumns({"source": F.lit("sales"),
@@ -145,10 +145,13 @@ def ledger_of(t: Tables, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF) -> DataFra
 
 
 def sales_stock_ledger(spark: SparkSession, root: str, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF,
-                       out: str | None = None) -> DataFrame:
-    """The stacked sales-and-stock ledger, written as a new version of its table and read back."""
+                       out: str | None = None, fact: str | None = None) -> DataFrame:
+    """The stacked sales-and-stock ledger, written as a new version of its table and read back.
+
+    With ``fact``, the sales come from the stored sales fact there.
+    """
     out = out or job_dir(spark, "sales_stock_ledger")
-    return VersionedTable(spark, out).commit(ledger_of(Tables(spark, root), since, as_of))
+    return VersionedTable(spark, out).commit(ledger_of(Tables(spark, root), since, as_of, fact))
 
 
 def sales_stock_summary(spark: SparkSession, root: str, since="2024-02-01",

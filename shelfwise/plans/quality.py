@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import config as cfg
 from shelfwise.functions import codes, fiscal
-from shelfwise.operators import enrich
+from shelfwise.operators import enrich, timeline
 from shelfwise.operators.reconcile import stack_and_compare
 from shelfwise.plans import inventory as inv
 from shelfwise.plans import salesfact
@@ -238,6 +238,46 @@ def daily_volume_check(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF,
         .alias("count_totalavg"))
 
 
+#: Daily feeds kept together in one table, besides the sales lines.
+OTHER_FEEDS = ("factsalesotherls", "facttraffic")
+
+
+def daily_feeds_check(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
+    """Row counts of every daily feed for each day of the current month beside their mean, to spot missing or partial loads.
+
+    Days on which a feed brought nothing have a row too, with 0; the mean leaves them out.
+    """
+    a, t = fiscal.as_date(as_of), Tables(spark, root)
+    first = fiscal.month_start(a)
+    feeds = t.raw("dailyfeeds").where(F.col("feed").isin(*OTHER_FEEDS)).select("feed", "date", "recid")
+    rows = t.raw("factsales").select(F.lit("factsales").alias("feed"), "date", "recid").unionByName(feeds)
+    counted = rows.where(F.col("date").between(F.lit(first), F.lit(a))).groupBy("feed", "date").agg(
+        F.countDistinct("recid").alias("count_records"))
+    frame = timeline.calendar_frame(spark, first, a, "feed", ["factsales", *OTHER_FEEDS])
+    n = F.coalesce("count_records", F.lit(0))
+    return frame.join(counted, ["feed", "date"], "left").select(
+        "feed", "date", F.dayofweek("date").alias("weekday"), n.alias("count_records"),
+        F.floor(F.avg("count_records").over(Window.partitionBy("feed"))).alias("count_totalavg"))
+
+
+def stock_report_load_check(spark: SparkSession, root: str, finyear="2026-27", month="OCT") -> DataFrame:
+    """The stock report's lines at their source against the loaded report, by company, batch, warehouse and item group.
+
+    Only source lines of a dated batch count; batches loaded without one show with an empty source side.
+    """
+    t = Tables(spark, root)
+    records = t.stored("reportexport")
+    dated = records.where("recordtype = 'scrheader' AND fromdate IS NOT NULL").select(F.col("recid").alias("_batch"))
+    source = records.where("recordtype = 'scrline'").join(dated, F.col("refrecid") == F.col("_batch"), "left_semi")
+    loaded = t.raw("factscrdwh").where((F.upper("finyear") == finyear.upper()) & (F.upper("month") == month.upper()))
+    keys, measures = ["company", "refrecid", "warehouse", "itemgroup"], ["lines", "qty", "cost"]
+    part = lambda df: df.select(company_of("dataareaid").alias("company"), *keys[1:], F.lit(1).alias("lines"),
+                                F.col("qtystkend").alias("qty"), F.col("ancpstkend").alias("cost"))
+    out = stack_and_compare({"source": part(source), "loaded": part(loaded)}, keys, measures, ("source", "loaded"))
+    amounts = [f"{m}_{side}" for m in measures[1:] for side in ("source", "loaded", "var")]
+    return out.select(*keys, "lines_source", "lines_loaded", *[F.col(c).cast("decimal(29,4)").alias(c) for c in amounts])
+
+
 def _owned_history(t: Tables, finyear: str) -> DataFrame:
     hist = t.raw("fact_inventory_historical")
     return hist.filter((F.col("finyear") == finyear)
@@ -415,6 +455,33 @@ def valid_report_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+DAILY_FEEDS_CHECK_SQL = """
+WITH r AS (SELECT 'factsales' AS feed, date, recid FROM factsales
+           UNION ALL SELECT feed, date, recid FROM dailyfeeds WHERE feed IN ('factsalesotherls', 'facttraffic')),
+c AS (SELECT feed, date, count(DISTINCT recid) AS n FROM r WHERE date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31' GROUP BY 1, 2),
+m AS (SELECT feed, CAST(sum(n) // count(*) AS BIGINT) AS mean FROM c GROUP BY 1),
+k AS (SELECT f.feed, CAST(d.d AS DATE) AS date FROM (VALUES ('factsales'), ('factsalesotherls'), ('facttraffic')) f(feed),
+      generate_series(TIMESTAMP '2026-10-01', TIMESTAMP '2026-10-31', INTERVAL 1 DAY) d(d))
+SELECT k.feed, k.date, CAST(dayofweek(k.date) + 1 AS INTEGER) AS weekday, coalesce(c.n, 0) AS count_records, m.mean AS count_totalavg
+FROM k LEFT JOIN c ON k.feed = c.feed AND k.date = c.date LEFT JOIN m ON k.feed = m.feed"""
+
+STOCK_REPORT_LOAD_CHECK_SQL = """
+WITH u AS (
+  SELECT 's' AS side, upper(trim(dataareaid)) AS company, refrecid, warehouse, itemgroup, qtystkend AS q, ancpstkend AS c
+  FROM reportexport WHERE recordtype = 'scrline' AND refrecid IN (
+    SELECT recid FROM reportexport WHERE recordtype = 'scrheader' AND fromdate IS NOT NULL)
+  UNION ALL SELECT 'l', upper(trim(dataareaid)), refrecid, warehouse, itemgroup, qtystkend, ancpstkend FROM factscrdwh
+  WHERE upper(finyear) = '2026-27' AND upper(month) = 'OCT'),
+g AS (SELECT company, refrecid, warehouse, itemgroup, count(*) FILTER (WHERE side = 's') AS lines_source,
+             count(*) FILTER (WHERE side = 'l') AS lines_loaded, coalesce(sum(q) FILTER (WHERE side = 's'), 0) AS qs,
+             coalesce(sum(q) FILTER (WHERE side = 'l'), 0) AS ql, coalesce(sum(c) FILTER (WHERE side = 's'), 0) AS cs,
+             coalesce(sum(c) FILTER (WHERE side = 'l'), 0) AS cl
+      FROM u GROUP BY 1, 2, 3, 4)
+SELECT company, refrecid, warehouse, itemgroup, lines_source, lines_loaded, CAST(qs AS DECIMAL(29,4)) AS qty_source,
+       CAST(ql AS DECIMAL(29,4)) AS qty_loaded, CAST(qs - ql AS DECIMAL(29,4)) AS qty_var, CAST(cs AS DECIMAL(29,4)) AS cost_source,
+       CAST(cl AS DECIMAL(29,4)) AS cost_loaded, CAST(cs - cl AS DECIMAL(29,4)) AS cost_var
+FROM g"""
+
 _SALES_LINES = "(SELECT * FROM factsales QUALIFY row_number() OVER (PARTITION BY recid) = 1)"
 _MONTH_NO = ("CASE upper(trim(month)) WHEN 'FEB' THEN 1 WHEN 'MAR' THEN 2 WHEN 'APR' THEN 3 WHEN 'MAY' THEN 4 "
              "WHEN 'JUN' THEN 5 WHEN 'JUL' THEN 6 WHEN 'AUG' THEN 7 WHEN 'SEP' THEN 8 WHEN 'OCT' THEN 9 "

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import config as cfg
@@ -52,16 +52,20 @@ def kpis_of(t: Tables, as_of=cfg.DEFAULT_AS_OF, excluded=cfg.NON_SELLABLE_STORE_
     df = base
     for part in parts:
         df = df.join(part, KEY, "left")
-    df = df.withColumn("open_po_qty", F.coalesce("open_po_qty", F.lit(0)).cast("decimal(29,4)"))
+    return with_cover(df, F.lit(a), F.lit(fs)).select(*KPI_COLUMNS)
+
+
+def with_cover(df: DataFrame, day: Column, year_start: Column) -> DataFrame:
+    """Add sell-through, average weekly sales and weeks of cover on ``day``, whose fiscal year began on ``year_start``."""
     frd = F.col("frd")
-    weeks = F.when(frd.isNotNull(),
-                   F.datediff(F.lit(a), F.when(frd >= F.lit(fs), frd).otherwise(F.lit(fs))) / 7.0)
-    w = F.when(frd < F.lit(fs), F.round(weeks, 0)).otherwise(weeks)
+    weeks = F.when(frd.isNotNull(), F.datediff(day, F.when(frd >= year_start, frd).otherwise(year_start)) / 7.0)
+    w = F.when(frd < year_start, F.round(weeks, 0)).otherwise(weeks)
     return df.withColumns({
+        "open_po_qty": F.coalesce("open_po_qty", F.lit(0)).cast("decimal(29,4)"),
         "sell_through": money.safe_ratio("l3m_qty", F.col("ohqty") + F.col("l3m_qty")),
         "avg_weekly_sales": money.safe_ratio("ytd_qty", weeks),
         "woc": money.safe_ratio("ohqty", money.safe_ratio("ytd_qty", w)),
-    }).select(*KPI_COLUMNS)
+    })
 
 
 def inventory_kpis(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
@@ -69,7 +73,7 @@ def inventory_kpis(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) -> D
     return kpis_of(Tables(spark, root), as_of)
 
 
-def _eligible(as_of: dt.date, with_return_status: bool) -> Column:
+def _eligible(as_of: dt.date | Column, with_return_status: bool) -> Column:
     cond = ((F.col("lifecycle") != "3")
             & (F.datediff(F.lit(as_of), F.col("lrd")) >= cfg.RTV_MIN_DAYS_SINCE_RECEIPT)
             & (F.col("prov_usd") != 0) & (F.col("open_po_qty") == 0)
@@ -95,14 +99,19 @@ def rtv_eligibility(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) ->
 def recommendation_of(t: Tables, as_of=cfg.DEFAULT_AS_OF, tiers=cfg.RTV_WOC_TIERS) -> DataFrame:
     """Second version: eligibility tiered by weeks of cover into no action, promotion or return."""
     a = fiscal.as_date(as_of)
+    return recommend(kpis_of(t, a), a, tiers)
+
+
+def recommend(kpis: DataFrame, day: dt.date | Column, tiers=cfg.RTV_WOC_TIERS) -> DataFrame:
+    """Add the recommendation for ``day`` to the KPI rows."""
     low, high = tiers
-    ok = _eligible(a, True)
+    ok = _eligible(day, True)
     woc = F.col("woc")
     rec = (F.when(ok & codes.is_true(woc <= low), "Yes - no action")
            .when(ok & codes.is_true(woc <= high), "Yes - for Promo")
            .when(ok & codes.is_true(woc > high), "Yes - for Rtv")
            .otherwise("NO"))
-    return kpis_of(t, a).withColumn("recommendation", rec)
+    return kpis.withColumn("recommendation", rec)
 
 
 def rtv_recommendation(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF,
@@ -123,28 +132,34 @@ def labelled_stock(t: Tables, decisions: DataFrame, decision_col: str, labels: d
     ``decisions`` holds one row per (month, company, productkey) with ``lrd`` and the decision;
     ``labels`` maps decision values to the recommended labels.  The first rule that matches wins.
     """
-    a = fiscal.as_date(as_of)
-    stock = t.raw(inv.SNAPSHOT).withColumn("company", company_of("company")) \
+    return label_stock(t.raw(inv.SNAPSHOT), t.raw("dimproduct"), decisions, decision_col, labels,
+                       fiscal.as_date(as_of)).select(*LABEL_COLUMNS)
+
+
+def label_stock(stock: DataFrame, product: DataFrame, decisions: DataFrame, decision_col: str, labels: dict[str, str],
+                day: dt.date | Column, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Owned, non-service rows of ``stock`` with their label on ``day``; ``keys`` are further columns that decisions are made by."""
+    stock = stock.withColumn("company", company_of("company")) \
         .withColumn("_month", F.upper("month"))
-    owned = t.raw("dimproduct").filter(F.col("vendorgroup").isin(*cfg.OWNED_VENDOR_GROUPS)
+    owned = product.filter(F.col("vendorgroup").isin(*cfg.OWNED_VENDOR_GROUPS)
                                        & codes.not_in(F.upper("hir1"), ["SERVICES"]))
     owned = owned.select(F.col("productkey").alias("_p_key"),
                          company_of("companyid").alias("_p_company"))
     stock = stock.join(owned, (stock.productkey == owned._p_key)
                        & (stock.company == owned._p_company), "left_semi")
-    dec = decisions.select(F.col("month").alias("_month"), "company", "productkey",
+    dec = decisions.select(*keys, F.col("month").alias("_month"), "company", "productkey",
                            F.col("lrd").alias("_lrd"), F.col(decision_col).alias("_decision"))
-    stock = stock.join(dec, ["_month", "company", "productkey"], "left")
+    stock = stock.join(dec, [*keys, "_month", "company", "productkey"], "left")
     st = F.col("storetype")
     label = (F.when(codes.is_true((F.col("popgradeno") == "3") & (st == "Demo")), "1-NR Demo")
              .when(codes.is_true(st == "Defective"), "2-NR Defective")
              .when(codes.is_true(st == "InterCompany"), "3-NR Intercompany")
-             .when(codes.is_true(F.datediff(F.lit(a), F.col("_lrd")) <= cfg.RTV_MIN_DAYS_SINCE_RECEIPT),
+             .when(codes.is_true(F.datediff(F.lit(day), F.col("_lrd")) <= cfg.RTV_MIN_DAYS_SINCE_RECEIPT),
                    "4-NR Newness"))
     for value, name in labels.items():
         label = label.when(codes.is_true(F.col("_decision") == value), name)
     label = label.otherwise("6-NR Others")
-    return stock.withColumn("label", label).select(*LABEL_COLUMNS)
+    return stock.withColumn("label", label)
 
 
 V2_LABELS = {"Yes - no action": "5.1-Recommended, No action",
@@ -159,9 +174,9 @@ def rtv_stock_labels(spark: SparkSession, root: str, as_of=cfg.DEFAULT_AS_OF) ->
     return labelled_stock(t, recommendation_of(t, as_of), "recommendation", V2_LABELS, as_of)
 
 
-def exposure(labelled: DataFrame) -> DataFrame:
-    """USD stock and provision per company and label."""
-    return labelled.groupBy("company", "label").agg(
+def exposure(labelled: DataFrame, *keys: str) -> DataFrame:
+    """USD stock and provision per company and label, and by further ``keys``."""
+    return labelled.groupBy(*keys, "company", "label").agg(
         F.sum("total_stk_usd").alias("total_stk"), F.sum("total_prov_usd").alias("total_prov"))
 
 
@@ -186,6 +201,52 @@ def rtv_eligibility_v1_report(spark: SparkSession, root: str, as_of=cfg.DEFAULT_
     return exposure(labelled_stock(t, eligibility_of(t, as_of), "eligible", V1_LABELS, as_of))
 
 
+def daily_kpis_of(t: Tables, stock: DataFrame, excluded=cfg.NON_SELLABLE_STORE_TYPES) -> DataFrame:
+    """The KPIs behind the recommendation for every day of ``stock``, a table of daily snapshots, in one pass over all facts.
+
+    Sales and open orders are summed per product and day first.  Every snapshot day then stands on its product's timeline and
+    looks back over it by range windows, so the work doesn't grow with the number of days times the sales, and no day sees
+    another one's snapshot or what happened later.
+    """
+    first, last = stock.agg(F.min("snapshotdate"), F.max("snapshotdate")).first()
+    first, last = first or fiscal.as_date(cfg.DEFAULT_AS_OF), last or fiscal.as_date(cfg.DEFAULT_AS_OF)
+    since = min(first - dt.timedelta(days=cfg.TRAILING_DAYS), fiscal.fiscal_year_start(first))
+    store, sellable = t.dim("dimstore"), codes.not_in("storetype", excluded)
+    sales = t.raw("factsales").filter(F.col("date").between(F.lit(since), F.lit(last)))
+    sold = one_per_recid(enrich.in_sellable_stores(sales, store, excluded)).groupBy(
+        company_of("companyid").alias("company"), "productkey", F.col("date").alias("day")).agg(F.sum("qty").alias("sold"))
+    orders = inv.open_order_lines(t.raw("factpurchaseorder"), store, first, excluded=excluded).filter(F.col("podate") <= F.lit(last))
+    opened = orders.groupBy(company_of("companyid").alias("company"), "productkey", F.col("podate").alias("day")).agg(
+        F.sum("remainpurchphysical").alias("opened"))
+    held = stock.groupBy(F.upper("month").alias("month"), company_of("company").alias("company"), "productkey",
+                         F.col("snapshotdate").alias("day")).agg(
+        F.count_if(sellable).alias("rows"), F.max("lrdentity").alias("lrd"),
+        *[F.sum(F.when(sellable, F.col(c))).alias(name) for c, name in (
+            ("total_stk_qty", "ohqty"), ("total_stk_usd", "stock_usd"), ("total_prov_usd", "prov_usd"))])
+    timeline = held.unionByName(sold, allowMissingColumns=True).unionByName(opened, allowMissingColumns=True)
+    look_back = lambda *keys: Window.partitionBy(*KEY, *keys).orderBy(F.unix_date("day"))
+    timeline = timeline.withColumn("_year", fiscal.fiscal_year("day")).withColumns({
+        "l3m_qty": F.sum("sold").over(look_back().rangeBetween(-cfg.TRAILING_DAYS, 0)),
+        "open_po_qty": F.sum("opened").over(look_back().rangeBetween(-cfg.OPEN_PO_MAX_AGE_DAYS, 0)),
+        "ytd_qty": F.sum("sold").over(look_back("_year").rangeBetween(Window.unboundedPreceding, 0)),
+        "lrd": F.max("lrd").over(Window.partitionBy(*KEY, "day"))}).filter(F.col("rows") > 0)
+    product = t.raw("dimproduct").select(company_of("companyid").alias("company"), "productkey",
+                                         F.col("productlifecyclestateid").alias("lifecycle"), "returnstatus")
+    receipts = inv.first_receipts(t.raw("factpurchase"))
+    df = timeline.join(receipts, KEY, "left").join(product, KEY, "left") \
+        .withColumn("frd", F.when(F.col("frd") <= F.col("day"), F.col("frd")))
+    year_start = F.make_date("_year", F.lit(cfg.FISCAL_START_MONTH), F.lit(1))
+    return with_cover(df, F.col("day"), year_start).withColumnRenamed("day", "snapshotdate")
+
+
+def rtv_exposure_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The return-to-vendor report as it stood on every stored day: USD stock and provision per day, company and label."""
+    t = Tables(spark, root)
+    stock, day = t.raw("fact_inventory_daily"), F.col("snapshotdate")
+    decisions = recommend(daily_kpis_of(t, stock), day)
+    return exposure(label_stock(stock, t.raw("dimproduct"), decisions, "recommendation", V2_LABELS, day, ("snapshotdate",)), "snapshotdate")
+
+
 STORE_KEY = ["company", "warehouseid", "productkey"]
 STORE_KPI_COLUMNS = ["company", "warehouseid", "productkey", "ohqty", "l3m_qty", "ytd_qty",
                      "l3m_receipts", "open_po_qty", "frd", "sell_through", "avg_weekly_sales", "woc"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfwise import config as cfg
 from shelfwise.functions import codes, fiscal, money
 from shelfwise.operators import enrich
-from shelfwise.plans import salesfact
+from shelfwise.operators.breakdowns import break_down
+from shelfwise.plans import reportfact, salesfact
 from shelfwise.sources.catalog import Tables, company_of
 
 USD_SUM = "decimal(38,6)"
@@ -97,12 +98,15 @@ MARGIN_GROUPS = {"company": "company", "level": "level", "vendorgroup": "vendorg
 
 
 def margin_summary(spark: SparkSession, root: str, from_date="2026-02-01", to_date="2026-10-31",
-                   by=("company", "level")) -> DataFrame:
-    """USD sales, cost, claim and margin of enriched sales grouped by the chosen columns."""
+                   by=("company", "level"), fact: str | None = None) -> DataFrame:
+    """USD sales, cost, claim and margin of enriched sales grouped by the chosen columns.
+
+    With ``fact``, the lines come from the stored sales fact there.
+    """
     unknown = [c for c in by if c not in MARGIN_GROUPS]
     if unknown:
         raise ValueError(f"cannot group margins by {unknown}; allowed: {sorted(MARGIN_GROUPS)}")
-    lines = salesfact.enriched_sales(Tables(spark, root), from_date, to_date, with_lfl=False)
+    lines = reportfact.sales_lines(Tables(spark, root), from_date, to_date, fact=fact)
     out = lines.groupBy(*[F.col(MARGIN_GROUPS[c]).alias(c) for c in by]).agg(
         _usd_sum("sales_usd").alias("sales_usd"), _usd_sum("cost_usd").alias("cost_usd"),
         _usd_sum("claim_usd").alias("claim_usd"))
@@ -110,6 +114,31 @@ def margin_summary(spark: SparkSession, root: str, from_date="2026-02-01", to_da
                                          + F.col("claim_usd")).cast(USD_SUM))
 
 
+#: Columns of each breakdown of the margin report.
+MARGIN_BREAKDOWNS = {
+    "total": [], "level": ["level"], "itemgroup": ["finyear", "company", "level", "itemgroup"],
+    "supplier": ["finyear", "month", "company", "level", "subclass", "itemgroup", "supplier"],
+}
+
+
+def margin_breakdowns(spark: SparkSession, root: str, from_date="2026-02-01", to_date="2026-10-31",
+                      fact: str | None = None) -> DataFrame:
+    """Sales, cost, claims and margin in USD broken down in several ways at once, to locate a margin problem.
+
+    The lines are summed once by the finest breakdown, which holds the columns of all others; those sums are then broken down.
+    """
+    lines = reportfact.sales_lines(Tables(spark, root), from_date, to_date, fact=fact)
+    finest = lines.withColumns({"itemgroup": F.col("vendorgroup"), "supplier": F.col("primaryvendorid")}) \
+        .groupBy(*MARGIN_BREAKDOWNS["supplier"]).agg(F.count(F.lit(1)).alias("lines"), *[
+            F.sum(c).cast("decimal(38,10)").alias(c) for c in ("sales_usd", "cost_usd", "claim_usd")])
+    out = break_down(finest, MARGIN_BREAKDOWNS, {
+        "lines": F.coalesce(F.sum("lines"), F.lit(0)), "sales_usd": F.sum("sales_usd"), "cost_usd": F.sum("cost_usd"), "claim_usd": F.sum("claim_usd")})
+    usd = {c: F.col(c).cast(USD_SUM) for c in ("sales_usd", "cost_usd", "claim_usd")}
+    margin = (usd["sales_usd"] - usd["cost_usd"] + usd["claim_usd"]).cast(USD_SUM)
+    return out.select("breakdown", "finyear", "month", "company", "level", "subclass", "itemgroup", "supplier", "lines",
+                      *[c.alias(name) for name, c in usd.items()], margin.alias("margin_usd"))
+
+
 def division_daily_sales(spark: SparkSession, root: str, finyears=("2025-26", "2026-27"),
                          months=("AUG", "SEP"), as_of=cfg.DEFAULT_AS_OF) -> DataFrame:
     """Daily USD sales and margin by company, store, level and like-for-like flag for the same
@@ -266,6 +295,22 @@ SELECT company, level, CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd,
             + CAST(sum(claim_usd) AS DECIMAL(38,6)) AS DECIMAL(38,6)) AS margin_usd
 FROM fact GROUP BY 1, 2"""
 
+MARGIN_BREAKDOWNS_SQL = "WITH " + salesfact.fact_cte_sql("2026-02-01", "2026-10-31") + """,
+g AS (
+  SELECT 'total' AS breakdown, NULL AS finyear, NULL AS month, NULL AS company, NULL AS level, NULL AS subclass, NULL AS itemgroup,
+         NULL AS supplier, count(*) AS lines, sum(sales_usd) AS s, sum(cost_usd) AS c, sum(claim_usd) AS k FROM fact
+  UNION ALL SELECT 'level', NULL, NULL, NULL, level, NULL, NULL, NULL, count(*), sum(sales_usd), sum(cost_usd), sum(claim_usd)
+  FROM fact GROUP BY level
+  UNION ALL SELECT 'itemgroup', finyear, NULL, company, level, NULL, vendorgroup, NULL, count(*), sum(sales_usd), sum(cost_usd), sum(claim_usd)
+  FROM fact GROUP BY finyear, company, level, vendorgroup
+  UNION ALL SELECT 'supplier', finyear, month, company, level, subclass, vendorgroup, primaryvendorid, count(*), sum(sales_usd),
+                   sum(cost_usd), sum(claim_usd)
+  FROM fact GROUP BY finyear, month, company, level, subclass, vendorgroup, primaryvendorid)
+SELECT breakdown, finyear, month, company, level, subclass, itemgroup, supplier, lines, CAST(s AS DECIMAL(38,6)) AS sales_usd,
+       CAST(c AS DECIMAL(38,6)) AS cost_usd, CAST(k AS DECIMAL(38,6)) AS claim_usd,
+       CAST(CAST(s AS DECIMAL(38,6)) - CAST(c AS DECIMAL(38,6)) + CAST(k AS DECIMAL(38,6)) AS DECIMAL(38,6)) AS margin_usd
+FROM g"""
+
 DIVISION_DAILY_SALES_SQL = "WITH " + salesfact.fact_cte_sql("2025-08-01", "2026-09-30") + """
 SELECT finyear, month, CAST(day(date) AS INTEGER) AS day, company, warehouseid, level, islfl,
        CAST(sum(sales_usd) AS DECIMAL(38,6)) AS sales_usd, CAST(sum(margin_usd) AS DECIMAL(38,6)) AS margin_usd,

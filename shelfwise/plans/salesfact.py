@@ -50,13 +50,15 @@ def raw_lines(t: Tables, from_date=None, to_date=None, where=None) -> DataFrame:
 
 
 def enrich_lines(lines: DataFrame, product: DataFrame, store: DataFrame, rates: DataFrame,
-                 events: DataFrame | None, as_of: str | dt.date) -> DataFrame:
+                 events: DataFrame | None, as_of: str | dt.date,
+                 more_attributes: dict[str, str] | None = None) -> DataFrame:
     """All fact attributes and measures for deduplicated lines carrying ``company``.
 
     Keeps every input line: unmatched product, store or rate leave NULL attributes.
+    ``more_attributes`` are further product columns by their output names.
     """
     df = enrich.attach_store(lines, store, STORE_ATTRIBUTES)
-    df = enrich.attach_product(df, product, PRODUCT_ATTRIBUTES)
+    df = enrich.attach_product(df, product, PRODUCT_ATTRIBUTES | (more_attributes or {}))
     df = enrich.attach_rate(df, rates)
     as_of_d = fiscal.as_date(as_of)
     df = df.withColumns({

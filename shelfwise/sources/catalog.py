@@ -69,6 +69,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("total_prov", M), ("total_prov_usd", M), ("isreturnable", S), ("isdropshipping", S),
         ("promoyn", S), ("abcflag", S), ("apntprimaryvendorid_it", S), ("ltitemgroupid_it", S),
         ("inventstatusid_it", S)),
+    "fact_inventory_daily": _schema(
+        ("snapshotdate", D), ("finyear", S), ("month", S), ("company", S), ("warehouseid", S), ("storetype", S),
+        ("productkey", L), ("productid", S), ("popgradeno", S), ("stockbracket", S), ("lrdentity", D),
+        ("total_stk_qty", M), ("total_stk", M), ("total_stk_usd", M), ("total_prov", M), ("total_prov_usd", M)),
     "fact_inventory_historical": _schema(
         ("fiscalyearmonthkey", I), ("finyear", S), ("month", S), ("country", S), ("company", S),
         ("warehouseid", S), ("storename", S), ("storeshortname", S), ("productkey", S),
@@ -85,6 +89,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("brand", S), ("qtysales", M), ("vspsales_usd", M), ("ancpsales_usd", M),
         ("ancpsalestr_usd", M), ("qtystkend", M), ("ancpstkend", M), ("ancpstkend_usd", M),
         ("ancpstkstart_usd", M)),
+    "dailyfeeds": _schema(
+        ("recid", L), ("feed", S), ("date", D), ("companyid", S), ("locationkey", L), ("entrance", S), ("visitors", I),
+        ("warehouseid", S), ("branddesc", S), ("qty", M), ("sales_usd", M), ("cost_usd", M)),
     "inventtablemodule": _schema(
         ("dataareaid", S), ("itemid", S), ("moduletype", I), ("price", M),
         ("taxitemgroupid", S)),
@@ -133,6 +140,10 @@ class Tables:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with every column that it holds, declared or not, for jobs that write it anew."""
+        return self.spark.read.parquet(self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 

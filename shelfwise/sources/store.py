@@ -14,17 +14,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
+    system, folder = _file_system(spark, path)
+    if not system.exists(folder):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
             return False
         raise
 
@@ -70,8 +78,8 @@ def write_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_
     _record(spark, path, run, emptied, False)
     _put_in_place(spark, path, partition_by, pending, emptied)
     _record(spark, path, run, emptied, True)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(pending)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    system, folder = _file_system(spark, pending)
+    system.delete(folder, True)
 
 
 def replace_partitions(spark: SparkSession, path: str, partition_by: list[str], new_rows: DataFrame,
@@ -112,12 +120,9 @@ class VersionedTable:
         return f"{self.base}/_log"
 
     def current_version(self) -> int | None:
-        try:
-            return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        if not exists(self.spark, self._log):
+            return None
+        return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame:
         n = self.current_version()
@@ -125,16 +130,26 @@ class VersionedTable:
             raise FileNotFoundError(f"no version of {self.base}")
         return self.spark.read.parquet(self._version_path(n))
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it as read back from storage."""
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None, rows: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it as read back from storage.
+
+        With ``rows``, the version is refused if it has another number of rows, which are counted while they are written.
+        """
         current = self.current_version()
         n = 0 if current is None else current + 1
         while exists(self.spark, self._version_path(n)):
             n += 1
         path = self._version_path(n)
+        written = Observation()
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        if rows is not None:
+            df = df.observe(written, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if rows is not None and written.get["rows"] != rows:
+            raise ValueError(f"{path} has {written.get['rows']} rows instead of {rows} and does not become the current version")
         self.spark.createDataFrame([(n,)], "version int").write.mode("append").parquet(self._log)
         return self.spark.read.parquet(path)

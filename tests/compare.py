@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["pricediscadmtrans", "reportexport", "dimstore", "dimexchangeratedwh", "dimlfltotaldiv", "dimproduct", "factsales",
           "factpurchase", "factpurchaseorder", "factinventory", "fact_inventory_with_provision_aging",
-          "fact_inventory_historical", "factscrdwh", "inventtablemodule"]
+          "fact_inventory_historical", "factscrdwh", "inventtablemodule",
+          "dailyfeeds", "fact_inventory_daily"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
