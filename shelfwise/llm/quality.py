@@ -1,8 +1,7 @@
 """Prose quality: the perplexity of each text under models of trusted text, by words and by signs.
 
-The word model counts all words and word pairs of the trusted documents in tables that grow with them, and documents meet it by
-joins.  Each half of the documents is judged by the trusted ones of the other half, so that no text is its own model.
-The sign model is a modified Kneser-Ney model that predicts letters and signs from the two before them; with 64 signs it has at most
+Both are modified Kneser-Ney models.  The word model counts all word pairs of the trusted documents in shards that grow with them, and
+documents meet it by joins (``kneser_ney``).  The sign model predicts letters and signs from the two before them; with 64 signs it has at most
 64^3 rows and fits in every task.  A text is kept while both perplexities lie between two quantiles of the
 trusted documents of its language: noise and shouting lie above them, endless repetition below.
 """
@@ -14,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm import kneser_ney
 from shelfwise.llm import words as W
-from shelfwise.llm.katz import score_katz, train_katz
 from shelfwise.session import work_dir
 
 _N = 64
@@ -123,28 +122,26 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
-def _key(text: str) -> Column:
+def _key(text: str, doc_id: str = "doc_id") -> Column:
     """Tells documents apart that share a doc_id."""
-    return F.xxhash64("doc_id", F.col(text).cast("string"))
+    return F.xxhash64(doc_id, F.col(text).cast("string"))
 
 
 def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", steady: int = 20) -> DataFrame:
-    """doc_id, lang, key, group and word_perplexity of every whole text (doc_id, text, lang).
+    """doc_id, lang, key, group and word_perplexity of every whole text (doc_id, text, lang); repeated rows give one.
 
     Texts of a group have the same language and were scored by the same model.  ``steady`` words as probable as those of
     the group's trusted documents are added, so that short texts don't scatter.
     """
     work_dir(docs.sparkSession)
-    half = F.crc32(F.coalesce(F.col(text).cast("string"), F.lit(""))) % 2
-    trusted, parts = trusted_documents(docs, labels), []
-    for k in (0, 1):
-        own = F.struct("doc_id", "lang", _key(text).alias("key"), F.concat(F.lit(f"{k} "), F.coalesce("lang", F.lit(""))).alias("group"))
-        scores = score_katz(docs.where(half == k).select(own.alias("own"), text), train_katz(trusted.where(half != k), text), "own", text)
-        parts.append(scores.select("doc_id.*", "n_tokens", "score"))
-    scores = parts[0].unionByName(parts[1]).checkpoint()
+    own = docs.select("doc_id", "lang", F.col(text).alias("text"), _key(text).alias("key"))
+    scores = kneser_ney.score(own.select("key", "text"), kneser_ney.train(trusted_documents(own, labels).select("text")))
+    group = F.concat(kneser_ney.half("text").cast("string"), F.lit(" "), F.coalesce("lang", F.lit("")))
+    names = own.select("key", "doc_id", "lang", group.alias("group")).dropDuplicates(["key"])
+    scores = names.join(scores, "key").checkpoint()
     usual = trusted_documents(scores, labels).groupBy("group").agg((F.sum("score") / F.sum("n_tokens")).alias("usual"))
     mean = (F.col("score") + steady * F.coalesce("usual", F.lit(0.0))) / (F.col("n_tokens") + steady)
-    return scores.join(F.broadcast(usual), "group", "left").select("doc_id", "lang", "key", "group", F.pow(F.lit(10.0), -mean).alias("word_perplexity"))
+    return scores.join(F.broadcast(usual), "group", "left").select("doc_id", "lang", "key", "group", F.exp(-mean).alias("word_perplexity"))
 
 
 def judge_words(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
@@ -162,12 +159,12 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = train_quality(trusted_documents(docs, labels))
     limits = quality_limits(quality_scores(docs, model), labels).checkpoint()
-    poor = judge_words(docs, labels).where(~F.col("_kept")).select(F.col("key").alias("_key")).distinct()
-    names = docs.columns
-    docs = docs.withColumn("_key", _key("text")).join(poor, "_key", "left_anti").select(*names)
-    scored = W.with_text_columns(docs, "text", {f"_{i}": c for i, c in enumerate(names)}, "_score double",
-                                 lambda texts: [perplexity(texts, model)])
-    at = f"_{names.index('lang')}"
+    poor = judge_words(docs, labels).where(~F.col("_kept")).select(F.col("key").alias("_poor")).distinct()
+    names, plain = docs.columns, [f"_{i}" for i in range(len(docs.columns))]  # columns of any name
+    text, at = (plain[names.index(c)] for c in ("text", "lang"))
+    docs = docs.toDF(*plain)
+    docs = docs.join(poor, _key(text, plain[names.index("doc_id")]) == F.col("_poor"), "left_anti")
+    scored = W.with_text_columns(docs, text, {c: c for c in plain}, "_score double", lambda texts: [perplexity(texts, model)])
     return judge(scored, limits, at, "_score").where("_kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(names)])
 
 
