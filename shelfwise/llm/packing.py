@@ -26,7 +26,6 @@ from shelfwise.session import work_dir
 
 #: Distinct words whose ids a Python process remembers, and how many of them stay when the memory is full.
 _REMEMBERED, _KEPT = 250_000, 120_000
-_known: dict[bytes, bytes] = {}
 #: A sign other than an apostrophe right after a letter; there a new token begins.
 _WORD_END = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)")
 
@@ -49,37 +48,42 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-def token_ids(texts: list[bytes], path: str) -> list[bytes]:
-    """The token ids of each UTF-8 text as little-endian 32-bit numbers.
+class _WordIds(dict):
+    """The ids of each word met so far, as little-endian 32-bit numbers; a new word is encoded when it is first asked for."""
 
-    For vocabularies that ignore case and white space and never join letters with punctuation: each distinct
-    word is then encoded once.  Texts with the start of a special token are encoded whole.
-    """
-    tokenizer = _tokenizer(path)
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
 
-    def encode(text: bytes) -> bytes:
+    def encode(self, text: bytes) -> bytes:
         word = text.decode()
-        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):  # a single word needs no splitting
-            ids = [x.id for x in tokenizer.model.tokenize(text.decode("latin-1").translate(_BYTE_LETTERS))]
+        if text.isalpha():  # a single word needs no splitting
+            ids = [x.id for x in self.tokenizer.model.tokenize(word)]
+        elif word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            ids = [x.id for x in self.tokenizer.model.tokenize(text.decode("latin-1").translate(_BYTE_LETTERS))]
         else:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    out = []
-    for text in texts:
-        if b"<|" in text:
-            out.append(encode(text))
-            continue
-        words = _WORD_END.sub(rb" \g<0>", text.lower()).split()
-        new = [w for w in set(words) if w not in _known]
-        if new:
-            if len(_known) > _REMEMBERED:  # the words met first are the common ones
-                for word in list(_known)[_KEPT:]:
-                    del _known[word]
-                new = [w for w in set(words) if w not in _known]
-            _known.update(zip(new, map(encode, new)))
-        out.append(b"".join(map(_known.__getitem__, words)))
-    return out
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > _REMEMBERED:  # the words met first are the common ones
+            for old in list(self)[_KEPT:]:
+                del self[old]
+        self[word] = ids = self.encode(word)
+        return ids
+
+
+_words = cache(_WordIds)
+
+
+def token_ids(texts: list[bytes], path: str) -> list[bytes]:
+    """The token ids of each UTF-8 text as little-endian 32-bit numbers.
+
+    For vocabularies that ignore case and white space and never join letters with punctuation: each distinct
+    word is then encoded once.  Texts with the start of a special token are encoded whole.
+    """
+    known = _words(path)
+    return [known.encode(text) if b"<|" in text else
+            b"".join(map(known.__getitem__, _WORD_END.sub(rb" \g<0>", text.lower()).split())) for text in texts]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0, doc_id: str = "doc_id",
