@@ -215,7 +215,9 @@ def draw(weighed: DataFrame, percent: int = 25, least_words: int = 20, seed: int
 def resample(docs: DataFrame, target: DataFrame, buckets: int = 10_000, percent: int = 25, least_words: int = 20, seed: int = 7) -> DataFrame:
     """doc_id, n_words, n_features, weight, score and rank of all ``docs``; a null text has no words, repeated rows count again."""
     gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
-    return draw(weigh_documents(docs, gains), percent, least_words, seed)
+    work_dir(docs.sparkSession)
+    # Stored first, because sorting reads its input twice.
+    return draw(weigh_documents(docs, gains).checkpoint(), percent, least_words, seed)
 
 
 def corpus_resampling(spark: SparkSession, root: str) -> DataFrame:
