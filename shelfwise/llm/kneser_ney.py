@@ -26,9 +26,9 @@ _OTHER, _END = 0, 1
 #: Words, pairs and models share one number: model, context and word, with 20 bits for each word.
 _BITS = 20
 #: Text that a shard's pairs come from, and the least number of shards.
-_SHARD_BYTES, _SHARDS = 1 << 26, 16
-#: Words that a task counts before it sends their pairs.
-_BUFFER = 1 << 22
+_SHARD_BYTES, _SHARDS = 1 << 27, 12
+#: Different words or pairs that a task counts before it sends them.
+_BUFFER = 1 << 21
 #: Numbers known of each word: pairs that it begins and kinds of them, those kinds that occur once, twice, three and four times, and
 #: kinds of pairs that it ends.
 _STATS = 7
@@ -56,24 +56,74 @@ def half(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text).cast("string"), F.lit(""))) % 2
 
 
-def vocabulary(texts: DataFrame, most: int) -> np.ndarray:
-    """Sorted hashes of the ``most`` most frequent words of the column ``text``."""
-    def count(batches):
+class Vocabulary(NamedTuple):
+    """Sorted hashes of words, and each one's number: 2 for the most frequent word, then 3 and so on."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        at = _find(self.hashes, hashes)
+        return np.where(at >= 0, self.numbers[at] if len(self.numbers) else 0, _OTHER)
+
+
+def _words(texts: pa.Array) -> W.Words:
+    """The words of each text, with hashes of 63 bits."""
+    found = W.find_words(texts, W.SPACED)
+    return found._replace(hashes=(found.hashes >> np.uint64(1)).view(np.int64))
+
+
+_BLOCKS = "shard long, keys binary, counts binary"
+
+
+def _counted(texts: DataFrame, keys_of, shards: int) -> DataFrame:
+    """How often each number occurs that ``keys_of`` gives for the texts in the first column, as blocks of tasks (shard, keys, counts)."""
+    def run(batches):
+        held = []
         for batch in batches:
-            for _, part in W.slices(batch.column(0), 1 << 23):
-                word, n = np.unique(W.find_words(part, W.SPACED).hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            for first, part in W.slices(batch.column(0), 1 << 22):
+                held.append(np.unique(keys_of(part, batch.slice(first, len(part))), return_counts=True))
+                if sum(len(keys) for keys, _ in held) > _BUFFER:
+                    yield flush(held)
+        if held:
+            yield flush(held)
+
+    def flush(held):
+        keys, n = _added(*zip(*held))
+        held.clear()
+        return _blocks(keys, n, shards)
+
+    return texts.mapInArrow(run, _BLOCKS)
+
+
+def _added(keys: tuple, counts: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Several sorted runs of numbers with their counts as one."""
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+
+
+def _merged(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _added([_unpack_sorted(b.as_py()) for b in blocks["keys"]], [_unpack(b.as_py()) for b in blocks["counts"]])
+
 
-    found = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(found.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+def vocabulary(texts: DataFrame, most: int, shards: int) -> Vocabulary:
+    """The ``most`` most frequent words of the column ``text``."""
+    def frequent(blocks: pa.Table) -> pa.Table:
+        words, n = _merged(blocks)
+        top = np.lexsort((words, -n))[:most]
+        return pa.table([words[top], n[top]], ["word", "n"])
 
+    found = _counted(texts.select(F.col("text").cast("string")), lambda part, _: _words(part).hashes, shards)
+    found = found.groupBy("shard").applyInArrow(frequent, "word long, n long")
+    words = found.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"].to_numpy()
+    order = np.argsort(words)
+    return Vocabulary(words[order], order + 2)
 
-def _pairs(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _pairs(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Context and word of every word and one end of each text, as one number, and the texts' bounds."""
-    found = W.find_words(texts, W.SPACED)
-    at = np.minimum(np.searchsorted(known, found.hashes), max(0, len(known) - 1))
-    ids = np.where(known[at] == found.hashes, at + 2, _OTHER) if len(known) else np.zeros(len(found.hashes), np.int64)
-    ids = np.insert(ids, found.bounds[1:], _END)
+    found = _words(texts)
+    ids = np.insert(known.number(found.hashes), found.bounds[1:], _END)
     return np.concatenate([[_END], ids[:-1]])[:len(ids)] << _BITS | ids, found.bounds + np.arange(len(found.bounds))
 
 
@@ -85,16 +135,36 @@ class KneserNey(NamedTuple):
     """Two models over one vocabulary; arrays with a row for each model.
 
     ``pairs`` has a row (shard, keys, counts) for each shard.  ``cut`` are the discounts of counts 0 to 3 and more.  Of each word, ``spread``
-    is what the discounts of its pairs free, ``total`` the number of its pairs, and ``alone`` its probability without a context.
+    is what the discounts of its pairs free, ``total`` the number of its pairs, ``alone`` its probability without a context, and ``ends``
+    whether it ends a pair.  Tasks also hold the pairs that make up at least 1/2^17 of all, ``common``, with their counts.
     """
 
     pairs: DataFrame
     shards: int
-    known: np.ndarray
+    known: Vocabulary
     cut: np.ndarray
     spread: np.ndarray
     total: np.ndarray
     alone: np.ndarray
+    ends: np.ndarray
+    common: np.ndarray
+    common_n: np.ndarray
+
+    def gain(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """By how much each pair's log probability exceeds that of an unknown pair of the same words, from its count."""
+        side, context, word = keys >> 2 * _BITS, keys >> _BITS & (1 << _BITS) - 1, keys & (1 << _BITS) - 1
+        more = np.maximum(n - self.cut[side, np.minimum(n, 3)], 0)
+        on, out = more > 0, np.zeros(len(keys))
+        out[on] = np.log1p(more[on] / (self.spread[side[on], context[on]] * self.alone[side[on], word[on]]))
+        return out
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Positions of numbers in a sorted array, or -1."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, -1)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -107,37 +177,23 @@ def discounts(n: np.ndarray) -> np.ndarray:
 def train(trusted: DataFrame, most_words: int = 1 << 18) -> KneserNey:
     """Count the word pairs of all ``trusted`` texts (text); words beyond the ``most_words`` most frequent ones count as one word."""
     spark = trusted.sparkSession
-    known = vocabulary(trusted, most_words)
     size = trusted.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    shards, width = max(_SHARDS, size // _SHARD_BYTES), len(known) + 2
-
-    def count(batches):
-        held = []
-        for batch in batches:
-            for first, texts in W.slices(batch.column(0), 1 << 23):
-                keys, bounds = _pairs(texts, known)
-                # Texts of one half make the model for the other.
-                model = 1 - batch.column(1).slice(first, len(texts)).to_numpy()
-                held.append(keys | np.repeat(model, np.diff(bounds)) << 2 * _BITS)
-                if sum(map(len, held)) > _BUFFER:
-                    yield flush(held)
-        if held:
-            yield flush(held)
+    shards = max(_SHARDS, size // _SHARD_BYTES)
+    known = vocabulary(trusted, most_words, shards)
+    width = len(known.hashes) + 2
 
-    def flush(held):
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return _blocks(keys, n, shards)
+    def pairs_of(texts: pa.Array, rows: pa.RecordBatch) -> np.ndarray:
+        keys, bounds = _pairs(texts, known)
+        # Texts of one half make the model for the other.
+        return keys | np.repeat(1 - rows.column(1).to_numpy(), np.diff(bounds)) << 2 * _BITS
 
     def merge(blocks: pa.Table) -> pa.Table:
-        keys, at = np.unique(np.concatenate([_unpack_sorted(b.as_py()) for b in blocks["keys"]]), return_inverse=True)
-        n = np.concatenate([_unpack(b.as_py()) for b in blocks["counts"]])
-        return pa.table([blocks["shard"][:1].combine_chunks(), [_pack_sorted(keys)], [_pack(np.bincount(at, n).astype(np.int64))]],
-                        ["shard", "keys", "counts"])
-
-    folder, kinds = job_dir(spark, "kneser_ney"), "shard long, keys binary, counts binary"
-    counted = trusted.select(F.col("text").cast("string"), half("text")).mapInArrow(count, kinds)
-    counted.groupBy("shard").applyInArrow(merge, kinds).write.parquet(f"{folder}/pairs")
+        keys, n = _merged(blocks)
+        return pa.table([blocks["shard"][:1].combine_chunks(), [_pack_sorted(keys)], [_pack(n)]], ["shard", "keys", "counts"])
+
+    folder = job_dir(spark, "kneser_ney")
+    (_counted(trusted.select(F.col("text").cast("string"), half("text")), pairs_of, shards)
+     .groupBy("shard").applyInArrow(merge, _BLOCKS).write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     stats = np.zeros((2, _STATS, width))
@@ -147,7 +203,21 @@ def train(trusted: DataFrame, most_words: int = 1 << 18) -> KneserNey:
     cut = np.stack([discounts(s[2:6].sum(axis=1)) for s in stats])
     more = stats[:, 1] - stats[:, 2] - stats[:, 3]
     spread = stats[:, 2] * cut[:, 1:2] + stats[:, 3] * cut[:, 2:3] + more * cut[:, 3:]
-    return KneserNey(pairs, shards, known, cut, spread, stats[:, 0], np.stack([_alone(s[6]) for s in stats]))
+    return KneserNey(pairs, shards, known, cut, spread, stats[:, 0], np.stack([_alone(s[6]) for s in stats]), stats[:, 6] > 0,
+                     *_common(pairs, max(2, stats[:, 0].sum() / 2**17)))
+
+
+def _common(pairs: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur at least ``least`` times, and their counts."""
+    def choose(batches):
+        for batch in batches:
+            for keys, n in zip(batch.column(0), batch.column(1)):
+                keys, n = _unpack_sorted(keys.as_py()), _unpack(n.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(keys[n >= least]), pa.array(n[n >= least])], ["key", "n"])
+
+    found = pairs.select("keys", "counts").mapInArrow(choose, "key long, n long").toArrow()
+    order = np.argsort(found["key"].to_numpy())
+    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
 
 
 def _alone(ended: np.ndarray) -> np.ndarray:
@@ -161,8 +231,9 @@ def _blocks(keys: np.ndarray, n: np.ndarray, shards: int) -> pa.RecordBatch:
     """A row for each shard that sorted keys with their counts fall into."""
     shard = _shard_of(keys, shards)
     order = np.argsort(shard, kind="stable")
-    runs = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
-    return pa.RecordBatch.from_arrays([pa.array([int(shard[r[0]]) for r in runs], pa.int64()), pa.array([_pack_sorted(keys[r]) for r in runs], pa.binary()),
+    keys, n, edges = keys[order], n[order], np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
+    runs = [slice(i, j) for i, j in zip(edges[:-1], edges[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(shard[order][edges[:-1]]), pa.array([_pack_sorted(keys[r]) for r in runs], pa.binary()),
                                        pa.array([_pack(n[r]) for r in runs], pa.binary())], ["shard", "keys", "counts"])
 
 
@@ -200,30 +271,38 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
     shards, plain = model.shards, model._replace(pairs=None)
     log_spread = np.log(np.maximum(plain.spread, 1e-300)) - np.log(np.maximum(plain.total, 1))
     log_spread[plain.total == 0] = 0
-    log_alone = np.log(plain.alone)
+    log_alone, common_gain = np.log(plain.alone), plain.gain(plain.common, plain.common_n)
 
     def ask(batches):
         for batch in batches:
-            for first, texts in W.slices(batch.column(0), 1 << 23):
+            for first, texts in W.slices(batch.column(0), 1 << 22):
                 keys, bounds = _pairs(texts, plain.known)
                 names = batch.column(2).slice(first, len(texts)).to_numpy()
                 side = batch.column(1).slice(first, len(texts)).to_numpy()
                 doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
                 # As if no pair were known; the shards add what the known ones are likelier.
                 base = log_spread[side[doc], keys >> _BITS] + log_alone[side[doc], keys & (1 << _BITS) - 1]
-                yield rows([0], [names.tobytes()], [b""], [b""], [W.reduce_texts(np.add, base, bounds, 0.0).tobytes()], [np.diff(bounds).tobytes()])
+                # A pair is unknown if its context or its word is.
+                asked = (plain.total[side[doc], keys >> _BITS] > 0) & plain.ends[side[doc], keys & (1 << _BITS) - 1]
                 keys |= side[doc] << 2 * _BITS
-                order = np.argsort(keys, kind="stable")
-                keys, doc = keys[order], doc[order]
-                new = np.flatnonzero(np.diff(keys, prepend=-1))
-                shard, n = _shard_of(keys[new], shards), np.diff(np.append(new, len(keys)))
-                of_all = np.repeat(shard, n)
+                held = _find(plain.common, keys)
+                base[held >= 0] += common_gain[held[held >= 0]]
+                yield rows([0], [names.tobytes()], [b""], [b""], [W.reduce_texts(np.add, base, bounds, 0.0).tobytes()], [np.diff(bounds).tobytes()])
+                asked &= held < 0
+                keys, doc = keys[asked], doc[asked]
+                dealt = _shard_of(keys, shards) << 2 * _BITS + 1 | keys
+                order = np.argsort(dealt, kind="stable")
+                dealt, doc = dealt[order], doc[order]
+                new = np.diff(dealt, prepend=-1) > 0
+                edges = np.flatnonzero(np.diff(dealt >> 2 * _BITS + 1, prepend=-1, append=-1))
                 out = []
-                for s in np.unique(shard):
-                    here, docs_here = shard == s, doc[of_all == s]
-                    seen = np.unique(docs_here)
-                    out.append((int(s), names[seen].tobytes(), _pack_sorted(keys[new[here]]), _pack(n[here]), b"",
-                                _pack(np.searchsorted(seen, docs_here))))
+                for i, j in zip(edges[:-1], edges[1:]):
+                    seen, at = np.unique(doc[i:j], return_inverse=True)
+                    begins = np.flatnonzero(new[i:j])
+                    steps = np.diff(at, prepend=0)
+                    steps[begins] = at[begins]
+                    out.append((int(dealt[i] >> 2 * _BITS + 1), names[seen].tobytes(), _pack_sorted(dealt[i:j][begins] & (1 << 2 * _BITS + 1) - 1),
+                                _pack(np.diff(begins, append=j - i)), b"", _pack(steps)))
                 if out:
                     yield rows(*zip(*out))
 
@@ -242,18 +321,18 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
                 sizes.append(np.frombuffer(row["docs"], np.int64))
                 continue
             keys = _unpack_sorted(row["keys"])
-            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-            n = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys), np.int64)
-            side, context, word = keys >> 2 * _BITS, keys >> _BITS & (1 << _BITS) - 1, keys & (1 << _BITS) - 1
-            more = np.maximum(n - plain.cut[side, np.minimum(n, 3)], 0)
+            at = _find(known, keys)
             gain = np.zeros(len(keys))
-            on = more > 0
-            gain[on] = np.log1p(more[on] / (plain.spread[side[on], context[on]] * plain.alone[side[on], word[on]]))
-            gains.append(np.bincount(_unpack(row["docs"]), np.repeat(gain, _unpack(row["counts"])), len(names[-1])))
+            gain[at >= 0] = plain.gain(keys[at >= 0], counts[at[at >= 0]])
+            often = _unpack(row["counts"])
+            doc = np.cumsum(_unpack(row["docs"]))  # steps that begin anew at each pair
+            last = np.cumsum(often)[:-1]
+            doc -= np.repeat(np.concatenate([[0], doc[last - 1]]), often)
+            gains.append(np.bincount(doc, np.repeat(gain, often), len(names[-1])))
             sizes.append(np.zeros(len(names[-1]), np.int64))
         name, at = np.unique(np.concatenate(names), return_inverse=True)
         n = np.concatenate(sizes)
-        return pa.table([name, np.bincount(at, np.concatenate(gains), len(name)), np.bincount(at, n, len(name)).astype(np.int64),
+        return pa.table([name, np.bincount(at, np.concatenate(gains), len(name)).astype(float), np.bincount(at, n, len(name)).astype(np.int64),
                          np.bincount(at, n > 0, len(name)).astype(np.int64)], ["key", "score", "n_tokens", "copies"])
 
     asked = docs.select(F.col("text").cast("string"), half("text"), F.col("key").cast("long")).mapInArrow(

@@ -117,9 +117,13 @@ def judge(scored: DataFrame, limits: DataFrame, lang: str, score: str) -> DataFr
             .withColumn("_kept", F.coalesce(F.col(score).between(F.col("_lowest"), F.col("_highest")), F.lit(True))))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good."""
-    return docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, most_sent: int = 10_000_000) -> DataFrame:
+    """All documents labelled as good.
+
+    Up to ``most_sent`` labels go to every task, so that texts stay where they are; beyond that, both sides are shuffled.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return docs.join(F.broadcast(good) if labels.count() <= most_sent else good, "doc_id", "left_semi")
 
 
 def _key(text: str, doc_id: str = "doc_id") -> Column:
