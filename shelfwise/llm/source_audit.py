@@ -23,7 +23,7 @@ LETTERS[48:58] = False
 #: What is added to each count, so that unseen words have a share.
 _ADDED = 5
 #: About how many (word, source) cells a task compares at once.
-_CELLS = 1 << 18
+_CELLS = 1 << 15
 
 
 def _share(count, total, div=np.floor_divide):
