@@ -278,13 +278,14 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
             for first, texts in W.slices(batch.column(0), 1 << 22):
                 keys, bounds = _pairs(texts, plain.known)
                 names = batch.column(2).slice(first, len(texts)).to_numpy()
-                side = batch.column(1).slice(first, len(texts)).to_numpy()
-                doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
+                side, context, word = batch.column(1).slice(first, len(texts)).to_numpy()[doc], keys >> _BITS, keys & (1 << _BITS) - 1
                 # As if no pair were known; the shards add what the known ones are likelier.
-                base = log_spread[side[doc], keys >> _BITS] + log_alone[side[doc], keys & (1 << _BITS) - 1]
+                base = log_spread[side, context] + log_alone[side, word]
                 # A pair is unknown if its context or its word is.
-                asked = (plain.total[side[doc], keys >> _BITS] > 0) & plain.ends[side[doc], keys & (1 << _BITS) - 1]
-                keys |= side[doc] << 2 * _BITS
+                asked = (plain.total[side, context] > 0) & plain.ends[side, word]
+                keys |= side << 2 * _BITS
+                del side, context, word
                 held = _find(plain.common, keys)
                 base[held >= 0] += common_gain[held[held >= 0]]
                 yield rows([0], [names.tobytes()], [b""], [b""], [W.reduce_texts(np.add, base, bounds, 0.0).tobytes()], [np.diff(bounds).tobytes()])

@@ -117,13 +117,14 @@ def judge(scored: DataFrame, limits: DataFrame, lang: str, score: str) -> DataFr
             .withColumn("_kept", F.coalesce(F.col(score).between(F.col("_lowest"), F.col("_highest")), F.lit(True))))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most_sent: int = 10_000_000) -> DataFrame:
-    """All documents labelled as good.
+def _sent(keys: DataFrame, most: int = 10_000_000) -> DataFrame:
+    """Keys of one number each that go to every task while there are at most ``most``, so that texts joined with them stay where they are."""
+    return F.broadcast(keys) if keys.count() <= most else keys
 
-    Up to ``most_sent`` labels go to every task, so that texts stay where they are; beyond that, both sides are shuffled.
-    """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.join(F.broadcast(good) if labels.count() <= most_sent else good, "doc_id", "left_semi")
+
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return docs.join(_sent(labels.where("quality = 1").select("doc_id").distinct()), "doc_id", "left_semi")
 
 
 def _key(text: str, doc_id: str = "doc_id") -> Column:
@@ -163,11 +164,11 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = train_quality(trusted_documents(docs, labels))
     limits = quality_limits(quality_scores(docs, model), labels).checkpoint()
-    poor = judge_words(docs, labels).where(~F.col("_kept")).select(F.col("key").alias("_poor")).distinct()
+    poor = judge_words(docs, labels).where(~F.col("_kept")).select(F.col("key").alias("_poor")).distinct().checkpoint()
     names, plain = docs.columns, [f"_{i}" for i in range(len(docs.columns))]  # columns of any name
     text, at = (plain[names.index(c)] for c in ("text", "lang"))
     docs = docs.toDF(*plain)
-    docs = docs.join(poor, _key(text, plain[names.index("doc_id")]) == F.col("_poor"), "left_anti")
+    docs = docs.join(_sent(poor), _key(text, plain[names.index("doc_id")]) == F.col("_poor"), "left_anti")
     scored = W.with_text_columns(docs, text, {c: c for c in plain}, "_score double", lambda texts: [perplexity(texts, model)])
     return judge(scored, limits, at, "_score").where("_kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(names)])
 
