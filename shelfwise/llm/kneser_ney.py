@@ -29,6 +29,8 @@ _BITS = 20
 _SHARD_BYTES, _SHARDS = 1 << 27, 12
 #: Different words or pairs that a task counts before it sends them.
 _BUFFER = 1 << 21
+#: Pairs that a task asks for at once.
+_ASKED = 1 << 19
 #: Numbers known of each word: pairs that it begins and kinds of them, those kinds that occur once, twice, three and four times, and
 #: kinds of pairs that it ends.
 _STATS = 7
@@ -81,7 +83,7 @@ def _counted(texts: DataFrame, keys_of, shards: int) -> DataFrame:
     def run(batches):
         held = []
         for batch in batches:
-            for first, part in W.slices(batch.column(0), 1 << 22):
+            for first, part in W.slices(batch.column(0), 1 << 20):
                 held.append(np.unique(keys_of(part, batch.slice(first, len(part))), return_counts=True))
                 if sum(len(keys) for keys, _ in held) > _BUFFER:
                     yield flush(held)
@@ -274,8 +276,9 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
     log_alone, common_gain = np.log(plain.alone), plain.gain(plain.common, plain.common_n)
 
     def ask(batches):
+        held = []
         for batch in batches:
-            for first, texts in W.slices(batch.column(0), 1 << 22):
+            for first, texts in W.slices(batch.column(0), 1 << 20):
                 keys, bounds = _pairs(texts, plain.known)
                 names = batch.column(2).slice(first, len(texts)).to_numpy()
                 doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
@@ -285,27 +288,33 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
                 # A pair is unknown if its context or its word is.
                 asked = (plain.total[side, context] > 0) & plain.ends[side, word]
                 keys |= side << 2 * _BITS
-                del side, context, word
-                held = _find(plain.common, keys)
-                base[held >= 0] += common_gain[held[held >= 0]]
+                common = _find(plain.common, keys)
+                base[common >= 0] += common_gain[common[common >= 0]]
                 yield rows([0], [names.tobytes()], [b""], [b""], [W.reduce_texts(np.add, base, bounds, 0.0).tobytes()], [np.diff(bounds).tobytes()])
-                asked &= held < 0
-                keys, doc = keys[asked], doc[asked]
-                dealt = _shard_of(keys, shards) << 2 * _BITS + 1 | keys
-                order = np.argsort(dealt, kind="stable")
-                dealt, doc = dealt[order], doc[order]
-                new = np.diff(dealt, prepend=-1) > 0
-                edges = np.flatnonzero(np.diff(dealt >> 2 * _BITS + 1, prepend=-1, append=-1))
-                out = []
-                for i, j in zip(edges[:-1], edges[1:]):
-                    seen, at = np.unique(doc[i:j], return_inverse=True)
-                    begins = np.flatnonzero(new[i:j])
-                    steps = np.diff(at, prepend=0)
-                    steps[begins] = at[begins]
-                    out.append((int(dealt[i] >> 2 * _BITS + 1), names[seen].tobytes(), _pack_sorted(dealt[i:j][begins] & (1 << 2 * _BITS + 1) - 1),
-                                _pack(np.diff(begins, append=j - i)), b"", _pack(steps)))
-                if out:
-                    yield rows(*zip(*out))
+                asked &= common < 0
+                held.append((keys[asked], doc[asked] + sum(len(x) for *_, x in held), names))
+                if sum(len(x) for x, *_ in held) > _ASKED:
+                    yield from deal(held)
+        yield from deal(held)
+
+    def deal(held):
+        """Requests for the pairs of several runs of texts, a row for each shard."""
+        if not held:
+            return
+        keys, doc, names = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        dealt = _shard_of(keys, shards) << 2 * _BITS + 1 | keys
+        order = np.argsort(dealt, kind="stable")
+        dealt, doc = dealt[order], doc[order]
+        new = np.diff(dealt, prepend=-1) > 0
+        edges = np.flatnonzero(np.diff(dealt >> 2 * _BITS + 1, prepend=-1, append=-1))
+        for i, j in zip(edges[:-1], edges[1:]):
+            seen, at = np.unique(doc[i:j], return_inverse=True)
+            begins = np.flatnonzero(new[i:j])
+            steps = np.diff(at, prepend=0)
+            steps[begins] = at[begins]
+            yield rows([int(dealt[i] >> 2 * _BITS + 1)], [names[seen].tobytes()], [_pack_sorted(dealt[i:j][begins] & (1 << 2 * _BITS + 1) - 1)],
+                       [_pack(np.diff(begins, append=j - i))], [b""], [_pack(steps)])
 
     columns = ["shard", "names", "keys", "counts", "base", "docs"]
 
