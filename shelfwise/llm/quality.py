@@ -8,6 +8,9 @@ trusted documents of its language: noise and shouting lie above them, endless re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,6 +135,18 @@ def _key(text: str, doc_id: str = "doc_id") -> Column:
     return F.xxhash64(doc_id, F.col(text).cast("string"))
 
 
+@contextmanager
+def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most ``rows`` rows to Python at once; whole texts are long, and tasks hold a batch on both sides."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", steady: int = 20) -> DataFrame:
     """doc_id, lang, key, group and word_perplexity of every whole text (doc_id, text, lang); repeated rows give one.
 
@@ -140,7 +155,9 @@ def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", st
     """
     work_dir(docs.sparkSession)
     own = docs.select("doc_id", "lang", F.col(text).alias("text"), _key(text).alias("key"))
-    scores = kneser_ney.score(own.select("key", "text"), kneser_ney.train(trusted_documents(own, labels).select("text")))
+    with _rows_at_once(docs.sparkSession, 1000):
+        model = kneser_ney.train(trusted_documents(own, labels).select("text"))
+        scores = kneser_ney.score(own.select("key", "text"), model).checkpoint()
     group = F.concat(kneser_ney.half("text").cast("string"), F.lit(" "), F.coalesce("lang", F.lit("")))
     names = own.select("key", "doc_id", "lang", group.alias("group")).dropDuplicates(["key"])
     scores = names.join(scores, "key").checkpoint()
