@@ -324,7 +324,8 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         known, counts = (_unpack_sorted(table["keys"][0].as_py()), _unpack(table["counts"][0].as_py())) if len(table) else (np.zeros(0, np.int64),) * 2
         names, gains, sizes = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
-        for row in asked.select(columns[1:]).to_pylist():
+        for i in range(len(asked)):  # one by one, as a shard's requests are large
+            row = {c: asked[c][i].as_py() for c in columns[1:]}
             names.append(np.frombuffer(row["names"], np.int64))
             if row["base"]:
                 gains.append(np.frombuffer(row["base"]))

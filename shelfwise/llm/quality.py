@@ -155,7 +155,7 @@ def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", st
     """
     work_dir(docs.sparkSession)
     own = docs.select("doc_id", "lang", F.col(text).alias("text"), _key(text).alias("key"))
-    with _rows_at_once(docs.sparkSession, 1000):
+    with _rows_at_once(docs.sparkSession, 200):
         model = kneser_ney.train(trusted_documents(own, labels).select("text"))
         scores = kneser_ney.score(own.select("key", "text"), model).checkpoint()
     group = F.concat(kneser_ney.half("text").cast("string"), F.lit(" "), F.coalesce("lang", F.lit("")))
