@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words as W
+from shelfwise.session import job_dir, work_dir
 
 #: Items in an index, and in a block of it.
 _ITEMS, _BLOCK = 512, 8
+#: Items that tasks hold at once, in about 150 MB.
+_HELD = 4096
 
 
 class ItemIndex(NamedTuple):
@@ -66,28 +69,37 @@ def _build(ids: list, texts: list[np.ndarray], answers: list[int], df: dict, n_i
                      max(32, max(map(len, texts))), [(t[:len(t) - a], t[len(t) - a:]) for t, a in zip(texts, answers)])
 
 
-def item_indexes(items: DataFrame, threshold: float = 0.7, most_items: int = 100_000) -> list[ItemIndex]:
-    """Indexes of at most 512 items each over all of ``items`` (item_id, text).
+def _item_words(items: DataFrame, least_words: int) -> DataFrame:
+    """item_id and words (hashes in their order) of each different item."""
+    def split(texts):
+        found = W.find_words(texts, W.ALNUM)
+        return [pa.ListArray.from_arrays(found.bounds.astype(np.int32), pa.array(found.hashes.view(np.int64)))]
 
-    The last quarter of an item's words is its answer.  Items with fewer than five words prove nothing when a text
-    contains them and are left out.  Every task gets the indexes, so more than ``most_items`` items are refused;
-    split such a table and run each part.
+    whole = items.where("text is not null and item_id is not null").select("item_id", "text").distinct()
+    return W.with_text_columns(whole, "text", {"item_id": "item_id"}, "words array<long>", split).where(F.size("words") >= least_words)
+
+
+def item_indexes(items: DataFrame, threshold: float = 0.7, held: int = _HELD, least_words: int = 5) -> Iterator[list[ItemIndex]]:
+    """Indexes over all of ``items`` (item_id, text), one part of about ``held`` items after the other; at least one part, if an empty one.
+
+    Words weigh by their frequency among all items, so parts give the same scores as one index would.  The last quarter of an item's
+    words is its answer.  Items with fewer than ``least_words`` words prove nothing when a text contains them and are left out.
     """
-    table = (items.where("text is not null and item_id is not null").select("item_id", "text").distinct()
-             .limit(most_items + 1).toArrow())
-    if len(table) > most_items:
-        raise ValueError(f"more than {most_items} test items; split the table")
-    ids = table["item_id"].to_pylist()
-    found = W.find_words(table["text"].combine_chunks(), W.ALNUM) if ids else None
-    texts = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])] if ids else []
-    both = sorted(((i, t) for i, t in zip(ids, texts) if len(t) >= 5), key=lambda x: (len(x[1]), x[0]))
-    if not both:
-        return []
-    words, df = np.unique(np.concatenate([np.unique(t) for _, t in both]), return_counts=True)
-    df, mean = dict(zip(words.tolist(), df.tolist())), float(np.mean([len(t) for _, t in both]))
-    cuts = [both[k:k + _ITEMS] for k in range(0, len(both), _ITEMS)]
-    return [_build([i for i, _ in cut], [t for _, t in cut], [max(1, len(t) // 4) for _, t in cut], df, len(both),
-                   mean, threshold) for cut in cuts]
+    work_dir(items.sparkSession)
+    words = _item_words(items, least_words).checkpoint()
+    n, mean = words.agg(F.count("*"), F.avg(F.size("words"))).first()
+    parts = max(1, -(-n // held))
+    own_words = lambda rows: rows.select(F.explode(F.array_distinct("words")).alias("word"))
+    uses = own_words(words).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    for part in range(parts):
+        own = words.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part)
+        table, known = own.toArrow(), uses.join(own_words(own).distinct(), "word", "left_semi").toArrow()
+        df = dict(zip(known["word"].to_numpy().view(np.uint64).tolist(), known["n"].to_pylist()))
+        texts = [np.array(x, np.int64).view(np.uint64) for x in table["words"].to_pylist()]
+        both = sorted(zip(table["item_id"].to_pylist(), texts), key=lambda x: (len(x[1]), x[0]))
+        cuts = [both[k:k + _ITEMS] for k in range(0, len(both), _ITEMS)]
+        yield [_build([i for i, _ in cut], [t for _, t in cut], [max(1, len(t) // 4) for _, t in cut], df, n, mean, threshold)
+               for cut in cuts]
 
 
 def _passages(index: ItemIndex, found: W.Words, threshold: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -144,39 +156,41 @@ def find_items(indexes: list[ItemIndex], texts: pa.Array, threshold: float = 0.7
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.5,
-                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                           doc_id: str = "doc_id", text: str = "text", **index_options) -> DataFrame:
     """A row for each document and test item that it contains; whole texts are searched.
 
     ``score`` is the BM25 score over that of the whole item, the overlaps are the shares of the question's
     and the answer's word sequences that the passage repeats, and ``first_word`` is where it starts.  Null
-    texts contain nothing.
+    texts contain nothing.  All documents are searched for one part of the items after the other, and what each part finds is stored.
     """
-    indexes = item_indexes(items, threshold)
-    kind = dict(items.dtypes)["item_id"]
+    spark = docs.sparkSession
+    folder, kind = job_dir(spark, "contamination"), dict(items.dtypes)["item_id"]
 
-    def compute(texts):
-        rows = [[] for _ in range(len(texts))]
-        for (row, item), values in sorted(find_items(indexes, texts, threshold, overlap).items()):
-            rows[row].append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap", "first_word"),
-                                      (item, *values))))
-        return [rows]
+    def search(indexes: list[ItemIndex]) -> DataFrame:
+        def compute(texts):
+            rows = [[] for _ in range(len(texts))]
+            for (row, item), values in sorted(find_items(indexes, texts, threshold, overlap).items()):
+                rows[row].append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap", "first_word"),
+                                          (item, *values))))
+            return [rows]
 
-    hits = W.with_text_columns(docs, text, {"doc_id": doc_id}, f"hits array<struct<item_id: {kind}, score: double, "
-                               "question_overlap: double, answer_overlap: double, first_word: bigint>>", compute)
-    return hits.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+        hits = W.with_text_columns(docs, text, {"doc_id": doc_id}, f"hits array<struct<item_id: {kind}, score: double, "
+                                   "question_overlap: double, answer_overlap: double, first_word: bigint>>", compute)
+        return hits.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+
+    parts = []
+    for indexes in item_indexes(items, threshold, **index_options):
+        parts.append(f"{folder}/{len(parts)}")
+        search(indexes).write.parquet(parts[-1])
+    return spark.read.parquet(*parts)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.5,
-                      text: str = "text") -> DataFrame:
+                      doc_id: str = "doc_id", text: str = "text", **index_options) -> DataFrame:
     """The documents that contain no test item, with all their columns."""
-    indexes = item_indexes(items, threshold)
-
-    def clean(texts):
-        good = np.ones(len(texts), bool)
-        good[[row for row, _ in find_items(indexes, texts, threshold, overlap)]] = False
-        return good
-
-    return W.filter_texts(docs, text, clean)
+    own = docs.select(W.text_key(text, doc_id).alias("key"), F.col(text).alias("text"))
+    found = contaminated_documents(own, items, threshold, overlap, "key", **index_options)
+    return W.drop_texts(docs, found.select("doc_id"), doc_id, text)
 
 
 def corpus_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ enough words must still follow on both sides (positional filter).  What passes i
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -83,10 +85,42 @@ def order_templates(docs: DataFrame, templates: dict[str, str], containment: flo
     return Templates(known, ranks, members, list(templates.values()), [ceil(containment * len(m) - 1e-9) for m in members])
 
 
-def matching_templates(templates: Templates, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, str], float]:
-    """{(text, label): containment} of every template that a block of the text contains well enough.
+class Notice(NamedTuple):
+    """Words first_word to last_word of a text contain this share of a template's words."""
 
-    A block is two neighbouring stretches of 32 words (or the longest template's length), so each run of that length lies whole in one.
+    label: str
+    first_word: int
+    last_word: int
+    containment: float
+
+
+def _notices(places: list[int], ranks: list[int], label: str, needed: int, size: int, widest: int) -> Iterator[Notice]:
+    """The notices among the places of a template's words, one after the other.
+
+    A notice ends with the word that makes it complete enough, or with the last new word that follows at once.
+    """
+    held, first, i = Counter(), 0, 0
+    while i < len(ranks):
+        held[ranks[i]] += 1
+        while held[ranks[first]] > 1 or places[i] - places[first] >= widest:
+            held[ranks[first]] -= 1
+            if not held[ranks[first]]:
+                del held[ranks[first]]
+            first += 1
+        i += 1
+        if len(held) >= needed:
+            while i < len(ranks) and ranks[i] not in held and places[i] - places[first] < widest:
+                held[ranks[i]] = 1
+                i += 1
+            yield Notice(label, places[first], places[i - 1], len(held) / size)
+            held, first = Counter(), i
+
+
+def matching_blocks(templates: Templates, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, list[Notice]]:
+    """All notices in each text that has some: places that contain enough words of a template.
+
+    They are looked for in blocks.  A block is two neighbouring stretches of 32 words (or the longest template's length), so each run of
+    that length lies whole in one.  Neighbouring blocks that match are read as one.
     """
     half = max(32, max(map(len, templates.members)))
     place, at = _lookup(templates.hashes, hashes)
@@ -97,21 +131,29 @@ def matching_templates(templates: Templates, hashes: np.ndarray, bounds: np.ndar
     width = len(templates.hashes)
     rank = templates.ranks[at]
     keys = np.unique(np.concatenate([stretch, stretch[inner] - 1]) * width + np.concatenate([rank, rank[inner]]))
-    block, rank = keys // width, keys % width
-    found = {}
+    block, ranks = keys // width, keys % width
+    found = defaultdict(list)
     for members, label, needed in zip(templates.members, templates.labels, templates.needed):
-        prefix = np.isin(rank, members[:len(members) - needed + 1])
+        prefix = np.isin(ranks, members[:len(members) - needed + 1])
+        matching = []
         for b in np.unique(block[prefix]):
-            own = rank[np.searchsorted(block, b):np.searchsorted(block, b, "right")]
+            own = ranks[np.searchsorted(block, b):np.searchsorted(block, b, "right")]
             if len(own) < needed:
                 continue
             first = own[np.isin(own, members)][0]
             if min((own >= first).sum(), (members >= first).sum()) < needed:
                 continue
-            shared = int(np.isin(members, own).sum())
-            if shared >= needed:
-                key = (int(np.searchsorted(heads, b, "right")) - 1, label)
-                found[key] = max(found.get(key, 0.0), shared / len(members))
+            if np.isin(members, own).sum() >= needed:
+                matching.append(int(b))
+        owners = np.searchsorted(heads, matching, "right") - 1
+        new = [k for k in range(len(matching)) if k == 0 or matching[k] > matching[k - 1] + 1 or owners[k] > owners[k - 1]]
+        for i, j in zip(new, [*new[1:], len(matching)]):
+            owner = int(owners[i])
+            stop = min(matching[j - 1] + 2, heads[owner + 1])
+            here = slice(np.searchsorted(stretch, matching[i]), np.searchsorted(stretch, stop))
+            inside = np.isin(rank[here], members)
+            found[owner] += _notices((place[here][inside] - bounds[owner]).tolist(), rank[here][inside].tolist(), label, needed,
+                                     len(members), 2 * half)
     return found
 
 
@@ -120,8 +162,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """Licence phrases and notices in every whole text.
 
     Columns: doc_id, n_words, n_base (places of phrases), first_word and last_word (their first and last place, or null),
-    base_labels, labels (with those of matching templates) and score: 1 where a phrase stands, else the best
-    containment.  A null text counts as empty.
+    base_labels, labels (with those of matching templates), score: 1 where a phrase stands, else the best
+    containment, and notices: every place that matches a template, with its label, first and last word and containment.
+    A null text counts as empty.  Repeated rows and doc_ids, and null ones, stay as they are.
     """
     ordered = order_templates(docs, templates, containment, text)
     parts = list(zip(_hashes(list(phrases)), phrases.values()))
@@ -141,14 +184,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                 labels[i].add(label)
                 places[i].append(place - int(bounds[i]))
         score, base = [1.0 if x else 0.0 for x in places], [",".join(sorted(x)) for x in labels]
-        for (i, label), share in matching_templates(ordered, hashes, bounds).items():
-            labels[i].add(label)
-            score[i] = max(score[i], share)
+        notices = matching_blocks(ordered, hashes, bounds)
+        for i, some in notices.items():
+            labels[i].update(x.label for x in some)
+            score[i] = max(score[i], *(x.containment for x in some))
         return [np.diff(bounds), [len(x) for x in places], [min(x, default=None) for x in places],
-                [max(x, default=None) for x in places], base, [",".join(sorted(x)) for x in labels], score]
+                [max(x, default=None) for x in places], base, [",".join(sorted(x)) for x in labels], score,
+                [[x._asdict() for x in notices.get(i, [])] for i in range(n)]]
 
     return W.with_text_columns(docs, text, {"doc_id": doc_id}, "n_words long, n_base long, first_word long, last_word long, "
-                               "base_labels string, labels string, score double", compute)
+                               "base_labels string, labels string, score double, notices array<struct<label: string, first_word: bigint, "
+                               "last_word: bigint, containment: double>>", compute)
 
 
 def corpus_licenses(spark: SparkSession, root: str) -> DataFrame:

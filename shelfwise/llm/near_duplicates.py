@@ -125,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     are verified afterwards: all of them in small buckets, and in larger ones those that a prefix filter on the whole
     sets leaves.  So large groups of near copies never expand into all their pairs and no link that joins components is lost.
 
-    Null and empty texts have no shingles and stay alone.  ``doc_id`` must be unique and not null.
+    Null and empty texts have no shingles and stay alone.  ``doc_id`` must be a whole number, unique and not null.
     """
     work_dir(docs.sparkSession)
     found = signatures(docs, doc_id, text, shingle_words, bands, rows).checkpoint()
@@ -175,10 +175,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without all but one of each group of near duplicates, with all their columns.
 
-    Rows without a doc_id stay.  Rows that repeat a doc_id are one document and stay or go together.
+    The document with the smallest doc_id of a group stays.  ``doc_id`` may have any type, and nulls.  Rows that repeat a doc_id
+    with another text are documents of their own; rows that repeat both are one document and stay or go together.
     """
-    copies = near_duplicate_groups(docs, doc_id, text, **options).where("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col(doc_id) == F.col("_copy"), "left_anti")
+    own = docs.select(W.text_key(text, doc_id).alias("key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(own, "key", "text", **options).select(F.col("doc_id").alias("key"), "component_id").checkpoint()
+    first = (groups.join(own.select("key", "id"), "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")))
+    return W.drop_texts(docs, groups.join(first.select("first.key"), "key", "left_anti").select("key"), doc_id, text)
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

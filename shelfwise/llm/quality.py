@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import kneser_ney
@@ -120,19 +120,9 @@ def judge(scored: DataFrame, limits: DataFrame, lang: str, score: str) -> DataFr
             .withColumn("_kept", F.coalesce(F.col(score).between(F.col("_lowest"), F.col("_highest")), F.lit(True))))
 
 
-def _sent(keys: DataFrame, most: int = 10_000_000) -> DataFrame:
-    """Keys of one number each that go to every task while there are at most ``most``, so that texts joined with them stay where they are."""
-    return F.broadcast(keys) if keys.count() <= most else keys
-
-
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents labelled as good."""
-    return docs.join(_sent(labels.where("quality = 1").select("doc_id").distinct()), "doc_id", "left_semi")
-
-
-def _key(text: str, doc_id: str = "doc_id") -> Column:
-    """Tells documents apart that share a doc_id."""
-    return F.xxhash64(doc_id, F.col(text).cast("string"))
+    return docs.join(W.sent(labels.where("quality = 1").select("doc_id").distinct()), "doc_id", "left_semi")
 
 
 @contextmanager
@@ -154,7 +144,7 @@ def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", st
     the group's trusted documents are added, so that short texts don't scatter.
     """
     work_dir(docs.sparkSession)
-    own = docs.select("doc_id", "lang", F.col(text).alias("text"), _key(text).alias("key"))
+    own = docs.select("doc_id", "lang", F.col(text).alias("text"), W.text_key(text).alias("key"))
     with _rows_at_once(docs.sparkSession, 200):
         model = kneser_ney.train(trusted_documents(own, labels).select("text"))
         scores = kneser_ney.score(own.select("key", "text"), model).checkpoint()
@@ -185,7 +175,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     names, plain = docs.columns, [f"_{i}" for i in range(len(docs.columns))]  # columns of any name
     text, at = (plain[names.index(c)] for c in ("text", "lang"))
     docs = docs.toDF(*plain)
-    docs = docs.join(_sent(poor), _key(text, plain[names.index("doc_id")]) == F.col("_poor"), "left_anti")
+    docs = docs.join(W.sent(poor), W.text_key(text, plain[names.index("doc_id")]) == F.col("_poor"), "left_anti")
     scored = W.with_text_columns(docs, text, {c: c for c in plain}, "_score double", lambda texts: [perplexity(texts, model)])
     return judge(scored, limits, at, "_score").where("_kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(names)])
 
@@ -194,7 +184,7 @@ def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
     """Both perplexities of every document of the documents table, their limits, and whether it is kept."""
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     model = train_quality(trusted_documents(docs, labels))
-    scores = quality_scores(docs.withColumn("_id", F.struct("doc_id", _key("text").alias("key"))), model, "_id").select(
+    scores = quality_scores(docs.withColumn("_id", F.struct("doc_id", W.text_key("text").alias("key"))), model, "_id").select(
         "doc_id.*", "lang", "perplexity").checkpoint()
     words = judge_words(docs, labels).dropDuplicates(["key"]).select(
         "key", "word_perplexity", F.col("_lowest").alias("word_lowest"), F.col("_highest").alias("word_highest"), F.col("_kept").alias("word_kept"))

@@ -79,15 +79,19 @@ class TokenCounter:
             path = word
             self.counts[key] = -best[-1][1]
 
+    def learn(self, words: set[bytes]) -> None:
+        """Store the counts of ``words``.  Of those known before, some are forgotten when the memory would be full."""
+        new = words.difference(self.counts)
+        if len(self.counts) + len(new) > _REMEMBERED:  # the words met first are the common ones
+            for word in list(self.counts)[_KEPT:]:
+                del self.counts[word]
+            new = words.difference(self.counts)
+        self.add(new)
+
     def count(self, words: list[bytes]) -> int:
         """Tokens of a text's words."""
-        new = set(words).difference(self.counts)
-        if new:
-            if len(self.counts) > _REMEMBERED:  # the words met first are the common ones
-                for word in list(self.counts)[_KEPT:]:
-                    del self.counts[word]
-                new = set(words).difference(self.counts)
-            self.add(new)
+        if not all(map(self.counts.__contains__, words)):
+            self.learn(set(words))
         return sum(map(self.counts.__getitem__, words))
 
 
@@ -100,7 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     """doc_id, n_words (separated by ASCII white space) and n_tokens of every whole text; a null text has none."""
     def compute(texts):
         counter, split = _counter(vocabulary), [x.split() for x in texts.cast(pa.binary()).to_pylist()]
-        counter.add({w for words in split for w in words}.difference(counter.counts))
+        counter.learn({w for words in split for w in words})
         return [[len(words) for words in split], [counter.count(words) for words in split]]
 
     return W.with_text_columns(docs, text, {"doc_id": doc_id}, "n_words long, n_tokens long", compute)

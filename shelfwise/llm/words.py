@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,6 +192,25 @@ def with_text_columns(docs: DataFrame, text: str, keep: dict[str, str], new: str
     return source.mapInArrow(run, schema)
 
 
+def text_key(text: str, doc_id: str = "doc_id") -> Column:
+    """Tells documents apart that share a doc_id."""
+    return F.xxhash64(doc_id, F.col(text).cast("string"))
+
+
+def sent(keys: DataFrame, most: int = 10_000_000) -> DataFrame:
+    """Keys of one number each that go to every task while there are at most ``most``, so that texts joined with them stay where they are."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
+def drop_texts(docs: DataFrame, keys: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The rows whose ``text_key`` is not among ``keys`` (one column), with all their columns, whatever their names."""
+    names = docs.columns
+    plain = docs.toDF(*[f"_{i}" for i in range(len(names))])
+    own = text_key(f"_{names.index(text)}", f"_{names.index(doc_id)}")
+    gone = keys.toDF("_gone").distinct().checkpoint()
+    return plain.join(sent(gone), own == F.col("_gone"), "left_anti").toDF(*names)
+
+
 def filter_texts(docs: DataFrame, text: str, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text ``keep`` accepts, with all their columns, without a shuffle."""
     names = docs.columns

@@ -101,6 +101,15 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(first))
 
 
+def test_copies_are_dropped_by_text_where_ids_repeat_or_clash(spark):
+    rng = random.Random(17)
+    same, other, third = (prose(rng, 40) for _ in range(3))
+    table = [("b", same, 1), ("c", same, 2), ("c", other, 3), (None, same, 4), ("d", third, 5), ("d", third, 6), (None, None, 7)]
+    docs = spark.createDataFrame(table, "doc_id string, text string, _gone int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r["_gone"] for r in kept.collect()) == [1, 3, 5, 6, 7]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7), (3, 2)]
     found = components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
@@ -118,6 +127,12 @@ def test_decontamination_finds_whole_and_slightly_edited_items(spark):
     found = decontamination.contaminated_documents(frame(spark, texts), table)
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(5)] + [(5, 3)]
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(frame(spark, texts), table).collect()) == [6, 7, 8]
+    # Items searched in parts give the same hits.
+    split = decontamination.contaminated_documents(frame(spark, texts), table, held=2)
+    as_rows = lambda df: sorted((r["doc_id"], r["item_id"], round(r["score"], 5), r["first_word"]) for r in df.collect())
+    assert len(list(decontamination.item_indexes(table, held=2))) == 3 and as_rows(split)[0][:2] == (0, 0)
+    assert [x[:3] for x in as_rows(split)] == [x[:3] for x in as_rows(found)]
+    assert decontamination.drop_contaminated(frame(spark, texts), table, held=2).count() == 3
 
 
 def test_pruned_retrieval_equals_full_scoring():
@@ -242,6 +257,23 @@ def test_licence_phrases_and_templates(spark):
     assert pick(1) == pick(4) == (0, None, None, "", "")
     assert pick(2) == (0, None, None, "", "mit-text") and 0.8 <= found[2]["score"] < 1
     assert pick(3) == (1, 506, 506, "gpl", "gpl,gpl-3.0")
+    assert [tuple(x) for x in found[3]["notices"]] == [("gpl-3.0", 500, 511, 1.0)]
+
+
+def test_every_licence_notice_of_a_text_is_found(spark):
+    rng = random.Random(16)
+    notice, short = "Licensed under the Apache License, Version 2.0", "Licensed under the Apache License, Version 2"
+    parts, starts, at = [], [], 0
+    for i in range(60):  # notices at all places of the blocks that the search uses, some side by side
+        gap = rng.choice([0, 1, 5, 29, 31, 40, 64, 100])
+        parts += [prose(rng, gap), short if i % 3 == 0 else notice]
+        starts.append((at + gap, 7 if i % 3 == 0 else 8))
+        at += gap + starts[-1][1]
+    found = rows(licenses.scan_licenses(frame(spark, [" ".join(filter(None, parts)), notice])))
+    own = [x for x in found[0]["notices"] if x["label"] == "apache-2.0"]
+    assert [(x["first_word"], x["last_word"]) for x in own] == [(s, s + n - 1) for s, n in starts]
+    assert [x["containment"] for x in own] == [n / 8 for _, n in starts]
+    assert len(found[1]["notices"]) == 1
 
 
 def test_token_counts_equal_full_search():
@@ -263,6 +295,17 @@ def test_token_counts_equal_full_search():
     assert [counter.count([w.encode()]) for w in words] == [-best("▁" + w)[1] for w in words]
 
 
+def test_token_counts_remember_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED", 1000)
+    monkeypatch.setattr(token_counts, "_KEPT", 500)
+    counter = token_counts.TokenCounter({"▁": -1.0, "1": -2.0})
+    for k in range(20):
+        words = {str(n).encode() for n in range(400 * k, 400 * k + 400)}
+        counter.learn(words)
+        assert len(counter.counts) <= 1000 and words <= counter.counts.keys()
+    assert counter.count([b"1", b"11", b"1"]) == 7
+
+
 def test_fingerprints_follow_weighted_jaccard(spark):
     rng = random.Random(11)
     texts = [prose(rng, 200) for _ in range(40)] + ["short", "", None]
