@@ -18,28 +18,38 @@ from shelfwise.llm.toxicity import drop_toxic, train_toxicity
 from shelfwise.session import job_dir
 
 
+def few_at_once(spark: SparkSession) -> None:
+    """Send at most 500 rows to Python at once: texts are long, and both sides of a task hold a batch of them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
+    few_at_once(spark)
     return drop_toxic(docs, train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that don't read like trusted text of their language."""
+    few_at_once(spark)
     return drop_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    few_at_once(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
+    few_at_once(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences of 2048 tokens."""
+    few_at_once(spark)
     return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
