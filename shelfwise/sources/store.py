@@ -4,7 +4,7 @@ Parquet has no in-place update, so a table is changed in one of two ways:
 
 * partition replacement -- the new content of the affected partitions is first written to a pending
   folder and recorded, then put in place with dynamic partition overwrite; other partitions are
-  never touched.  A run that stops in between leaves the record, and the next
+  never touched.  A table that doesn't exist yet is written in place at once.  A run that stops in between leaves the record, and the next
   replacement finishes it first, so no stored row is lost;
 * a new version -- the whole next state is written to a fresh ``v<n>`` folder beside the old
   one, and readers move to it; the version being read is never written.
@@ -37,11 +37,15 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _write_in_place(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def _put_in_place(spark: SparkSession, path: str, partition_by: list[str], pending: str, emptied: list[int]) -> None:
     """Overwrite the partitions that ``pending`` holds, and those that lost all their rows."""
     new = spark.read.parquet(pending)
-    (new.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    _write_in_place(new, path, partition_by)
     for value in emptied:
         new.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by[0]}={value}")
 
@@ -68,11 +72,14 @@ def write_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_
 
     ``rows`` may be computed from the table itself: it is written in full before anything is replaced.
     """
+    if not exists(spark, path):  # nothing to lose: each row is written once
+        _write_in_place(rows, path, partition_by)
+        return
     run = uuid.uuid4().hex
     pending = f"{path}/_pending/{run}"
     rows.hint("rebalance", *partition_by).write.parquet(pending)
     emptied = []
-    if whole and exists(spark, path):
+    if whole:
         held = lambda df: {r[0] for r in df.select(partition_by[0]).where(F.col(partition_by[0]).isin(whole)).distinct().collect()}
         emptied = sorted(held(spark.read.parquet(path)) - held(spark.read.parquet(pending)))
     _record(spark, path, run, emptied, False)
@@ -92,8 +99,10 @@ def replace_partitions(spark: SparkSession, path: str, partition_by: list[str],
     if exists(spark, path):
         old = spark.read.parquet(path)
         if whole is None:
-            touched = new_rows.select(*partition_by).distinct()
-            old = old.join(F.broadcast(touched), partition_by, "left_semi")
+            # Plain filters on the partition columns, so that the files of other partitions are not even read.
+            touched = new_rows.select(*partition_by).distinct().collect()
+            for c in partition_by:
+                old = old.where(F.col(c).isin({r[c] for r in touched} - {None}) | (F.col(c).isNull() & F.lit(None in {r[c] for r in touched})))
         else:
             old = old.where(F.col(partition_by[0]).isin(whole))
         new_rows = new_rows.unionByName(keep_old(old).select(*new_rows.columns))

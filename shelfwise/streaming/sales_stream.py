@@ -1,8 +1,8 @@
 """Continuous maintenance of the enriched sales fact from a stream of raw sales lines.
 
 Each micro-batch removes reloaded copies within itself, enriches the lines against the static
-dimensions and merges them by recid into the fiscal-month partitions of their own sale dates,
-so late lines land in their month and a recid already stored is replaced, never duplicated.
+dimensions and merges them by recid into the day partitions of their own sale dates,
+so late lines land on their day and a recid already stored is replaced, never duplicated.
 The merge is idempotent, so when a batch is replayed after a restart from the checkpoint it
 leaves the table as it was.
 """
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise import config as cfg
 from shelfwise.plans import salesfact
-from shelfwise.plans.tables import PARTITION
+from shelfwise.plans.tables import DAY_PARTITION
 from shelfwise.functions import fiscal
 from shelfwise.session import work_dir
 from shelfwise.sources import store
@@ -41,7 +41,7 @@ def merge_batch(spark: SparkSession, t: Tables, batch: DataFrame, target: str, a
                                       t.dim("dimexchangeratedwh"), t.dim("dimlfltotaldiv"), as_of)
     rows = enriched.select(*salesfact.FACT_COLUMNS, fiscal.month_key("date").alias("fiscalyearmonthkey"))
     keys = lines.select(F.col("recid").alias("_new_recid"))
-    store.replace_partitions(spark, target, PARTITION, rows,
+    store.replace_partitions(spark, target, DAY_PARTITION, rows,
                              lambda old: old.join(keys, old.recid == keys._new_recid, "left_anti"))
 
 

@@ -44,6 +44,20 @@ def test_whole_partitions_are_emptied_and_others_stay(spark, tmp_path):
     assert _rows(spark, path) == [(3, 9), (4, 7)]
 
 
+def test_a_load_leaves_the_files_of_other_days_untouched(spark, sf0001, tmp_path):
+    out = tmp_path / "out"
+    tables.upsert_run(spark, sf0001, str(out), dt.datetime(2026, 10, 30))
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in (out / "fact").glob("fiscal*/*/*.parquet")}
+    before = files()
+    tables.upsert_run(spark, sf0001, str(out), dt.datetime(2026, 10, 31))
+    fresh = (spark.read.parquet(f"{sf0001}/factsales.parquet")
+             .where("modifieddatetime > '2026-10-30' and modifieddatetime <= '2026-10-31'"))
+    days = {f"date={r[0]}" for r in fresh.select("date").distinct().collect()}
+    gone = {f.split("/")[-2] for f in before.keys() - files().keys()}
+    assert days and gone <= days and len(before) > len(days)
+    assert all(files()[f] == t for f, t in before.items() if f.split("/")[-2] not in days)
+
+
 def _with_sales(spark, source, folder, change):
     """A copy of the small tables whose sales lines went through ``change``."""
     for name in os.listdir(source):
