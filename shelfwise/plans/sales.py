@@ -22,6 +22,16 @@ def _usd_sum(col: str) -> F.Column:
     return F.sum(col).cast(USD_SUM)
 
 
+def unit_discount() -> F.Column:
+    """The shelf price without VAT less the price paid, per unit."""
+    return money.unit_base_price_ex_vat_double() - money.safe_ratio("netsales", "qty")
+
+
+def is_promotional(threshold) -> F.Column:
+    """Whether a line's unit discount exceeds the threshold with a promotion id, or it carries an offer id at all."""
+    return codes.is_true(((unit_discount() > threshold) & F.col("ltpromotionid").isNotNull()) | F.col("ltofferid").isNotNull())
+
+
 def promo_summary(spark: SparkSession, root: str, from_date="2026-09-01", to_date="2026-09-30",
                   company="UAE", threshold=2) -> DataFrame:
     """One company's core sales of a period split into promotional and other sales.
@@ -33,11 +43,8 @@ def promo_summary(spark: SparkSession, root: str, from_date="2026-09-01", to_dat
     lines = salesfact.enriched_sales(t, from_date, to_date, with_lfl=False,
                                      where=company_of("companyid") == company) \
         .filter(F.col("level") == "L-1")
-    disc = money.unit_base_price_ex_vat_double() - money.safe_ratio("netsales", "qty")
-    lines = lines.withColumn("disc", disc)
-    promo = codes.is_true(((F.col("disc") > threshold) & F.col("ltpromotionid").isNotNull())
-                          | F.col("ltofferid").isNotNull())
-    return lines.groupBy(F.when(promo, "Y").otherwise("N").alias("ispromotion")).agg(
+    lines = lines.withColumn("disc", unit_discount())
+    return lines.groupBy(F.when(is_promotional(threshold), "Y").otherwise("N").alias("ispromotion")).agg(
         _usd_sum("sales_usd").alias("sales_usd"), _usd_sum("cost_usd").alias("cost_usd"),
         _usd_sum("claim_usd").alias("claim_usd"), _usd_sum("margin_usd").alias("margin_usd"),
         F.sum("disc").alias("discvalue"), F.sum("qty").alias("qty"))

@@ -15,17 +15,21 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def open_ended_prices(agreements: DataFrame, groups=AGREEMENT_PRICE_GROUPS) -> DataFrame:
+    """The highest open-ended price of each company's items (_a_company, _a_item, agreementprice) among the price groups."""
+    return (agreements.where(F.col("todate").isin(*OPEN_ENDED_DATES) & (F.col("accountcode") == AGREEMENT_ACCOUNT_CODE)
+                             & F.col("accountrelation").isin(*groups))
+            .groupBy(company_of("dataareaid").alias("_a_company"), F.col("itemrelation").alias("_a_item"))
+            .agg(F.max("amount").cast("decimal(19,4)").alias("agreementprice")))
+
+
 def trade_agreement_price(spark: SparkSession, root: str, groups=AGREEMENT_PRICE_GROUPS) -> DataFrame:
     """The highest open-ended agreement price of each sales line's item, to repair missing base sales prices.
 
     Lines of items without an agreement keep a NULL price.
     """
     t = Tables(spark, root)
-    prices = (_table(spark, root, "pricediscadmtrans")
-              .where(F.col("todate").isin(*OPEN_ENDED_DATES) & (F.col("accountcode") == AGREEMENT_ACCOUNT_CODE)
-                     & F.col("accountrelation").isin(*groups))
-              .groupBy(company_of("dataareaid").alias("_a_company"), F.col("itemrelation").alias("_a_item"))
-              .agg(F.max("amount").cast("decimal(19,4)").alias("agreementprice")))
+    prices = open_ended_prices(_table(spark, root, "pricediscadmtrans"), groups)
     lines = enrich.attach_product(t.lines("factsales").withColumn("company", company_of("companyid")),
                                   t.raw("dimproduct"), ["productid"])
     match = (F.col("company") == F.col("_a_company")) & (F.col("productid") == F.col("_a_item"))
