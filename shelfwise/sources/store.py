@@ -26,15 +26,7 @@ def _file_system(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     system, folder = _file_system(spark, path)
-    if not system.exists(folder):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+    return system.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in system.listStatus(folder))
 
 
 def _write_in_place(rows: DataFrame, path: str, partition_by: list[str]) -> None:
