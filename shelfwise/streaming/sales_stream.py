@@ -33,16 +33,13 @@ def read_sales_stream(spark: SparkSession, folder: str, files_per_trigger: int =
 
 def merge_batch(spark: SparkSession, t: Tables, batch: DataFrame, target: str, as_of) -> None:
     """Merge one batch of raw lines into the fact at ``target`` by recid."""
-    lines = one_per_recid(batch).withColumn("company", company_of("companyid"))
-    lines = lines.checkpoint(eager=True)
-    if lines.isEmpty():
+    if batch.isEmpty():
         return
+    lines = one_per_recid(batch).withColumn("company", company_of("companyid"))
     enriched = salesfact.enrich_lines(lines, t.raw("dimproduct"), t.dim("dimstore"),
                                       t.dim("dimexchangeratedwh"), t.dim("dimlfltotaldiv"), as_of)
     rows = enriched.select(*salesfact.FACT_COLUMNS, fiscal.month_key("date").alias("fiscalyearmonthkey"))
-    keys = lines.select(F.col("recid").alias("_new_recid"))
-    store.replace_partitions(spark, target, DAY_PARTITION, rows,
-                             lambda old: old.join(keys, old.recid == keys._new_recid, "left_anti"))
+    store.merge_rows(spark, target, DAY_PARTITION, rows, "recid")
 
 
 def start_sales_fact_stream(spark: SparkSession, root: str, source: DataFrame, target: str,

@@ -96,3 +96,19 @@ def test_a_movement_185_days_behind_counts_and_its_copy_does_not(spark, tmp_path
     source = stock_stream.read_movement_stream(spark, feed)
     stock_stream.start_stock_position_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
     assert [int(r["netqty"]) for r in stock_stream.stored_positions(spark, str(tmp_path / "out")).collect()] == [3]
+
+
+def test_a_merge_adds_new_rows_without_moving_stored_ones(spark, tmp_path):
+    path = tmp_path / "t"
+    frame = lambda rows: spark.createDataFrame(rows, "id int, month int, note string")
+    merge = lambda rows: store.merge_rows(spark, str(path), ["month"], frame(rows), "id")
+    stored = lambda: sorted(tuple(r) for r in spark.read.parquet(str(path)).select("id", "month", "note").collect())
+    files = lambda: {str(f) for f in path.glob("month=*/*.parquet")}
+    merge([(1, 7, "a"), (2, 7, None), (3, 8, "c")])
+    first = files()
+    merge([(2, 7, None), (4, 7, "d"), (5, 9, "e")])  # 2 is loaded again as it was
+    assert stored() == [(1, 7, "a"), (2, 7, None), (3, 8, "c"), (4, 7, "d"), (5, 9, "e")] and first < files()
+    merge([(2, 7, "b"), (6, 8, "f")])  # 2 has changed
+    merge([(2, 7, "b"), (6, 8, "f")])
+    assert stored() == [(1, 7, "a"), (2, 7, "b"), (3, 8, "c"), (4, 7, "d"), (5, 9, "e"), (6, 8, "f")]
+    assert not list(path.glob("_pending/*"))
