@@ -130,7 +130,9 @@ def ledger_of(t: Tables, since="2024-02-01", as_of=cfg.DEFAULT_AS_OF, fact: str
     """Daily sales measures stacked with current stock measures dated ``as_of``."""
     a = fiscal.as_date(as_of)
     lines = reportfact.sales_lines(t, since, a, a, fact)
-    sales = lines.groupBy("date", "company", "warehouseid", "storetype", "productkey", "level").agg(
+    keys = ["date", "company", "warehouseid", "storetype", "productkey", "level"]
+    lines = t.dealt(lines.select(*keys, *[src for src, _ in SALES_MEASURES.values()]), "factsales", *keys)
+    sales = lines.groupBy(*keys).agg(
         *[F.sum(src).cast(dtype).alias(name) for name, (src, dtype) in SALES_MEASURES.items()])
     sales = sales.withColumns({"source": F.lit("sales"),
                                **{n: F.lit(0).cast(d) for n, (_, d) in STOCK_MEASURES.items()}})

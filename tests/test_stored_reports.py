@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import balances, forecast, inventory, planning, reportfact, rtv, sales, tables
+from shelfwise.plans import balances, forecast, inventory, planning, reportfact, rtv, sales, salesfact, tables
+from shelfwise.sources import catalog
+from shelfwise.sources.catalog import Tables
 from shelfwise.sources.store import VersionedTable
 
 
@@ -137,3 +139,11 @@ def test_the_forecast_beats_last_years_weekdays_and_ignores_later_sales(spark, s
     same(found, forecast.store_sales_forecast(spark, cut))
     assert found.where("forecastsales_usd IS NULL OR forecastmargin_usd IS NULL").count() == 0
     assert found.groupBy("warehouseid").count().where("count <> 61").count() == 0
+
+
+def test_large_tables_are_dealt_to_more_partitions(spark, sf0001, monkeypatch, capsys):
+    monkeypatch.setattr(catalog, "PARTITION_BYTES", 1000)
+    wanted = -(-os.path.getsize(f"{sf0001}/factsales.parquet") // 1000)
+    planning.ledger_of(Tables(spark, sf0001)).explain()
+    # once to remove reloaded copies, once to add up the measures
+    assert capsys.readouterr().out.count(f", {wanted}), REPARTITION_BY_NUM") == 2
