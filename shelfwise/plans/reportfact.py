@@ -46,17 +46,17 @@ USD = {"sales_usd": "netsales", "cost_usd": "cost", "vat_usd": "tax", "discount_
 def report_rows(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every sales line, once per recid, in the stored layout; unmatched lines keep NULL attributes."""
     stores, product = t.dim("dimstore"), t.raw("dimproduct")
-    lines = enrich.attach_store(salesfact.raw_lines(t), stores, {"storename": "warehousename", "storeshortname": "ltshortname"})
     lines = salesfact.enrich_lines(
-        lines, product, stores, t.dim("dimexchangeratedwh"), t.dim("dimlfltotaldiv"), as_of,
-        {"brand": "ltbrand", "description": "productname", "suppliername": "vendorname", "isdropshipping": "apntdropshipping"})
+        salesfact.raw_lines(t), product, stores, t.dim("dimexchangeratedwh"), t.dim("dimlfltotaldiv"), as_of,
+        {"brand": "ltbrand", "description": "productname", "suppliername": "vendorname", "isdropshipping": "apntdropshipping"}, PARTITION[0])
+    lines = enrich.attach_store(lines, stores, {"storename": "warehousename", "storeshortname": "ltshortname"})
     made = {"storename": F.upper("storename"), "dept2ph": F.col("dept2"), "itemgroupname": F.col("vendorgroup"),
             "description": F.trim("description"), "suppliername": F.trim("suppliername"),
             "isintercoorder": F.col("intercompanyorder").cast("string")}
     made |= {name: F.col(c) for name, c in RENAMED.items()}
     made |= {name: F.round(money.usd(c), 6).cast(AMOUNT) for name, c in USD.items()}
     made |= {name: F.col(c).cast(AMOUNT) for name, c in AMOUNTS.items()}
-    return lines.select(*[made.get(c, F.col(c)).alias(c) for c in COLUMNS + EXTRA], fiscal.month_key("date").alias(PARTITION[0]))
+    return lines.select(*[made.get(c, F.col(c)).alias(c) for c in COLUMNS + EXTRA], PARTITION[0])
 
 
 def stored_lines(spark: SparkSession, fact: str, from_date=None, to_date=None) -> DataFrame:
@@ -84,7 +84,7 @@ def sales_lines(t: Tables, from_date=None, to_date=None, as_of=DEFAULT_AS_OF, fa
 def reporting_sales_fact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Build the stored sales fact as a new version of its table under ``out`` and return its layout."""
     table = VersionedTable(spark, out or job_dir(spark, "reporting_sales_fact"))
-    return table.commit(report_rows(Tables(spark, root), as_of), PARTITION).select(*COLUMNS)
+    return table.commit(report_rows(Tables(spark, root), as_of), PARTITION, dealt=True).select(*COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -141,6 +141,13 @@ def test_the_forecast_beats_last_years_weekdays_and_ignores_later_sales(spark, s
     assert found.groupBy("warehouseid").count().where("count <> 61").count() == 0
 
 
+def test_lines_are_dealt_by_month_before_their_amounts_are_added(spark, sf0001, capsys):
+    reportfact.report_rows(Tables(spark, sf0001)).select("recid", "sales_usd", reportfact.PARTITION[0]).explain()
+    plan = capsys.readouterr().out.splitlines()
+    line = lambda text: next(i for i, row in enumerate(plan) if text in row)
+    assert line("AS sales_usd") < line("REBALANCE_PARTITIONS_BY_COL")  # plans print the last step first
+
+
 def test_large_tables_are_dealt_to_more_partitions(spark, sf0001, monkeypatch, capsys):
     monkeypatch.setattr(catalog, "PARTITION_BYTES", 1000)
     wanted = -(-os.path.getsize(f"{sf0001}/factsales.parquet") // 1000)
