@@ -52,6 +52,20 @@ def test_stock_positions_survive_restart_and_copies(spark, tmp_path):
                    (2, 5): (Decimal(7), Decimal(70), dt.datetime(2026, 9, 3))}
 
 
+def test_stock_positions_stay_when_others_change(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    # made-up movements: 300 products, then one more movement of the first
+    for first, last in ((0, 300), (300, 301)):
+        rows = [{"recid": i, "date": dt.datetime(2026, 9, 1), "locationkey": 1, "productkey": i % 300, "netqty": Decimal(1),
+                 "modifieddatetime": dt.datetime(2026, 9, 1)} for i in range(first, last)]
+        spark.createDataFrame(_rows("factinventory", rows), SCHEMAS["factinventory"]).coalesce(1).write.mode("append").parquet(feed)
+    source = stock_stream.read_movement_stream(spark, feed)
+    _run_twice(lambda now: stock_stream.start_stock_position_stream(
+        spark, source, f"{out}/positions", f"{out}/checkpoint", available_now=now))
+    found = {r.productkey: r.netqty for r in stock_stream.stored_positions(spark, f"{out}/positions").collect()}
+    assert found == {i: Decimal(2 if i == 0 else 1) for i in range(300)}
+
+
 def test_sales_stream_ends_with_the_batch_fact(spark, sf0001, tmp_path):
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     raw = spark.read.parquet(f"{sf0001}/factsales.parquet")
