@@ -111,6 +111,17 @@ def _prefix_pairs(docs: DataFrame, percent: int) -> DataFrame:
             .select(F.col("u.doc").alias("u"), F.col("v.doc").alias("v")).distinct())
 
 
+def _with_leads(entries: DataFrame) -> DataFrame:
+    """Each document's buckets (doc, bucket, lead); a bucket's lead is the document that shares buckets with the most others.
+
+    The text that all near copies of a group come from is likest to each of them and shares most buckets.
+    """
+    near = entries.groupBy("doc").agg(F.sum("n").alias("near"))
+    ranked = entries.join(near, "doc").select("bucket", "doc", "near").checkpoint()
+    leads = ranked.groupBy("bucket").agg(F.min(F.struct(-F.col("near"), "doc"))["doc"].alias("lead"))
+    return ranked.drop("near").join(leads, "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                           percent: int = 80, bands: int = 24, rows: int = 4) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
@@ -133,8 +144,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .agg(F.min("doc").alias("first")))
     firsts = found.join(kinds.select(F.col("first").alias("doc")), "doc", "left_semi")
     entries = firsts.select("doc", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = entries.join(shared.select("bucket", "lead"), "bucket").checkpoint()
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = _with_leads(entries.join(shared, "bucket")).checkpoint()
     wanted = members.select(F.col("doc").alias(doc_id)).distinct()
     sets = _sets(docs.select(doc_id, text).join(wanted, doc_id, "left_semi"), doc_id, text,
                  shingle_words).checkpoint()

@@ -101,6 +101,21 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(first))
 
 
+def test_near_copies_meet_the_text_that_they_come_from(spark, monkeypatch):
+    rng = random.Random(3)
+    source = [f"w{i}" for i in range(400)]
+    # Each copy is like the source, which comes last, and unlike most other copies.
+    copies = [list(source) for _ in range(90)]
+    for text in copies:
+        for at in rng.sample(range(400), 8):
+            text[at] = f"x{rng.random()}"
+    compared, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    found = near_duplicates.near_duplicate_groups(frame(spark, [" ".join(t) for t in [*copies, source]])).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) < 4 * len(found)
+
+
 def test_copies_are_dropped_by_text_where_ids_repeat_or_clash(spark):
     rng = random.Random(17)
     same, other, third = (prose(rng, 40) for _ in range(3))
