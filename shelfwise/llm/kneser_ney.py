@@ -29,6 +29,8 @@ _BITS = 20
 _SHARD_BYTES, _SHARDS = 1 << 27, 12
 #: Different words or pairs that a task counts before it sends them.
 _BUFFER = 1 << 21
+#: Smallest share of all pairs at which tasks hold a pair, so that no text asks for it; it also bounds their number.
+_HELD_SHARE = 2**-20
 #: Pairs that a task asks for at once.
 _ASKED = 1 << 19
 #: Numbers known of each word: pairs that it begins and kinds of them, those kinds that occur once, twice, three and four times, and
@@ -130,7 +132,8 @@ def _pairs(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (W.mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    """The shard of each number.  Runs of 4,096 stay together, so that sorted blocks have small steps and take less room."""
+    return (W.mix((keys >> 12).view(np.uint64)) % np.uint64(shards)).astype(np.int64)
 
 
 class KneserNey(NamedTuple):
@@ -138,7 +141,7 @@ class KneserNey(NamedTuple):
 
     ``pairs`` has a row (shard, keys, counts) for each shard.  ``cut`` are the discounts of counts 0 to 3 and more.  Of each word, ``spread``
     is what the discounts of its pairs free, ``total`` the number of its pairs, ``alone`` its probability without a context, and ``ends``
-    whether it ends a pair.  Tasks also hold the pairs that make up at least 1/2^17 of all, ``common``, with their counts.
+    whether it ends a pair.  Tasks also hold the pairs that make up at least ``_HELD_SHARE`` of all, ``common``, with their counts.
     """
 
     pairs: DataFrame
@@ -206,7 +209,7 @@ def train(trusted: DataFrame, most_words: int = 1 << 18) -> KneserNey:
     more = stats[:, 1] - stats[:, 2] - stats[:, 3]
     spread = stats[:, 2] * cut[:, 1:2] + stats[:, 3] * cut[:, 2:3] + more * cut[:, 3:]
     return KneserNey(pairs, shards, known, cut, spread, stats[:, 0], np.stack([_alone(s[6]) for s in stats]), stats[:, 6] > 0,
-                     *_common(pairs, max(2, stats[:, 0].sum() / 2**17)))
+                     *_common(pairs, max(2, stats[:, 0].sum() * _HELD_SHARE)))
 
 
 def _common(pairs: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:

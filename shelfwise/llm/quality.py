@@ -145,20 +145,20 @@ def word_perplexities(docs: DataFrame, labels: DataFrame, text: str = "text", st
     """
     work_dir(docs.sparkSession)
     own = docs.select("doc_id", "lang", F.col(text).alias("text"), W.text_key(text).alias("key"))
-    with _rows_at_once(docs.sparkSession, 200):
-        model = kneser_ney.train(trusted_documents(own, labels).select("text"))
-        scores = kneser_ney.score(own.select("key", "text"), model).checkpoint()
     group = F.concat(kneser_ney.half("text").cast("string"), F.lit(" "), F.coalesce("lang", F.lit("")))
     names = own.select("key", "doc_id", "lang", group.alias("group")).dropDuplicates(["key"])
-    scores = names.join(scores, "key").checkpoint()
-    usual = trusted_documents(scores, labels).groupBy("group").agg((F.sum("score") / F.sum("n_tokens")).alias("usual"))
+    with _rows_at_once(docs.sparkSession, 200):
+        model = kneser_ney.train(trusted_documents(own, labels).select("text"))
+        scores = names.join(kneser_ney.score(own.select("key", "text"), model), "key").checkpoint()
+    usual = (trusted_documents(scores, labels).groupBy("group")
+             .agg((F.sum("score") / F.sum("n_tokens")).alias("usual")).checkpoint())
     mean = (F.col("score") + steady * F.coalesce("usual", F.lit(0.0))) / (F.col("n_tokens") + steady)
     return scores.join(F.broadcast(usual), "group", "left").select("doc_id", "lang", "key", "group", F.exp(-mean).alias("word_perplexity"))
 
 
 def judge_words(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """Word perplexities with the limits of each text's group (_lowest, _highest) and whether it lies between them (_kept)."""
-    scores = word_perplexities(docs, labels, text).checkpoint()
+    scores = word_perplexities(docs, labels, text)
     limits = quality_limits(scores.select("doc_id", F.col("group").alias("lang"), F.col("word_perplexity").alias("perplexity")),
                             labels, slack=1.1)
     return judge(scores, limits, "group", "word_perplexity")

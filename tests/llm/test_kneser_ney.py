@@ -8,9 +8,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfwise.llm import kneser_ney, quality
+from shelfwise.llm import words as W
 
 SCHEMA = "key long, text string"
 
@@ -67,6 +69,19 @@ def test_scores_equal_brute_force(spark, most_words):
         assert (found[key]["n_tokens"], found[key]["score"]) == (n, pytest.approx(score, rel=1e-9))
 
 
+def test_sorted_pairs_take_less_room_in_their_shards():
+    rng = np.random.default_rng(4)
+    # Context and word by rank: low numbers are frequent.
+    context, word = (np.minimum(rng.zipf(1.3, 400_000), 1 << 17) for _ in range(2))
+    keys = np.unique(context << kneser_ney._BITS | word)
+    blocks = kneser_ney._blocks(keys, np.ones(len(keys), np.int64), 12)
+    sizes = [len(kneser_ney._unpack_sorted(x.as_py())) for x in blocks["keys"]]
+    assert sum(sizes) == len(keys) and max(sizes) < 2 * min(sizes)
+    shard = W.mix(keys.view(np.uint64)) % np.uint64(12)
+    spread = [keys[shard == i] for i in range(12)]
+    assert sum(len(x.as_py()) for x in blocks["keys"]) < 0.93 * sum(len(kneser_ney._pack_sorted(x)) for x in spread)
+
+
 def test_no_trusted_texts(spark):
     model = kneser_ney.train(spark.createDataFrame([], "text string"))
     found = kneser_ney.score(spark.createDataFrame([(1, "one two"), (2, None)], SCHEMA), model).collect()
