@@ -29,6 +29,7 @@ from shelfwise.llm import (
     token_counts,
     toxicity,
 )
+from shelfwise.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -401,3 +402,16 @@ def test_every_pair_counts_however_rare_its_words(spark, monkeypatch):
             score += math.log10(model.word(np.array([counts[word]]))[0]) + backoff[int(code(before)[0])] + gains[pair]
             before = word
         assert found[i]["score"] == pytest.approx(score)
+
+
+def test_rare_pairs_take_little_disk(spark, monkeypatch):
+    monkeypatch.setattr(katz, "HELD_SHARE", 2**-14)
+    draw = np.random.default_rng(14)
+    folders = [*spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString(), work_dir(spark)]
+    # Made-up texts, in which word k is k times rarer than the first one.
+    docs = frame(spark, [" ".join(f"w{int(10_000**x)}" for x in draw.random(400)) for _ in range(1000)]).checkpoint()
+    used = lambda: sum(os.path.getsize(os.path.join(at, name)) for folder in folders for at, _, names in os.walk(folder.removeprefix("file:"))
+                       for name in names)
+    before = used()
+    assert len(rows(katz.score_katz(docs, katz.train_katz(docs)))) == 1000
+    assert used() - before < 12 * 401_000  # bytes for each word and end
